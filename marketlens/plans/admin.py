@@ -1,0 +1,34 @@
+"""Renames and deletions applied to the assets, quotes, daily_bars and measures tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlens.operators import admin
+from marketlens.plans.assets import load_assets
+from marketlens.plans.daily import backfill_daily_bars, compute_daily_measures
+from marketlens.plans.quotes import ingest_quote_stream
+
+
+def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The assets table and the fact tables that reference it."""
+    facts = {
+        "quotes": ingest_quote_stream(spark, folder),
+        "daily_bars": backfill_daily_bars(spark, folder),
+        "measures": compute_daily_measures(spark, folder),
+    }
+    return load_assets(spark, folder), facts
+
+
+def rename_symbols(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    """Report of applying (old_symbol, new_symbol) requests to the four tables."""
+    assets, facts = current_tables(spark, folder)
+    report, _, _ = admin.rename_symbols(assets, facts, requests)
+    return report
+
+
+def delete_assets(spark: SparkSession, folder: str, symbols: DataFrame) -> DataFrame:
+    """Report of deleting the requested symbols: unknown, blocked or deleted."""
+    assets, facts = current_tables(spark, folder)
+    report, _ = admin.delete_assets(assets, symbols, list(facts.values()))
+    return report

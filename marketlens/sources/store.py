@@ -1,0 +1,159 @@
+"""Keyed tables on Parquet with atomic, partition-granular publishing.
+
+Parquet has no MERGE, and overwriting a folder that the same plan reads fails halfway. A table
+here is a set of partition folders listed in a numbered commit file:
+
+    <root>/<table>/_commits/0000000007.json   {"partitions": {"2026-05-01": "<folder>", ...}}
+    <root>/<table>/v0000000007/_p=2026-05-01/part-*.parquet
+
+A merge reads only the partitions it touches, writes their new contents into a fresh version
+folder and publishes one new commit file. The commit file appears through a rename that fails
+if the name exists, so readers see the old or the new table, never a mix, and two writers
+cannot both win. A failed merge leaves the previous commit in place; repeating it rewrites the
+same version folder. Old folders are left for a retention job.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PARTITION_COLUMN = "_p"
+UNPARTITIONED = "all"
+
+
+class CommitConflict(RuntimeError):
+    """Another writer published the same version first."""
+
+
+class _Hadoop:
+    """Small file operations through the cluster's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        return self.jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self, path: str):
+        return self._path(path).getFileSystem(self.conf)
+
+    def exists(self, path: str) -> bool:
+        return self._fs(path).exists(self._path(path))
+
+    def list_names(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))]
+
+    def read_text(self, path: str) -> str:
+        fs = self._fs(path)
+        stream = fs.open(self._path(path))
+        try:
+            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def write_new(self, path: str, text: str) -> None:
+        """Write ``text`` to ``path`` so that it appears whole, failing if ``path`` exists."""
+        fs = self._fs(path)
+        final = self._path(path)
+        temp = self._path(path + ".tmp-" + self.jvm.java.util.UUID.randomUUID().toString())
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(temp, final):
+            fs.delete(temp, False)
+            raise CommitConflict(path)
+
+
+class TableStore:
+    """Versioned keyed tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs = _Hadoop(spark)
+
+    def _table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def version(self, name: str) -> int:
+        """Number of the latest commit of ``name``; 0 when the table does not exist."""
+        numbers = [int(n[:-5]) for n in self.fs.list_names(self._table(name) + "/_commits")
+                   if n.endswith(".json") and n[:-5].isdigit()]
+        return max(numbers, default=0)
+
+    def manifest(self, name: str, version: int | None = None) -> dict:
+        version = self.version(name) if version is None else version
+        if version == 0:
+            return {"version": 0, "partitions": {}, "batches": []}
+        return json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{version:010d}.json"))
+
+    def read(self, name: str, schema: StructType, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current contents of ``name``, or only of the listed partitions."""
+        folders = self.manifest(name)["partitions"]
+        if partitions is not None:
+            wanted = set(partitions)
+            folders = {p: f for p, f in folders.items() if p in wanted}
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*sorted(folders.values()))
+
+    def has_batch(self, name: str, batch: str) -> bool:
+        return batch in self.manifest(name).get("batches", [])
+
+    def publish(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
+                replace_all: bool = False, batch: str | None = None) -> int:
+        """Write ``data`` as the new contents of the partitions it holds and commit.
+
+        ``partition_of`` maps the frame to a string partition column; without it the table is
+        one partition. With ``replace_all`` partitions absent from ``data`` are dropped.
+        ``batch`` names the input that produced the change so a replay can be skipped.
+        """
+        current = self.manifest(name)
+        version = current["version"] + 1
+        folder = f"{self._table(name)}/v{version:010d}"
+        column = partition_of(data) if partition_of is not None else F.lit(UNPARTITIONED)
+        (data.withColumn(PARTITION_COLUMN, column)
+         .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(folder))
+        written = {}
+        for entry in self.fs.list_names(folder):
+            if entry.startswith(PARTITION_COLUMN + "="):
+                written[_unescape(entry.split("=", 1)[1])] = f"{folder}/{entry}"
+        partitions = {} if replace_all else dict(current["partitions"])
+        partitions.update(written)
+        batches = list(current.get("batches", []))[-999:] + ([batch] if batch else [])
+        commit = {"version": version, "partitions": partitions, "batches": batches}
+        self.fs.write_new(f"{self._table(name)}/_commits/{version:010d}.json", json.dumps(commit, sort_keys=True))
+        return version
+
+
+def _unescape(value: str) -> str:
+    """Undo the escaping Spark applies to partition folder names."""
+    out, i = [], 0
+    while i < len(value):
+        if value[i] == "%" and i + 3 <= len(value):
+            try:
+                out.append(chr(int(value[i + 1:i + 3], 16)))
+                i += 3
+                continue
+            except ValueError:
+                pass
+        out.append(value[i])
+        i += 1
+    return "".join(out)
