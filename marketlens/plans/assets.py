@@ -60,3 +60,47 @@ def list_assets(spark: SparkSession, folder: str) -> DataFrame:
 def build_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """(symbol, keyword) for matching article entities to assets."""
     return linking.build_aliases(load_assets(spark, folder), manual_aliases(spark))
+
+
+# DuckDB statement of the current assets table, over the input tables as views.
+CURRENT_ASSETS_SQL = """
+WITH snaps AS (
+  SELECT DISTINCT symbol, fetched_at,
+         coalesce(shortName, '') AS name, coalesce(quoteType, '') AS type, sector, industry, country,
+         coalesce(currency, '') AS currency, coalesce(exchange, '') AS exchange
+  FROM asset_profiles
+),
+ok AS (
+  SELECT * FROM snaps
+  WHERE length(symbol) <= 16 AND length(name) <= 128 AND length(type) <= 20
+    AND coalesce(length(sector), 0) <= 64 AND coalesce(length(industry), 0) <= 128
+    AND coalesce(length(country), 0) <= 64 AND length(currency) <= 8 AND length(exchange) <= 32
+),
+seq AS (
+  SELECT *, (name IS DISTINCT FROM lag(name) OVER w OR type IS DISTINCT FROM lag(type) OVER w
+             OR sector IS DISTINCT FROM lag(sector) OVER w OR industry IS DISTINCT FROM lag(industry) OVER w
+             OR country IS DISTINCT FROM lag(country) OVER w OR currency IS DISTINCT FROM lag(currency) OVER w
+             OR exchange IS DISTINCT FROM lag(exchange) OVER w
+             OR row_number() OVER w = 1) AS changed
+  FROM ok WINDOW w AS (PARTITION BY symbol ORDER BY fetched_at)
+)
+SELECT symbol, name, type, sector, industry, country, currency, exchange,
+       max(fetched_at) FILTER (WHERE changed) OVER (PARTITION BY symbol) AS updated_at
+FROM seq
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC) = 1
+"""
+
+# DuckDB statement of the snapshots that break a length limit, with their reasons.
+OVERLONG_SNAPSHOTS_SQL = """
+SELECT symbol, fetched_at, reasons FROM (
+  SELECT symbol, fetched_at, list_sort(list_filter([
+      CASE WHEN length(coalesce(country, '')) > 64 THEN 'country_too_long' END,
+      CASE WHEN length(coalesce(currency, '')) > 8 THEN 'currency_too_long' END,
+      CASE WHEN length(coalesce(exchange, '')) > 32 THEN 'exchange_too_long' END,
+      CASE WHEN length(coalesce(industry, '')) > 128 THEN 'industry_too_long' END,
+      CASE WHEN length(coalesce(shortName, '')) > 128 THEN 'name_too_long' END,
+      CASE WHEN length(coalesce(sector, '')) > 64 THEN 'sector_too_long' END,
+      CASE WHEN length(symbol) > 16 THEN 'symbol_too_long' END,
+      CASE WHEN length(coalesce(quoteType, '')) > 20 THEN 'type_too_long' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM asset_profiles) WHERE len(reasons) > 0
+"""

@@ -118,3 +118,59 @@ def measure_history(spark: SparkSession, folder: str, symbols: list[str] | None
 
 def asset_detail(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
     return market.asset_detail(backfill_daily_bars(spark, folder), compute_daily_measures(spark, folder), symbols)
+
+
+# DuckDB statement of daily_bars: tracked, known and in-range rows, the latest fetch per key.
+DAILY_BARS_SQL = """
+WITH assets AS ({assets}),
+typed AS (
+  SELECT h.symbol, try_cast(substr(h.timestamp, 1, 10) AS DATE) AS trade_date,
+         round(try_cast(Open AS DECIMAL(38,10)), 4) AS open,
+         round(try_cast(High AS DECIMAL(38,10)), 4) AS high,
+         round(try_cast(Low AS DECIMAL(38,10)), 4) AS low,
+         round(try_cast(Close AS DECIMAL(38,10)), 4) AS close,
+         try_cast(trunc(Volume) AS BIGINT) AS volume, fetched_at
+  FROM daily_history h
+  WHERE h.symbol IN (SELECT symbol FROM universe) AND h.symbol IN (SELECT symbol FROM assets)
+),
+ok AS (
+  SELECT * FROM typed
+  WHERE coalesce(abs(open) < 1e10, true) AND coalesce(abs(high) < 1e10, true)
+    AND coalesce(abs(low) < 1e10, true) AND coalesce(abs(close) < 1e10, true)
+)
+SELECT symbol, trade_date, open, high, low, close, volume
+FROM ok
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, open, high, low, close, volume) = 1
+"""
+
+# DuckDB statement of the measures over daily_bars. Means are rounded half-up in integer
+# arithmetic and mean volume is truncated, since DuckDB's decimal mean is a double.
+MEASURES_SQL = """
+WITH bars AS ({bars}),
+r AS (
+  SELECT *, CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close::DOUBLE / lag(close) OVER w) END AS lr,
+         sum(close * 10000) OVER w20 AS s20, count(close) OVER w20 AS n20,
+         sum(close * 10000) OVER w50 AS s50, count(close) OVER w50 AS n50,
+         CAST(sum(volume) OVER w20 AS HUGEINT) AS v20, count(volume) OVER w20 AS nv20
+  FROM bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date),
+         w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, trade_date, round(lr, 8)::DECIMAL(12,8) AS log_return,
+       round(stddev_samp(lr) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 8)::DECIMAL(12,8) AS volatility_30,
+       CASE WHEN n20 > 0 THEN ((2 * s20::HUGEINT + n20) // (2 * n20)) / 10000.0 END::DECIMAL(14,4) AS sma_20,
+       CASE WHEN n50 > 0 THEN ((2 * s50::HUGEINT + n50) // (2 * n50)) / 10000.0 END::DECIMAL(14,4) AS sma_50,
+       CASE WHEN nv20 > 0 THEN trunc(v20::DOUBLE / nv20)::BIGINT END AS volume_ma_20,
+       CASE WHEN s20 * n50 > s50 * n20 THEN 'haussiere' ELSE 'baissiere' END AS trend
+FROM r
+"""
+
+
+def _daily_bars_sql() -> str:
+    from marketlens.plans.assets import CURRENT_ASSETS_SQL
+    return DAILY_BARS_SQL.replace("{assets}", CURRENT_ASSETS_SQL)
+
+
+def _measures_sql() -> str:
+    return MEASURES_SQL.replace("{bars}", _daily_bars_sql())

@@ -165,3 +165,22 @@ def news_facets(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_news_impact_counts(spark: SparkSession, folder: str) -> DataFrame:
     return news.symbol_impact_counts(enriched_news(spark, folder))
+
+
+# DuckDB statement of the news table: the last accepted message of each link by arrival.
+NEWS_TABLE_SQL = """
+WITH d AS (
+  SELECT topic, "partition", "offset", "timestamp", try_cast(decode(value) AS JSON) AS t
+  FROM news_messages WHERE topic IN ('news.finance', 'news.world')
+),
+a AS (
+  SELECT *, CASE WHEN ok THEN json_extract_string(t, '$.link') END AS link FROM (
+    SELECT *, coalesce(json_type(t) = 'OBJECT', false) AS ok FROM d)
+  WHERE CASE WHEN ok THEN json_type(t, '$.link') END = 'VARCHAR'
+)
+SELECT link, json_extract_string(t, '$.source') AS source, json_extract_string(t, '$.title') AS title,
+       json_extract_string(t, '$.summary') AS summary, json_extract_string(t, '$.published') AS published,
+       CASE topic WHEN 'news.finance' THEN 'finance' ELSE 'evenement' END AS category, "timestamp" AS ingested_at
+FROM a
+QUALIFY row_number() OVER (PARTITION BY link ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, topic DESC) = 1
+"""

@@ -101,3 +101,89 @@ def publish_latest_quotes(spark: SparkSession, folder: str, location: str | None
         from marketlens.sources.messages import publish_records
         publish_records(latest, F.lit(schemas.QUOTE_TOPIC), QUOTE_FIELDS, location or "", bootstrap_servers)
     return latest
+
+
+# DuckDB statement of every quote message decoded and checked: envelope, the seven fields,
+# ts, and the sorted rejection reasons. ``{assets}`` is the assets statement.
+CHECKED_QUOTES_SQL = r"""
+WITH assets AS ({assets}),
+d AS (
+  SELECT topic, "partition", "offset", "timestamp", t, coalesce(json_type(t) = 'OBJECT', false) AS is_object
+  FROM (SELECT *, try_cast(decode(value) AS JSON) AS t FROM quote_messages)
+),
+f AS (
+  SELECT topic, "partition", "offset", "timestamp", is_object,
+    CASE WHEN is_object AND json_type(t, '$.symbol') = 'VARCHAR' THEN json_extract_string(t, '$.symbol') END AS symbol,
+    CASE WHEN is_object AND json_type(t, '$.timestamp') = 'VARCHAR' THEN json_extract_string(t, '$.timestamp') END AS quote_time,
+    CASE WHEN is_object AND json_type(t, '$.open') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(t, '$.open')::DOUBLE END AS open,
+    CASE WHEN is_object AND json_type(t, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(t, '$.high')::DOUBLE END AS high,
+    CASE WHEN is_object AND json_type(t, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(t, '$.low')::DOUBLE END AS low,
+    CASE WHEN is_object AND json_type(t, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(t, '$.close')::DOUBLE END AS close,
+    CASE WHEN is_object AND json_type(t, '$.volume') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(t, '$.volume') AS BIGINT) END AS volume,
+    coalesce(is_object AND json_type(t, '$.volume') NOT IN ('NULL', 'BIGINT', 'UBIGINT'), false) AS volume_bad
+  FROM d
+),
+z AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(quote_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
+      THEN try_strptime(substr(quote_time, 1, 19), '%Y-%m-%dT%H:%M:%S')
+           - to_seconds(CASE WHEN regexp_matches(quote_time, '[+-]\d{2}:\d{2}$')
+                         THEN (CASE WHEN substr(quote_time, -6, 1) = '-' THEN -1 ELSE 1 END)
+                              * (substr(quote_time, -5, 2)::INT * 3600 + substr(quote_time, -2, 2)::INT * 60)
+                         ELSE 0 END)
+    END AS ts,
+    round(open::DECIMAL(38,10), 4) AS open_r, round(high::DECIMAL(38,10), 4) AS high_r,
+    round(low::DECIMAL(38,10), 4) AS low_r, round(close::DECIMAL(38,10), 4) AS close_r
+  FROM f
+)
+SELECT z.*, CASE WHEN NOT is_object THEN ['not_json'] ELSE list_sort(list_filter([
+    CASE WHEN symbol IS NULL THEN 'missing_symbol' END,
+    CASE WHEN length(symbol) > 16 THEN 'symbol_too_long' END,
+    CASE WHEN symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM assets) THEN 'unknown_symbol' END,
+    CASE WHEN ts IS NULL THEN 'bad_timestamp' END,
+    CASE WHEN volume_bad THEN 'bad_volume' END,
+    CASE WHEN abs(open_r) >= 1e10 OR abs(high_r) >= 1e10 OR abs(low_r) >= 1e10 OR abs(close_r) >= 1e10
+         THEN 'price_out_of_range' END], lambda x: x IS NOT NULL)) END AS reasons
+FROM z
+"""
+
+# DuckDB statement of the final quotes table from the checked messages ``{checked}``.
+QUOTES_TABLE_SQL = """
+WITH c AS ({checked}), a AS (SELECT * FROM c WHERE len(reasons) = 0)
+SELECT symbol, ts, open_r::DECIMAL(14,4) AS open, high_r::DECIMAL(14,4) AS high, low_r::DECIMAL(14,4) AS low,
+       close_r::DECIMAL(14,4) AS close, volume,
+       min("timestamp") OVER (PARTITION BY symbol, ts) AS ingested_at
+FROM a
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+# DuckDB statement of the market overview from ``{assets}`` and ``{quotes}``.
+OVERVIEW_SQL = """
+WITH a AS ({assets}), q AS ({quotes})
+SELECT a.symbol, a.name, a.type, q.close, q.ts
+FROM a JOIN q ON a.symbol = q.symbol
+WHERE q.ts = (SELECT max(ts) FROM q q2 WHERE q2.symbol = a.symbol)
+"""
+
+
+def _checked_quotes_sql() -> str:
+    from marketlens.plans.assets import CURRENT_ASSETS_SQL
+    return CHECKED_QUOTES_SQL.replace("{assets}", CURRENT_ASSETS_SQL)
+
+
+def _quotes_table_sql() -> str:
+    return QUOTES_TABLE_SQL.replace("{checked}", _checked_quotes_sql())
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB statements of the quote jobs, over the input tables as views."""
+    from marketlens.plans.assets import CURRENT_ASSETS_SQL
+    checked = _checked_quotes_sql()
+    return {
+        "decode_quotes": f'SELECT "partition", "offset", symbol, quote_time AS timestamp, open, high, low, close, volume FROM ({checked})',
+        "quote_rejects": f'SELECT "partition", "offset", reasons FROM ({checked}) WHERE len(reasons) > 0',
+        "quote_orphans": f"""SELECT symbol, count(*) AS messages, min("timestamp") AS first_arrival FROM ({checked})
+                             WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM ({CURRENT_ASSETS_SQL})) GROUP BY symbol""",
+        "ingest_quote_stream": _quotes_table_sql(),
+        "market_overview": OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql()),
+    }

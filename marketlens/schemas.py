@@ -2,21 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql import types as T
+
+_SIMPLE = {
+    "string": T.StringType(), "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(), "double": T.DoubleType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "binary": T.BinaryType(), "boolean": T.BooleanType(),
+}
+
+
+def _type(text: str) -> T.DataType:
+    decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", text)
+    if decimal:
+        return T.DecimalType(int(decimal.group(1)), int(decimal.group(2)))
+    return _SIMPLE[text]
+
+
+def _struct(ddl: str) -> T.StructType:
+    """A flat schema from 'name type, ...' without needing a running session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.split(None, 1)
+        fields.append(T.StructField(name, _type(kind.strip())))
+    return T.StructType(fields)
 
 # Raw inputs, as vendors and brokers deliver them.
-UNIVERSE = StructType.fromDDL("symbol string, asset_class string, tracked_since date")
-FEEDS = StructType.fromDDL("feed_url string, topic string")
-ASSET_PROFILES = StructType.fromDDL(
+UNIVERSE = _struct("symbol string, asset_class string, tracked_since date")
+FEEDS = _struct("feed_url string, topic string")
+ASSET_PROFILES = _struct(
     "symbol string, fetched_at timestamp, shortName string, quoteType string, sector string, "
     "industry string, country string, currency string, exchange string")
-VENDOR_BARS = StructType.fromDDL(
+VENDOR_BARS = _struct(
     "symbol string, timestamp string, Open double, High double, Low double, Close double, "
     "Volume double, fetched_at timestamp")
-MESSAGES = StructType.fromDDL(
+MESSAGES = _struct(
     "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
-FEED_DOCS = StructType.fromDDL("feed_url string, fetched_at timestamp, http_status int, body string")
-MODEL_REPLIES = StructType.fromDDL(
+FEED_DOCS = _struct("feed_url string, fetched_at timestamp, http_status int, body string")
+MODEL_REPLIES = _struct(
     "link string, attempt int, generated_at timestamp, model string, reply string")
 
 INPUTS = {
@@ -32,24 +56,22 @@ INPUTS = {
 }
 
 # Keyed tables.
-ASSETS = StructType.fromDDL(
+ASSETS = _struct(
     "symbol string, name string, type string, sector string, industry string, country string, "
     "currency string, exchange string, updated_at timestamp")
-QUOTES = StructType.fromDDL(
+QUOTES = _struct(
     "symbol string, ts timestamp_ntz, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
     "close decimal(14,4), volume bigint, ingested_at timestamp")
-DAILY_BARS = StructType.fromDDL(
+DAILY_BARS = _struct(
     "symbol string, trade_date date, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
     "close decimal(14,4), volume bigint")
-MEASURES = StructType.fromDDL(
+MEASURES = _struct(
     "symbol string, trade_date date, log_return decimal(12,8), volatility_30 decimal(12,8), "
     "sma_20 decimal(14,4), sma_50 decimal(14,4), volume_ma_20 bigint, trend string")
-NEWS = StructType.fromDDL(
+NEWS = _struct(
     "link string, source string, title string, summary string, published string, category string, "
     "ingested_at timestamp")
 METADATA = "struct<event_type string, impact string, entities array<string>, location string, summary string>"
-ENRICHMENT = StructType.fromDDL(
-    f"metadata {METADATA}, metadata_json string, symbols array<string>, enriched_at timestamp")
 
 # Character limits of the asset table's text columns.
 ASSET_LIMITS = {
