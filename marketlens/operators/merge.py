@@ -60,9 +60,16 @@ def upsert_quotes(target: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def upsert_daily_bars(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Daily bars keyed by (symbol, trade_date): the row of the latest fetch replaces all
-    five values, NULLs included. Keys absent from the update stay."""
+    five values, NULLs included. Keys absent from the update stay.
+
+    Differing rows of one key within one fetch are decided by their values (non-NULL and
+    greater first), so a rerun always picks the same row.
+    """
     rows = updates if target is None else target.unionByName(updates)
-    return last_by(rows, ["symbol", "trade_date"], "fetched_at", BAR_VALUES)
+    order = F.struct("fetched_at", *BAR_VALUES)
+    return (rows.groupBy("symbol", "trade_date")
+            .agg(F.max_by(F.struct(*BAR_VALUES), order).alias("_v"), F.max("fetched_at").alias("fetched_at"))
+            .select("symbol", "trade_date", *[F.col("_v")[v].alias(v) for v in BAR_VALUES], "fetched_at"))
 
 
 # ---------------------------------------------------------------- assets
@@ -87,11 +94,12 @@ def upsert_assets(target: DataFrame | None, snapshots: DataFrame) -> DataFrame:
                                F.col("updated_at").alias("since"))
         sequence = stored.unionByName(fresh.withColumn("since", F.col("fetched_at")))
     attrs = F.struct(*ASSET_ATTRIBUTES)
-    by_symbol = Window.partitionBy("symbol").orderBy("fetched_at")
+    # Differing snapshots fetched at the same time are ordered by their values for determinism.
+    by_symbol = Window.partitionBy("symbol").orderBy("fetched_at", *ASSET_ATTRIBUTES)
     changed = ~F.coalesce(attrs.eqNullSafe(F.lag(attrs).over(by_symbol)), F.lit(False))
     marked = sequence.withColumn("_changed", changed)
     return (marked.groupBy("symbol")
-            .agg(F.max_by(attrs, F.col("fetched_at")).alias("_v"),
+            .agg(F.max_by(attrs, F.struct("fetched_at", *ASSET_ATTRIBUTES)).alias("_v"),
                  F.max(F.when(F.col("_changed"), F.struct("fetched_at", "since"))).alias("_change"),
                  F.max("fetched_at").alias("last_fetched_at"))
             .select("symbol", *[F.col("_v")[a].alias(a) for a in ASSET_ATTRIBUTES],

@@ -140,7 +140,9 @@ ok AS (
 )
 SELECT symbol, trade_date, open, high, low, close, volume
 FROM ok
-QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, open, high, low, close, volume) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date
+                           ORDER BY fetched_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                    close DESC NULLS LAST, volume DESC NULLS LAST) = 1
 """
 
 # DuckDB statement of the measures over daily_bars. Means are rounded half-up in integer
