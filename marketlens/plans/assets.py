@@ -104,3 +104,15 @@ SELECT symbol, fetched_at, reasons FROM (
       CASE WHEN length(coalesce(quoteType, '')) > 20 THEN 'type_too_long' END], lambda x: x IS NOT NULL)) AS reasons
   FROM asset_profiles) WHERE len(reasons) > 0
 """
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB statements of the asset jobs, over the input tables as views."""
+    return {
+        "load_assets": CURRENT_ASSETS_SQL,
+        "asset_rejects": OVERLONG_SNAPSHOTS_SQL,
+        "normalize_assets": """
+            SELECT symbol, fetched_at, coalesce(shortName, '') AS name, coalesce(quoteType, '') AS type,
+                   sector, industry, country, coalesce(currency, '') AS currency, coalesce(exchange, '') AS exchange
+            FROM asset_profiles""",
+    }

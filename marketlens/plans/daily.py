@@ -176,3 +176,38 @@ def _daily_bars_sql() -> str:
 
 def _measures_sql() -> str:
     return MEASURES_SQL.replace("{bars}", _daily_bars_sql())
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB statements of the daily jobs, over the input tables as views."""
+    from marketlens.plans.assets import CURRENT_ASSETS_SQL
+    bars, measures = _daily_bars_sql(), _measures_sql()
+    latest = f"""SELECT symbol, trade_date, trend, volatility_30, sma_20, sma_50 FROM ({measures})
+                 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1"""
+    return {
+        "backfill_daily_bars": bars,
+        "compute_daily_measures": measures,
+        "normalize_daily_bars": """
+            SELECT symbol, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
+                   CASE WHEN abs(round(try_cast(Open AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Open AS DECIMAL(38,10)), 4) END AS open,
+                   CASE WHEN abs(round(try_cast(High AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(High AS DECIMAL(38,10)), 4) END AS high,
+                   CASE WHEN abs(round(try_cast(Low AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Low AS DECIMAL(38,10)), 4) END AS low,
+                   CASE WHEN abs(round(try_cast(Close AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Close AS DECIMAL(38,10)), 4) END AS close,
+                   try_cast(trunc(Volume) AS BIGINT) AS volume, fetched_at
+            FROM daily_history""",
+        "scan_market_history": """
+            SELECT symbol, timestamp, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
+                   Open, High, Low, Close, Volume, fetched_at
+            FROM daily_history
+            WHERE symbol IN (SELECT symbol FROM universe)
+              AND try_cast(substr(timestamp, 1, 10) AS DATE) > DATE '2026-03-26'
+              AND try_cast(substr(timestamp, 1, 10) AS DATE) <= DATE '2026-06-26'""",
+        "daily_bar_counts": f"SELECT symbol, count(*) AS bars FROM ({bars}) GROUP BY ROLLUP (symbol)",
+        "current_trend": f"SELECT symbol, trade_date, trend FROM ({latest})",
+        "asset_snapshot": f"""SELECT a.symbol, a.name, a.type, m.trade_date, m.trend, m.volatility_30, m.sma_20, m.sma_50
+                              FROM ({CURRENT_ASSETS_SQL}) a JOIN ({latest}) m ON a.symbol = m.symbol""",
+        "price_history": f"SELECT symbol, trade_date, close, volume FROM ({bars})",
+        "measure_history": f"SELECT symbol, trade_date, sma_20, sma_50, volatility_30, trend FROM ({measures})",
+        "asset_detail": f"""SELECT b.symbol, b.trade_date, b.close, b.volume, m.sma_20, m.sma_50, m.volatility_30, m.trend
+                            FROM ({bars}) b LEFT JOIN ({measures}) m ON b.symbol = m.symbol AND b.trade_date = m.trade_date""",
+    }

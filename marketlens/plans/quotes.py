@@ -185,5 +185,11 @@ def sql_statements() -> dict[str, str]:
         "quote_orphans": f"""SELECT symbol, count(*) AS messages, min("timestamp") AS first_arrival FROM ({checked})
                              WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM ({CURRENT_ASSETS_SQL})) GROUP BY symbol""",
         "ingest_quote_stream": _quotes_table_sql(),
+        "quote_timestamps_utc": f'SELECT "partition", "offset", quote_time AS timestamp, ts FROM ({checked}) WHERE quote_time IS NOT NULL',
+        "quote_revision_counts": f"""
+            SELECT symbol, ts, count(*) AS messages,
+                   count(DISTINCT (open_r, high_r, low_r, close_r, volume)) AS versions,
+                   min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+            FROM ({checked}) WHERE len(reasons) = 0 GROUP BY symbol, ts HAVING count(*) >= 2""",
         "market_overview": OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql()),
     }

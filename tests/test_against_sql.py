@@ -5,24 +5,14 @@ import pytest
 from marketlens.plans import assets, daily, news, quotes
 from tests.compare import diff_rows, duck, run_sql, spark_rows
 
-CASES = {
-    "load_assets": (assets.load_assets, lambda: assets.CURRENT_ASSETS_SQL),
-    "asset_rejects": (assets.asset_rejects, lambda: assets.OVERLONG_SNAPSHOTS_SQL),
-    "backfill_daily_bars": (daily.backfill_daily_bars, daily._daily_bars_sql),
-    "compute_daily_measures": (daily.compute_daily_measures, daily._measures_sql),
-    "decode_quotes": (quotes.decode_quotes, lambda: quotes.sql_statements()["decode_quotes"]),
-    "quote_rejects": (quotes.quote_rejects, lambda: quotes.sql_statements()["quote_rejects"]),
-    "quote_orphans": (quotes.quote_orphans, lambda: quotes.sql_statements()["quote_orphans"]),
-    "ingest_quote_stream": (quotes.ingest_quote_stream, lambda: quotes.sql_statements()["ingest_quote_stream"]),
-    "market_overview": (quotes.market_overview, lambda: quotes.sql_statements()["market_overview"]),
-    "ingest_news_stream": (news.ingest_news_stream, lambda: news.NEWS_TABLE_SQL),
-}
+MODULES = (assets, daily, quotes, news)
+CASES = {name: (getattr(module, name), module) for module in MODULES for name in module.sql_statements()}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
-    job, sql = CASES[name]
-    cols, expected = run_sql(duck(sf001), sql())
+    job, module = CASES[name]
+    cols, expected = run_sql(duck(sf001), module.sql_statements()[name])
     df = job(spark, sf001)
     assert df.columns == cols
     problems = diff_rows(spark_rows(df), expected)
