@@ -139,6 +139,37 @@ def drain_pending_enrichment(spark: SparkSession, folder: str, run_size: int = R
                     (F.floor((F.col("rank") - 1) / run_size) + 1).cast("int").alias("run")))
 
 
+# ---------------------------------------------------------------- model inference
+
+def generate_model_replies(spark: SparkSession, folder: str, model_factory=None, limit: int | None = None) -> DataFrame:
+    """Replies of a chat model to the prompts of the pending articles: (link, reply,
+    generated_at). ``model_factory`` defaults to the offline keyword labeller."""
+    from marketlens.operators.models import keyword_labeller
+    pending = news.pending_news(news_state(spark, folder), limit)
+    prompts = pending.select("link", chat_messages(F.col("title"), F.col("summary")).alias("messages"))
+    return enrich.generate_replies(prompts, model_factory or keyword_labeller)
+
+
+def enrich_news_with_model(spark: SparkSession, folder: str, model_factory=None, limit: int | None = None,
+                           now: datetime | None = None) -> DataFrame:
+    """Label pending articles with a model, then parse, normalise, link symbols and patch the
+    news table; returns the enrichment of the articles that got a usable reply.
+
+    The replies are checkpointed to the shared folder before use, so the model runs once even
+    though the plan reads them twice, and a lost executor does not rerun inference.
+    """
+    from marketlens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    stamp = now or datetime.now(timezone.utc)
+    replies = (generate_model_replies(spark, folder, model_factory, limit)
+               .select("link", F.lit(1).alias("attempt"), F.lit(stamp).alias("generated_at"), F.lit("model").alias("model"),
+                       "reply")
+               .checkpoint(eager=True))
+    results = enrich.enrichment_results(enrich.parse_replies(replies), build_aliases(spark, folder))
+    patched = merge.apply_enrichment(news_state(spark, folder), results, stamp)
+    return enrich.flatten_enrichment(patched)
+
+
 # ---------------------------------------------------------------- views
 
 def news_feed(spark: SparkSession, folder: str) -> DataFrame:
