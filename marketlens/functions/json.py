@@ -15,16 +15,22 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_strict(text: Column) -> Column:
-    """Variant of ``text`` if it is exactly one strict JSON value, else NULL."""
+    """Variant of ``text`` if it is exactly one strict JSON value, else NULL.
+
+    ``[text]`` must parse to an array of exactly one element. Text after the first value can
+    only slip through when it follows a ']' inside ``text``, so only such text is parsed a
+    second time, as an object member, where trailing text cannot hide.
+    """
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
-    return F.when(as_element.isNotNull() & as_member.isNotNull(), F.variant_get(as_member, "$.r", "variant"))
+    single = as_element.isNotNull() & F.variant_get(as_element, "$[1]", "variant").isNull()
+    closed = F.when(~text.contains("]"), F.lit(True)).otherwise(
+        F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull())
+    return F.when(single & closed, F.variant_get(as_element, "$[0]", "variant"))
 
 
 def parse_strict_object(text: Column) -> Column:
     """Variant of ``text`` if it is exactly one strict JSON object, else NULL."""
-    value = parse_strict(text)
-    return F.when(F.schema_of_variant(value).startswith("OBJECT<"), value)
+    return F.when(text.rlike(r"^\s*\{"), parse_strict(text))
 
 
 def object_span(text: Column) -> Column:

@@ -24,9 +24,12 @@ def decode_quote_fields(messages: DataFrame) -> DataFrame:
     field, JSON null or a value of the wrong type gives NULL in that field. Unknown fields
     are ignored; text is neither trimmed nor case-folded.
     """
-    obj = J.parse_strict_object(message_text(F.col("value")))
+    # The parsed value is its own column, so each message is parsed once for all fields.
+    parsed = messages.select("topic", "partition", "offset", "timestamp",
+                             J.parse_strict_object(message_text(F.col("value"))).alias("_obj"))
+    obj = F.col("_obj")
     volume_kind = J.field_type(obj, "volume")
-    return messages.select(
+    return parsed.select(
         "topic", "partition", "offset", "timestamp",
         obj.isNotNull().alias("is_object"),
         J.string_field(obj, "symbol").alias("symbol"),

@@ -11,9 +11,12 @@ from marketlens.operators.decode import QUOTE_PRICES, price_out_of_range
 
 
 def reasons_array(*checks: tuple[Column, str]) -> Column:
-    """Sorted array of the codes whose check is true."""
-    codes = [F.when(check, F.lit(code)) for check, code in checks]
-    return F.array_sort(F.array_compact(F.array(*codes)))
+    """Sorted array of the codes whose check is true.
+
+    The checks are laid out in code order up front, so no per-row sort is needed.
+    """
+    codes = [F.when(check, F.lit(code)) for check, code in sorted(checks, key=lambda pair: pair[1])]
+    return F.array_compact(F.array(*codes))
 
 
 def mark_assets(df: DataFrame, assets: DataFrame, column: str = "symbol", flag: str = "is_asset") -> DataFrame:
