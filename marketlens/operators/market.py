@@ -43,13 +43,29 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
             .select("symbol", "_q.close", "_q.ts"))
 
 
+def latest_accepted_quotes(updates: DataFrame) -> DataFrame:
+    """Per symbol, ts and close of the latest quote straight from accepted messages.
+
+    The greatest (ts, arrival) of a symbol is its latest key's last write, so this equals
+    ``latest_quotes`` of the merged table without first merging every key: the maximum
+    combines inside each task, and one row per symbol and task crosses the shuffle.
+    """
+    return (updates.groupBy("symbol")
+            .agg(F.max(F.struct("ts", "_arrival", "close")).alias("_q"))
+            .select("symbol", "_q.close", "_q.ts"))
+
+
+def overview_rows(assets: DataFrame, latest: DataFrame) -> DataFrame:
+    """Assets with their latest (close, ts), ordered by type then symbol in display order."""
+    return (assets.select("symbol", "name", "type").join(latest, "symbol")
+            .select("symbol", "name", "type", "close", "ts")
+            .orderBy(*display_order("type"), *display_order("symbol")))
+
+
 def market_overview(assets: DataFrame, quotes: DataFrame) -> DataFrame:
     """Latest quote of every asset that has quotes, with name and type, ordered by type then
     symbol in display order. Quotes of unknown symbols are ignored."""
-    latest = latest_quotes(quotes)
-    joined = assets.select("symbol", "name", "type").join(latest, "symbol")
-    return (joined.select("symbol", "name", "type", "close", "ts")
-            .orderBy(*display_order("type"), *display_order("symbol")))
+    return overview_rows(assets, latest_quotes(quotes))
 
 
 def list_assets(assets: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def quote_batch_counts(spark: SparkSession, folder: str, trigger_seconds: int =
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return market.market_overview(load_assets(spark, folder), ingest_quote_stream(spark, folder))
+    """Latest quote of every asset with quotes, from the accepted messages of the topic."""
+    latest = market.latest_accepted_quotes(merge.quote_updates(checked_quotes(spark, folder)))
+    return market.overview_rows(load_assets(spark, folder), latest)
 
 
 def market_overview_with_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,30 @@
+"""The table store publishes atomically and keeps the old contents after a failed write."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from marketlens.sources.store import CommitConflict, TableStore
+
+
+def test_failed_publish_leaves_previous_commit(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    schema = "k string, day string, v int"
+    first = spark.createDataFrame([("a", "d1", 1), ("b", "d2", 2)], schema)
+    store.publish("t", first, lambda df: F.col("day"))
+    # A write that fails halfway: the division raises inside the tasks (ANSI mode).
+    broken = first.withColumn("v", (F.col("v") / F.lit(0)).cast("int"))
+    with pytest.raises(Exception):
+        store.publish("t", broken, lambda df: F.col("day"))
+    assert store.version("t") == 1
+    assert sorted(map(tuple, store.read("t", first.schema).collect())) == [("a", "d1", 1), ("b", "d2", 2)]
+    # Only the touched partition is replaced.
+    store.publish("t", spark.createDataFrame([("c", "d2", 3)], schema), lambda df: F.col("day"))
+    assert sorted(map(tuple, store.read("t", first.schema).collect())) == [("a", "d1", 1), ("c", "d2", 3)]
+    assert sorted(map(tuple, store.read("t", first.schema, ["d1"]).collect())) == [("a", "d1", 1)]
+
+
+def test_second_writer_of_a_version_loses(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    store.fs.write_new(f"{store.root}/t/_commits/0000000001.json", '{"version": 1, "partitions": {}, "batches": []}')
+    with pytest.raises(CommitConflict):
+        store.fs.write_new(f"{store.root}/t/_commits/0000000001.json", "{}")
