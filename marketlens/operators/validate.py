@@ -79,3 +79,9 @@ def check_asset_references(facts: DataFrame, assets: DataFrame) -> tuple[DataFra
     """Split fact rows into (rows whose symbol is an asset, orphans)."""
     known = assets.select("symbol").distinct()
     return facts.join(known, "symbol", "left_semi"), facts.join(known, "symbol", "left_anti")
+
+
+def load_counts(df: DataFrame, by: list[str]) -> DataFrame:
+    """Row counts per group of ``by`` with subtotals and a grand total (NULL group columns),
+    computed in one partially combined aggregation."""
+    return df.rollup(*by).agg(F.count(F.lit(1)).alias("rows"))

@@ -129,7 +129,10 @@ class TableStore:
         version = current["version"] + 1
         folder = f"{self._table(name)}/v{version:010d}"
         column = partition_of(data) if partition_of is not None else F.lit(UNPARTITIONED)
+        # Rebalancing on the partition column lets adaptive execution gather each partition's rows
+        # into few files and split a partition that is too large across several tasks.
         (data.withColumn(PARTITION_COLUMN, column)
+         .hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(folder))
         written = {}
         for entry in self.fs.list_names(folder):
