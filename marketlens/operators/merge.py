@@ -30,13 +30,6 @@ def arrival(timestamp: str = "timestamp") -> Column:
     return F.struct(F.col(timestamp).alias("timestamp"), F.col("partition"), F.col("offset"), F.col("topic"))
 
 
-def last_by(df: DataFrame, keys: list[str], order: str, values: tuple[str, ...]) -> DataFrame:
-    """Per key, the values of the row that is greatest in ``order``."""
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"), F.max(order).alias(order))
-            .select(*keys, *[F.col("_v")[v].alias(v) for v in values], order))
-
-
 # ---------------------------------------------------------------- quotes
 
 def quote_updates(checked: DataFrame) -> DataFrame:
