@@ -43,20 +43,31 @@ def volatility_col(n: int = 30) -> Column:
 
 
 def sma_col(n: int) -> Column:
-    """Mean of the non-NULL closes among the last n rows (exact decimal mean)."""
+    """Mean of the non-NULL closes among the last n rows as a decimal, rounded half-up at the
+    eighth decimal, which is exact for the stored four decimals when n is at most 50."""
     return F.avg("close").over(_last(n))
 
 
+def sma_double_col(n: int) -> Column:
+    """Unrounded mean of the non-NULL closes among the last n rows, as a double: the exact
+    decimal sum divided by the count."""
+    return F.try_divide(F.sum("close").over(_last(n)).cast("double"), F.count("close").over(_last(n)))
+
+
+def trend_exact_col(short: int, long: int) -> Column:
+    """'haussiere' when the short mean is strictly above the long one, compared exactly as
+    sum_short * count_long > sum_long * count_short; ties and NULLs give 'baissiere'."""
+    s_short, n_short = F.sum("close").over(_last(short)), F.count("close").over(_last(short))
+    s_long, n_long = F.sum("close").over(_last(long)), F.count("close").over(_last(long))
+    above = (n_short > 0) & (n_long > 0) & (s_short * n_long > s_long * n_short)
+    return F.when(above, F.lit(BULLISH)).otherwise(F.lit(BEARISH))
+
+
 def volume_ma_col(n: int = 20) -> Column:
     """Mean of the non-NULL volumes among the last n rows, truncated toward zero."""
     return F.avg("volume").over(_last(n)).cast("long")
 
 
-def trend_col(short: Column, long: Column) -> Column:
-    """'haussiere' if the short mean is strictly above the long one, else 'baissiere'."""
-    return F.when(short > long, F.lit(BULLISH)).otherwise(F.lit(BEARISH))
-
-
 def log_returns(bars: DataFrame) -> DataFrame:
     return with_log_returns(bars).select("symbol", "trade_date", "log_return")
 
@@ -67,7 +78,7 @@ def rolling_volatility(bars: DataFrame, n: int = 30) -> DataFrame:
 
 
 def moving_averages(bars: DataFrame, sizes: tuple[int, ...] = (20, 50)) -> DataFrame:
-    return bars.select("symbol", "trade_date", *[sma_col(n).cast("double").alias(f"sma_{n}") for n in sizes])
+    return bars.select("symbol", "trade_date", *[sma_double_col(n).alias(f"sma_{n}") for n in sizes])
 
 
 def average_volume(bars: DataFrame, n: int = 20) -> DataFrame:
@@ -75,7 +86,7 @@ def average_volume(bars: DataFrame, n: int = 20) -> DataFrame:
 
 
 def trend_labels(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    return bars.select("symbol", "trade_date", trend_col(sma_col(short), sma_col(long)).alias("trend"))
+    return bars.select("symbol", "trade_date", trend_exact_col(short, long).alias("trend"))
 
 
 def compute_measures(bars: DataFrame, volatility_rows: int = 30, short: int = 20, long: int = 50,
@@ -90,6 +101,7 @@ def compute_measures(bars: DataFrame, volatility_rows: int = 30, short: int = 20
         volatility_col(volatility_rows).alias("volatility"),
         sma_col(short).alias("sma_short"), sma_col(long).alias("sma_long"),
         volume_ma_col(volume_rows).alias("volume_ma"),
+        trend_exact_col(short, long).alias("trend"),
     )
     return raw.select(
         "symbol", "trade_date",
@@ -98,5 +110,5 @@ def compute_measures(bars: DataFrame, volatility_rows: int = 30, short: int = 20
         F.col("sma_short").cast(schemas.PRICE_TYPE).alias("sma_20"),
         F.col("sma_long").cast(schemas.PRICE_TYPE).alias("sma_50"),
         F.col("volume_ma").alias("volume_ma_20"),
-        trend_col(F.col("sma_short"), F.col("sma_long")).alias("trend"),
+        "trend",
     )

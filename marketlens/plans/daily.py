@@ -180,6 +180,28 @@ FROM r
 """
 
 
+# DuckDB statement of the unrounded indicators over daily_bars ``{bars}``.
+INDICATORS_SQL = """
+WITH bars AS ({bars}),
+r AS (
+  SELECT *, CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close::DOUBLE / lag(close) OVER w) END AS log_return,
+         sum(close) OVER w20 AS s20, count(close) OVER w20 AS n20,
+         sum(close) OVER w50 AS s50, count(close) OVER w50 AS n50,
+         CAST(sum(volume) OVER w20 AS HUGEINT) AS v20, count(volume) OVER w20 AS nv20
+  FROM bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date),
+         w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, trade_date, log_return,
+       stddev_samp(log_return) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility,
+       CASE WHEN n20 > 0 THEN s20::DOUBLE / n20 END AS sma_20, CASE WHEN n50 > 0 THEN s50::DOUBLE / n50 END AS sma_50,
+       CASE WHEN nv20 > 0 THEN trunc(v20::DOUBLE / nv20)::BIGINT END AS volume_ma,
+       CASE WHEN s20 * n50 > s50 * n20 THEN 'haussiere' ELSE 'baissiere' END AS trend
+FROM r
+"""
+
+
 def _daily_bars_sql() -> str:
     from marketlens.plans.assets import CURRENT_ASSETS_SQL
     return DAILY_BARS_SQL.replace("{assets}", CURRENT_ASSETS_SQL)
@@ -195,7 +217,13 @@ def sql_statements() -> dict[str, str]:
     bars, measures = _daily_bars_sql(), _measures_sql()
     latest = f"""SELECT symbol, trade_date, trend, volatility_30, sma_20, sma_50 FROM ({measures})
                  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1"""
+    indicators = INDICATORS_SQL.replace("{bars}", bars)
     return {
+        "log_returns": f"SELECT symbol, trade_date, log_return FROM ({indicators})",
+        "rolling_volatility": f"SELECT symbol, trade_date, volatility FROM ({indicators})",
+        "moving_averages": f"SELECT symbol, trade_date, sma_20, sma_50 FROM ({indicators})",
+        "average_volume": f"SELECT symbol, trade_date, volume_ma FROM ({indicators})",
+        "trend_labels": f"SELECT symbol, trade_date, trend FROM ({indicators})",
         "backfill_daily_bars": bars,
         "compute_daily_measures": measures,
         "normalize_daily_bars": """
