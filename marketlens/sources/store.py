@@ -3,14 +3,17 @@
 Parquet has no MERGE, and overwriting a folder that the same plan reads fails halfway. A table
 here is a set of partition folders listed in a numbered commit file:
 
-    <root>/<table>/_commits/0000000007.json   {"partitions": {"2026-05-01": "<folder>", ...}}
+    <root>/<table>/_commits/0000000007.json   {"partitions": {"2026-05-01": "<folder>"},
+                                               "deltas": {"2026-05-01": ["<folder>", ...]}}
     <root>/<table>/v0000000007/_p=2026-05-01/part-*.parquet
 
-A merge reads only the partitions it touches, writes their new contents into a fresh version
-folder and publishes one new commit file. The commit file appears through a rename that fails
-if the name exists, so readers see the old or the new table, never a mix, and two writers
-cannot both win. A failed merge leaves the previous commit in place; repeating it rewrites the
-same version folder. Old folders are left for a retention job.
+``publish`` writes the new contents of the partitions it touches into a fresh version folder;
+``append`` adds a batch of rows as a delta of their partitions, which costs only the size of
+the batch; readers see base and deltas together and fold them with the table's own per-key
+rule, and ``compact`` folds the deltas into the base. Each change is one commit file that
+appears through a rename failing if the name exists, so readers see the old or the new table,
+never a mix, and two writers cannot both win. A failed write leaves the previous commit in
+place. Old folders are left for a retention job.
 """
 
 from __future__ import annotations
@@ -101,33 +104,36 @@ class TableStore:
     def manifest(self, name: str, version: int | None = None) -> dict:
         version = self.version(name) if version is None else version
         if version == 0:
-            return {"version": 0, "partitions": {}, "batches": []}
-        return json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{version:010d}.json"))
+            return {"version": 0, "partitions": {}, "deltas": {}, "batches": []}
+        commit = json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{version:010d}.json"))
+        commit.setdefault("deltas", {})
+        return commit
+
+    def folders(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """Base and delta folders of ``name``, or of the listed partitions only."""
+        commit = self.manifest(name)
+        wanted = None if partitions is None else set(partitions)
+        out = [f for p, f in commit["partitions"].items() if wanted is None or p in wanted]
+        for p, deltas in commit["deltas"].items():
+            if wanted is None or p in wanted:
+                out.extend(deltas)
+        return sorted(out)
 
     def read(self, name: str, schema: StructType, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current contents of ``name``, or only of the listed partitions."""
-        folders = self.manifest(name)["partitions"]
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = {p: f for p, f in folders.items() if p in wanted}
+        """The stored rows of ``name`` (base and deltas), or of the listed partitions only."""
+        folders = self.folders(name, partitions)
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*sorted(folders.values()))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def has_batch(self, name: str, batch: str) -> bool:
         return batch in self.manifest(name).get("batches", [])
 
-    def publish(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
-                replace_all: bool = False, batch: str | None = None) -> int:
-        """Write ``data`` as the new contents of the partitions it holds and commit.
+    def has_deltas(self, name: str) -> int:
+        """Number of delta folders waiting to be compacted."""
+        return sum(len(v) for v in self.manifest(name)["deltas"].values())
 
-        ``partition_of`` maps the frame to a string partition column; without it the table is
-        one partition. With ``replace_all`` partitions absent from ``data`` are dropped.
-        ``batch`` names the input that produced the change so a replay can be skipped.
-        """
-        current = self.manifest(name)
-        version = current["version"] + 1
-        folder = f"{self._table(name)}/v{version:010d}"
+    def _write(self, folder: str, data: DataFrame, partition_of) -> dict[str, str]:
         column = partition_of(data) if partition_of is not None else F.lit(UNPARTITIONED)
         # Rebalancing on the partition column lets adaptive execution gather each partition's rows
         # into few files and split a partition that is too large across several tasks.
@@ -138,12 +144,51 @@ class TableStore:
         for entry in self.fs.list_names(folder):
             if entry.startswith(PARTITION_COLUMN + "="):
                 written[_unescape(entry.split("=", 1)[1])] = f"{folder}/{entry}"
+        return written
+
+    def _commit(self, name: str, commit: dict, batch: str | None) -> int:
+        commit["batches"] = list(commit.get("batches", []))[-999:] + ([batch] if batch else [])
+        self.fs.write_new(f"{self._table(name)}/_commits/{commit['version']:010d}.json",
+                          json.dumps(commit, sort_keys=True))
+        return commit["version"]
+
+    def publish(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
+                replace_all: bool = False, batch: str | None = None) -> int:
+        """Write ``data`` as the whole new contents of the partitions it holds and commit.
+
+        ``data`` must already include the deltas of those partitions (read them with ``read``),
+        since they are dropped. ``partition_of`` maps the frame to a string partition column;
+        without it the table is one partition. With ``replace_all`` partitions absent from
+        ``data`` are dropped. ``batch`` names the input so that a replay can be skipped.
+        """
+        current = self.manifest(name)
+        version = current["version"] + 1
+        written = self._write(f"{self._table(name)}/v{version:010d}", data, partition_of)
         partitions = {} if replace_all else dict(current["partitions"])
         partitions.update(written)
-        batches = list(current.get("batches", []))[-999:] + ([batch] if batch else [])
-        commit = {"version": version, "partitions": partitions, "batches": batches}
-        self.fs.write_new(f"{self._table(name)}/_commits/{version:010d}.json", json.dumps(commit, sort_keys=True))
-        return version
+        deltas = {} if replace_all else {p: d for p, d in current["deltas"].items() if p not in written}
+        return self._commit(name, {"version": version, "partitions": partitions, "deltas": deltas,
+                                   "batches": current.get("batches", [])}, batch)
+
+    def append(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
+               batch: str | None = None) -> int:
+        """Add ``data`` as deltas of the partitions it holds and commit; nothing is rewritten."""
+        current = self.manifest(name)
+        version = current["version"] + 1
+        written = self._write(f"{self._table(name)}/d{version:010d}", data, partition_of)
+        deltas = {p: list(d) for p, d in current["deltas"].items()}
+        for p, folder in written.items():
+            deltas.setdefault(p, []).append(folder)
+        return self._commit(name, {"version": version, "partitions": dict(current["partitions"]), "deltas": deltas,
+                                   "batches": current.get("batches", [])}, batch)
+
+    def compact(self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame],
+                partition_of: Callable[[DataFrame], object] | None = None) -> int:
+        """Fold the deltas into the base of the partitions that have any; returns the version."""
+        touched = list(self.manifest(name)["deltas"])
+        if not touched:
+            return self.version(name)
+        return self.publish(name, fold(self.read(name, schema, touched)), partition_of)
 
 
 def _unescape(value: str) -> str:

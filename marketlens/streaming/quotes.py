@@ -1,10 +1,12 @@
 """The quote topic -> the quotes table, continuously; and the live market overview.
 
 Each micro-batch is validated against the assets, its rejects are quarantined with their
-reasons, and its accepted messages are merged into the partitions (days of ts) they touch,
-which are then published in one atomic commit. The merge orders rows by arrival
-(timestamp, partition, offset), so a replayed or re-cut batch leaves the same state; a
-batch already committed is skipped, and empty batches write nothing.
+reasons, and its accepted messages are appended, in one atomic commit, as deltas of the days
+of ts they touch: a batch costs its own size, not the size of the days it touches. Readers
+fold base and deltas with the upsert rule (last write by arrival (timestamp, partition,
+offset), first ingest time kept), and once enough deltas pile up they are compacted into the
+base of their days. Because the rule does not depend on order, a replayed or re-cut batch
+leaves the same state; a batch already committed is skipped, and empty batches write nothing.
 """
 
 from __future__ import annotations
@@ -39,9 +41,10 @@ class QuoteBatchWriter:
     """``foreachBatch`` function merging one micro-batch of quote messages into the store."""
 
     def __init__(self, store: TableStore, assets: DataFrame, table: str = "quotes",
-                 rejects: str = "quote_rejects", log: str = "quote_batches"):
+                 rejects: str = "quote_rejects", log: str = "quote_batches", compact_after: int = 64):
         self.store, self.assets = store, assets
         self.table, self.rejects, self.log = table, rejects, log
+        self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
@@ -58,12 +61,9 @@ class QuoteBatchWriter:
         (checked.where(F.size("reasons") > 0)
          .select("topic", "partition", "offset", "timestamp", "symbol", "quote_time", "reasons")
          .write.mode("overwrite").parquet(f"{root}/{self.rejects}/batch={tag}"))
-        updates = merge.quote_updates(checked)
-        # The days a micro-batch touches are few; only those partitions are read and rewritten.
-        touched = [r[0] for r in updates.select(quote_day(updates)).distinct().collect()]
-        target = self.store.read(self.table, STORED_QUOTES, touched)
-        merged = merge.upsert_quotes(target, updates)
-        self.store.publish(self.table, merged, quote_day, batch=tag)
+        self.store.append(self.table, merge.quote_updates(checked), quote_day, batch=tag)
+        if self.store.has_deltas(self.table) >= self.compact_after:
+            compact_quotes(self.store, self.table)
         counts = checked.agg(
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.size("reasons") == 0, 1)).alias("accepted"),
@@ -87,8 +87,15 @@ def start_quote_ingestion(spark: SparkSession, source: str, store_root: str, che
     return writer.trigger(**trigger).start()
 
 
-def read_quotes(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read("quotes", STORED_QUOTES).select(*schemas.QUOTES.fieldNames())
+def compact_quotes(store: TableStore, table: str = "quotes") -> int:
+    """Fold the quote deltas into the base of the days they touch."""
+    return store.compact(table, STORED_QUOTES, lambda rows: merge.upsert_quotes(None, rows), quote_day)
+
+
+def read_quotes(spark: SparkSession, store_root: str, table: str = "quotes") -> DataFrame:
+    """The quotes table: stored base and deltas folded per (symbol, ts)."""
+    rows = TableStore(spark, store_root).read(table, STORED_QUOTES)
+    return merge.upsert_quotes(None, rows).select(*schemas.QUOTES.fieldNames())
 
 
 def read_batch_log(spark: SparkSession, store_root: str) -> DataFrame:

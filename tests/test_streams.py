@@ -39,7 +39,7 @@ def test_quote_stream_resumes_and_matches_batch(spark, sf0001, scratch_dir):
     query = quote_stream.start_quote_ingestion(spark, source, tables, checkpoint, assets, max_files_per_trigger=1)
     query.awaitTermination()
     store = TableStore(spark, tables)
-    assert store.version("quotes") == 2
+    assert store.has_batch("quotes", "0") and store.has_batch("quotes", "1") and not store.has_batch("quotes", "2")
 
     for path in files[2:]:
         shutil.copy(path, source)
@@ -47,10 +47,13 @@ def test_quote_stream_resumes_and_matches_batch(spark, sf0001, scratch_dir):
     shutil.copy(files[0], f"{source}/replay.parquet")
     query = quote_stream.start_quote_ingestion(spark, source, tables, checkpoint, assets, max_files_per_trigger=1)
     query.awaitTermination()
-    assert store.version("quotes") == 5
+    assert all(store.has_batch("quotes", str(i)) for i in range(5))
 
     expected = spark_rows(quote_plans.ingest_quote_stream(spark, sf0001))
     assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, tables)), expected)
+    quote_stream.compact_quotes(store)
+    assert store.has_deltas("quotes") == 0
+    assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, tables)), expected)
     log = quote_stream.read_batch_log(spark, tables).orderBy("batch_id").collect()
     assert [r.batch_id for r in log] == [0, 1, 2, 3, 4]
     assert sum(r.messages for r in log) == pq.read_metadata(f"{sf0001}/quote_messages.parquet").num_rows + \
@@ -66,13 +69,15 @@ def test_failed_commit_is_repeated_safely(spark, sf0001, scratch_dir):
     writer = quote_stream.QuoteBatchWriter(store, assets)
     writer(messages, 0)
     first = spark_rows(quote_stream.read_quotes(spark, store.root))
+    committed = store.version("quotes")
     writer(messages, 0)
-    assert store.version("quotes") == 1
+    assert store.version("quotes") == committed
     writer(messages, 1)
-    assert store.version("quotes") == 2
+    assert store.has_batch("quotes", "1") and store.version("quotes") > committed
     assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, store.root)), first)
+    settled = store.version("quotes")
     writer(messages.limit(0), 2)
-    assert store.version("quotes") == 2
+    assert store.version("quotes") == settled
 
 
 def test_news_stream_keeps_enrichment(spark, sf0001, scratch_dir):
