@@ -108,21 +108,23 @@ def news_updates(decoded: DataFrame) -> DataFrame:
                                                    "topic").alias(ARRIVAL)))
 
 
-def upsert_news(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """News keyed by link: ingested fields and category come from the last accepted message
-    by arrival; enrichment columns of stored rows are kept untouched."""
-    if target is None:
-        rows = updates
-        keep: tuple[str, ...] = ()
-    else:
-        keep = tuple(c for c in ENRICHMENT_COLUMNS if c in target.columns)
-        rows = target.unionByName(updates, allowMissingColumns=True)
+def fold_news(rows: DataFrame) -> DataFrame:
+    """One row per link from stored rows and updates: ingested fields from the last arrival,
+    enrichment columns (when present) from the row that carries them."""
+    keep = tuple(c for c in ENRICHMENT_COLUMNS if c in rows.columns)
     return (rows.groupBy("link")
             .agg(F.max_by(F.struct(*NEWS_FIELDS), F.col(ARRIVAL)).alias("_v"), F.max(ARRIVAL).alias(ARRIVAL),
                  *[F.any_value(c, True).alias(c) for c in keep])
             .select("link", *[F.col("_v")[f].alias(f) for f in NEWS_FIELDS], *keep, ARRIVAL))
 
 
+def upsert_news(target: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """News keyed by link: ingested fields and category come from the last accepted message
+    by arrival; enrichment columns of stored rows are kept untouched."""
+    rows = updates if target is None else target.unionByName(updates, allowMissingColumns=True)
+    return fold_news(rows)
+
+
 def apply_enrichment(news: DataFrame, results: DataFrame, now: datetime | Column | None = None) -> DataFrame:
     """Patch enrichment results onto existing news rows only; never insert.
 

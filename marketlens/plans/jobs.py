@@ -16,7 +16,7 @@ from marketlens.operators import enrich, measures, merge, news
 from marketlens.plans import assets as asset_plans
 from marketlens.plans import daily as daily_plans
 from marketlens.sources.store import TableStore
-from marketlens.streaming.news import STORED_NEWS, link_bucket
+from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news
 
 STORED_ASSETS = T.StructType(schemas.ASSETS.fields + [T.StructField("last_fetched_at", T.TimestampType())])
 STORED_BARS = T.StructType(schemas.DAILY_BARS.fields + [T.StructField("fetched_at", T.TimestampType())])
@@ -76,7 +76,7 @@ def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFr
     log_path = f"{store.root}/drain_log"
     run = _last_run(spark, log_path)
     while max_runs is None or run < max_runs:
-        current = store.read("news", STORED_NEWS)
+        current = read_news(spark, store.root)
         taken = _taken(spark, log_path)
         pending = news.pending_news(current.join(taken, "link", "left_anti"), run_size)
         batch = pending.select("link").checkpoint(eager=True)
@@ -85,7 +85,7 @@ def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFr
         run += 1
         results = enrich.enrichment_results(parsed.join(batch, "link", "left_semi"), aliases)
         touched = [r[0] for r in batch.select(link_bucket(batch)).distinct().collect()]
-        patched = merge.apply_enrichment(store.read("news", STORED_NEWS, touched), results)
+        patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results)
         store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, batch=f"drain-{run}")
         outcome = (batch.join(results.select("link", F.lit("enriched").alias("status")), "link", "left")
                    .select("link", F.coalesce("status", F.lit("pending")).alias("status"),

@@ -1,8 +1,9 @@
 """Both news topics -> the news table keyed by link, continuously.
 
 Messages that are not a JSON object with a string link are quarantined. Accepted ones are
-merged by link into the hash buckets of link they touch; stored enrichment columns are
-carried over untouched, so an edited article keeps its labels. Replays change nothing.
+appended as deltas of the hash buckets of their links; readers fold base and deltas by link
+(last arrival wins for the ingested fields, stored enrichment columns are carried over, so an
+edited article keeps its labels), and piled-up deltas are compacted. Replays change nothing.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ def link_bucket(df: DataFrame):
 class NewsBatchWriter:
     """``foreachBatch`` function merging one micro-batch of article messages by link."""
 
-    def __init__(self, store: TableStore, table: str = "news", rejects: str = "news_rejects"):
+    def __init__(self, store: TableStore, table: str = "news", rejects: str = "news_rejects",
+                 compact_after: int = 4 * BUCKETS):
         self.store, self.table, self.rejects = store, table, rejects
+        self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
@@ -48,14 +51,12 @@ class NewsBatchWriter:
         (batch.join(decoded.where("link_is_text").select("topic", "partition", "offset"),
                     ["topic", "partition", "offset"], "left_anti")
          .write.mode("overwrite").parquet(f"{self.store.root}/{self.rejects}/batch={tag}"))
-        updates = merge.news_updates(decoded).persist()
-        try:
-            touched = [r[0] for r in updates.select(link_bucket(updates)).distinct().collect()]
-            target = self.store.read(self.table, STORED_NEWS, touched)
-            merged = merge.upsert_news(target, updates)
-            self.store.publish(self.table, merged.select(*STORED_NEWS.fieldNames()), link_bucket, batch=tag)
-        finally:
-            updates.unpersist()
+        updates = merge.news_updates(decoded)
+        stored = updates.select(*[F.col(c) if c in updates.columns else F.lit(None).cast(STORED_NEWS[c].dataType).alias(c)
+                                  for c in STORED_NEWS.fieldNames()])
+        self.store.append(self.table, stored, link_bucket, batch=tag)
+        if self.store.has_deltas(self.table) >= self.compact_after:
+            compact_news(self.store, self.table)
 
 
 def start_news_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -70,8 +71,18 @@ def start_news_ingestion(spark: SparkSession, source: str, store_root: str, chec
     return writer.trigger(**trigger).start()
 
 
-def read_news(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read("news", STORED_NEWS)
+def fold(rows: DataFrame) -> DataFrame:
+    return merge.fold_news(rows).select(*STORED_NEWS.fieldNames())
+
+
+def compact_news(store: TableStore, table: str = "news") -> int:
+    """Fold the news deltas into the base of the buckets they touch."""
+    return store.compact(table, STORED_NEWS, fold, link_bucket)
+
+
+def read_news(spark: SparkSession, store_root: str, table: str = "news", buckets: list[str] | None = None) -> DataFrame:
+    """The news table (base and deltas folded by link), or only the listed buckets."""
+    return fold(TableStore(spark, store_root).read(table, STORED_NEWS, buckets))
 
 
 def ingest_news_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from marketlens.plans import daily, jobs
 from marketlens.plans import news as news_plans
 from marketlens.plans.inputs import table
 from marketlens.sources.store import TableStore
-from marketlens.streaming.news import STORED_NEWS, link_bucket
+from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news
 from tests.compare import diff_rows, spark_rows
 
 
@@ -46,5 +46,5 @@ def test_drain_runs_match_the_ranked_result(spark, sf0001, scratch_dir):
     outcome = jobs.drain_enrichment_job(spark, store, replies, aliases, run_size=20)
     expected = spark_rows(news_plans.drain_pending_enrichment(spark, sf0001))
     assert not diff_rows(spark_rows(outcome), expected)
-    enriched = store.read("news", STORED_NEWS).where("metadata is not null").select("link")
+    enriched = read_news(spark, store.root).where("metadata is not null").select("link")
     assert sorted(spark_rows(enriched)) == sorted(spark_rows(news_plans.enrich_news_from_replies(spark, sf0001).select("link")))

@@ -91,6 +91,10 @@ def test_news_stream_keeps_enrichment(spark, sf0001, scratch_dir):
                   replace_all=True)
     writer(messages, 1)
     after = news_stream.read_news(spark, store.root)
+    assert store.has_deltas("news") > 0
+    news_stream.compact_news(store)
+    assert store.has_deltas("news") == 0
+    assert not diff_rows(spark_rows(news_stream.read_news(spark, store.root)), spark_rows(after))
     assert not diff_rows(spark_rows(after.select("link", "metadata", "symbols")),
                          spark_rows(enriched.select("link", "metadata", "symbols")))
     assert after.where("metadata is not null").count() > 0
