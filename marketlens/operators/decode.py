@@ -68,17 +68,23 @@ def decode_news(messages: DataFrame) -> DataFrame:
     Only values that are exactly one JSON object give a row. Fields are kept as text, NULL
     when absent or null; ``link_is_text`` tells whether the link is a JSON string.
     """
+    return news_fields(messages).where(F.col("is_object")).drop("is_object")
+
+
+def news_fields(messages: DataFrame) -> DataFrame:
+    """Every article message with ``is_object``, its fields as text and ``link_is_text``, in
+    one pass, so accepted and rejected messages come from the same scan without a join."""
     obj = J.parse_strict_object(message_text(F.col("value")))
     categories = F.create_map(*[F.lit(x) for pair in schemas.NEWS_CATEGORIES.items() for x in pair])
     return (messages
             .select("topic", "partition", "offset", "timestamp", obj.alias("obj"))
-            .where(F.col("obj").isNotNull())
             .select(
+                F.col("obj").isNotNull().alias("is_object"),
                 "topic", "partition", "offset",
                 *[J.text_field(F.col("obj"), k).alias(k) for k in ("source", "title", "summary", "link", "published")],
                 F.try_element_at(categories, F.col("topic")).alias("category"),
                 F.col("timestamp").alias("ingested_at"),
-                (J.field_type(F.col("obj"), "link") == "STRING").alias("link_is_text"),
+                F.coalesce(J.field_type(F.col("obj"), "link") == "STRING", F.lit(False)).alias("link_is_text"),
             ))
 
 

@@ -42,10 +42,7 @@ def ingest_news_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: messages, accepted, rejected, and links whose last accepted message is on it."""
-    msgs = _messages(spark, folder)
-    decoded = decode.decode_news(msgs).select("topic", "partition", "offset", "link_is_text")
-    flags = (msgs.select("topic", "partition", "offset")
-             .join(decoded, ["topic", "partition", "offset"], "left"))
+    flags = decode.news_fields(_messages(spark, folder))
     per_topic = (flags.groupBy("topic")
                  .agg(F.count(F.lit(1)).alias("messages"),
                       F.count(F.when(F.col("link_is_text"), 1)).alias("accepted")))

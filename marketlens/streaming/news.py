@@ -47,11 +47,16 @@ class NewsBatchWriter:
         tag = str(batch_id)
         if batch.isEmpty() or self.store.has_batch(self.table, tag):
             return
-        decoded = decode.decode_news(batch)
-        (batch.join(decoded.where("link_is_text").select("topic", "partition", "offset"),
-                    ["topic", "partition", "offset"], "left_anti")
-         .write.mode("overwrite").parquet(f"{self.store.root}/{self.rejects}/batch={tag}"))
-        updates = merge.news_updates(decoded)
+        decoded = decode.news_fields(batch).persist()
+        try:
+            (decoded.where(~F.col("link_is_text"))
+             .select("topic", "partition", "offset", "ingested_at", "is_object", "link")
+             .write.mode("overwrite").parquet(f"{self.store.root}/{self.rejects}/batch={tag}"))
+            self._append(merge.news_updates(decoded), tag)
+        finally:
+            decoded.unpersist()
+
+    def _append(self, updates: DataFrame, tag: str) -> None:
         stored = updates.select(*[F.col(c) if c in updates.columns else F.lit(None).cast(STORED_NEWS[c].dataType).alias(c)
                                   for c in STORED_NEWS.fieldNames()])
         self.store.append(self.table, stored, link_bucket, batch=tag)
