@@ -25,7 +25,7 @@ def build_aliases(assets: DataFrame, manual: DataFrame) -> DataFrame:
 
 
 def entity_matches(entities: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(entity, symbol) for each distinct entity and each symbol with a keyword inside it.
+    """(entity, symbol) pairs, for each distinct entity, of the symbols with a keyword inside it.
 
     Substring matching is a theta join. Rather than pairing every entity with every keyword,
     each keyword is keyed by its first GRAM characters (or all of it when shorter) and each
@@ -43,11 +43,12 @@ def entity_matches(entities: DataFrame, aliases: DataFrame) -> DataFrame:
              .select("entity", F.explode(starts).alias("pos"))
              .select("entity", "pos", F.explode(lengths).alias("len"))
              .where(F.col("pos") + F.col("len") - 1 <= F.length("entity"))
-             .select("entity", F.expr("substring(entity, pos, len)").alias("gram"))
-             .distinct())
+             .select("entity", F.expr("substring(entity, pos, len)").alias("gram")))
+    # A keyword whose prefix occurs twice in an entity yields the pair twice; the per-article
+    # collect_set removes such repeats, so no extra shuffle is spent on them here.
     return (grams.join(keys, "gram")
             .where(F.col("entity").contains(F.col("keyword")))
-            .select("entity", "symbol").distinct())
+            .select("entity", "symbol"))
 
 
 def link_symbols(entities: DataFrame, aliases: DataFrame) -> DataFrame:
