@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import assets, daily, feeds, news, quotes
+from marketlens.plans import assets, daily, feeds, monitoring, news, quotes
 from marketlens.streaming import news as news_stream
 from marketlens.streaming import quotes as quote_stream
 
@@ -43,6 +43,8 @@ JOBS = {
     "news_facets": news.news_facets, "symbol_news_impact_counts": news.symbol_news_impact_counts,
     "parse_feeds": feeds.parse_feeds, "cap_per_feed": feeds.cap_per_feed, "route_articles": feeds.route_articles,
     "publish_feed_articles": feeds.publish_feed_articles, "feed_entry_counts": feeds.feed_entry_counts,
+    "quote_rejects_summary": monitoring.quote_rejects_summary, "stale_quotes": monitoring.stale_quotes,
+    "daily_bar_gaps": monitoring.daily_bar_gaps, "news_per_source": monitoring.news_per_source,
 }
 
 
