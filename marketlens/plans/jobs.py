@@ -108,3 +108,32 @@ def _last_run(spark: SparkSession, log_path: str) -> int:
     done = [int(n[4:]) for n in names if _Hadoop(spark).exists(f"{log_path}/{n}/_SUCCESS")]
     return max(done, default=0)
 
+
+
+def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataFrame, model_factory,
+                          limit: int | None = 20, now=None) -> int:
+    """Label up to ``limit`` pending articles of the stored news table with a model and patch
+    them in place (update only); returns how many articles were enriched.
+
+    Replies are checkpointed before use, so the model runs once per article per run; articles
+    whose reply is unusable stay pending, and enriched articles are never taken again.
+    """
+    from datetime import datetime, timezone
+
+    from marketlens.functions.prompts import chat_messages
+    from marketlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    stamp = now or datetime.now(timezone.utc)
+    pending = news.pending_news(read_news(spark, store.root), limit)
+    prompts = pending.select("link", chat_messages(F.col("title"), F.col("summary")).alias("messages"))
+    replies = (enrich.generate_replies(prompts, model_factory)
+               .select("link", F.lit(1).alias("attempt"), F.lit(stamp).alias("generated_at"), "reply")
+               .checkpoint(eager=True))
+    results = enrich.enrichment_results(enrich.parse_replies(replies), aliases).checkpoint(eager=True)
+    if results.isEmpty():
+        return 0
+    touched = [r[0] for r in results.select(link_bucket(results)).distinct().collect()]
+    patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results, stamp)
+    store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket)
+    return results.count()

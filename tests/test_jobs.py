@@ -48,3 +48,24 @@ def test_drain_runs_match_the_ranked_result(spark, sf0001, scratch_dir):
     assert not diff_rows(spark_rows(outcome), expected)
     enriched = read_news(spark, store.root).where("metadata is not null").select("link")
     assert sorted(spark_rows(enriched)) == sorted(spark_rows(news_plans.enrich_news_from_replies(spark, sf0001).select("link")))
+
+
+def test_model_enrichment_job_is_update_only_and_not_redone(spark, sf0001, scratch_dir):
+    from tests.test_inference import echo_model
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    state = merge.upsert_news(None, merge.news_updates(decode.decode_news(table(spark, sf0001, "news_messages"))))
+    for c, t in (("metadata", "struct<event_type string, impact string, entities array<string>, location string, "
+                               "summary string>"), ("metadata_json", "string"), ("symbols", "array<string>"),
+                 ("enriched_at", "timestamp")):
+        state = state.withColumn(c, F.lit(None).cast(t))
+    store.publish("news", state.select(*STORED_NEWS.fieldNames()), link_bucket)
+    total = state.count()
+    aliases = asset_plans.build_aliases(spark, sf0001)
+    first = jobs.enrich_with_model_job(spark, store, aliases, echo_model, limit=10)
+    assert first == 10
+    before = sorted(spark_rows(read_news(spark, store.root).where("metadata is not null").select("link", "enriched_at")))
+    second = jobs.enrich_with_model_job(spark, store, aliases, echo_model, limit=10)
+    after = read_news(spark, store.root)
+    assert second == 10 and after.count() == total
+    kept = sorted(spark_rows(after.where("metadata is not null").select("link", "enriched_at")))
+    assert set(before) <= set(kept) and len(kept) == 20
