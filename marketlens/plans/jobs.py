@@ -47,6 +47,7 @@ def backfill_job(spark: SparkSession, folder: str, store: TableStore) -> int:
     checked = daily_plans.checked_history(spark, folder)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store.root}/daily_bar_rejects")
     updates = checked.where(F.col("reason").isNull()).drop("reason")
+    # Partition keys only: the years the backfill touches, a handful of values.
     years = [r[0] for r in updates.select(_year(updates)).distinct().collect()]
     current = store.read("daily_bars", STORED_BARS, years) if store.version("daily_bars") else None
     return store.publish("daily_bars", merge.upsert_daily_bars(current, updates), _year)
@@ -84,6 +85,7 @@ def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFr
             break
         run += 1
         results = enrich.enrichment_results(parsed.join(batch, "link", "left_semi"), aliases)
+        # Partition keys only: at most BUCKETS hash buckets.
         touched = [r[0] for r in batch.select(link_bucket(batch)).distinct().collect()]
         patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results)
         store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, batch=f"drain-{run}")
@@ -133,6 +135,7 @@ def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataF
     results = enrich.enrichment_results(enrich.parse_replies(replies), aliases).checkpoint(eager=True)
     if results.isEmpty():
         return 0
+    # Partition keys only: at most BUCKETS hash buckets.
     touched = [r[0] for r in results.select(link_bucket(results)).distinct().collect()]
     patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results, stamp)
     store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket)

@@ -168,6 +168,12 @@ WHERE q.ts = (SELECT max(ts) FROM q q2 WHERE q2.symbol = a.symbol)
 """
 
 
+def _latest_trend_sql() -> str:
+    from marketlens.plans.daily import _measures_sql
+    return f"""SELECT symbol, trade_date, trend FROM ({_measures_sql()})
+               QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1"""
+
+
 def _checked_quotes_sql() -> str:
     from marketlens.plans.assets import CURRENT_ASSETS_SQL
     return CHECKED_QUOTES_SQL.replace("{assets}", CURRENT_ASSETS_SQL)
@@ -194,4 +200,8 @@ def sql_statements() -> dict[str, str]:
                    min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
             FROM ({checked}) WHERE len(reasons) = 0 GROUP BY symbol, ts HAVING count(*) >= 2""",
         "market_overview": OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql()),
+        "market_overview_with_trend": f"""
+            SELECT o.symbol, o.name, o.type, o.close, o.ts, t.trend, t.trade_date AS trend_date
+            FROM ({OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql())}) o
+            LEFT JOIN ({_latest_trend_sql()}) t ON o.symbol = t.symbol""",
     }
