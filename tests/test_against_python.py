@@ -69,3 +69,33 @@ def test_parse_feeds(spark, sf001):
             expected.append((d["feed_url"], d["fetched_at"], i, source, title, summary, link, published))
     problems = diff_rows(spark_rows(feeds.parse_feeds(spark, sf001)), expected)
     assert not problems, problems
+
+
+def _enriched_articles(spark, folder):
+    """link -> (title, category, event_type, impact, location, symbols) by the Python rules."""
+    alias_map = _alias_map(spark, folder)
+    stored = {r.link: r for r in news.ingest_news_stream(spark, folder).collect()}
+    first = {}
+    for r in sorted(_replies(folder), key=lambda r: r["attempt"]):
+        obj = brute.parse_reply(r["reply"])
+        if obj is not None and r["link"] not in first and r["link"] in stored:
+            first[r["link"]] = obj
+    return {link: (stored[link].title, stored[link].category, brute.text(obj, "type_evenement"), brute.impact(obj),
+                   brute.text(obj, "localisation"), brute.link(brute.entities(obj), alias_map))
+            for link, obj in first.items()}
+
+
+def test_news_views(spark, sf001):
+    articles = _enriched_articles(spark, sf001)
+    feed = [(t or "", c or "", e, i, loc, ", ".join(s), link) for link, (t, c, e, i, loc, s) in articles.items()]
+    assert not diff_rows(spark_rows(news.news_feed(spark, sf001)), feed)
+    facets = {("event_type", r[2]) for r in feed} | {("impact", r[3]) for r in feed}
+    assert not diff_rows(spark_rows(news.news_facets(spark, sf001)), sorted(facets))
+    kept = sum(1 for r in feed if r[2] in ("economique", "reglementaire"))
+    assert [tuple(r) for r in news.filtered_news_count(spark, sf001).collect()] == [(kept, len(feed))]
+    counts = {}
+    for (_, _, _, impact, _, symbols) in articles.values():
+        for s in symbols:
+            counts[(s, impact)] = counts.get((s, impact), 0) + 1
+    assert not diff_rows(spark_rows(news.symbol_news_impact_counts(spark, sf001)),
+                         [(s, i, n) for (s, i), n in counts.items()])
