@@ -25,17 +25,17 @@ def decode_quote_fields(messages: DataFrame) -> DataFrame:
     are ignored; text is neither trimmed nor case-folded.
     """
     # The parsed value is its own column, so each message is parsed once for all fields.
-    parsed = messages.select("topic", "partition", "offset", "timestamp",
-                             J.parse_strict_object(message_text(F.col("value"))).alias("_obj"))
-    obj = F.col("_obj")
-    volume_kind = J.field_type(obj, "volume")
+    parsed = J.with_strict_object(messages.select("topic", "partition", "offset", "timestamp", "value"),
+                                  message_text(F.col("value")), "_obj")
+    obj, at = F.col("_obj"), J.IN_ARRAY
+    volume_kind = J.field_type(obj, "volume", at)
     return parsed.select(
         "topic", "partition", "offset", "timestamp",
         obj.isNotNull().alias("is_object"),
-        J.string_field(obj, "symbol").alias("symbol"),
-        J.string_field(obj, "timestamp").alias("quote_time"),
-        *[J.number_field(obj, p).alias(p) for p in QUOTE_PRICES],
-        J.integer_field(obj, "volume").alias("volume"),
+        J.string_field(obj, "symbol", at).alias("symbol"),
+        J.string_field(obj, "timestamp", at).alias("quote_time"),
+        *[J.number_field(obj, p, at).alias(p) for p in QUOTE_PRICES],
+        J.integer_field(obj, "volume", at).alias("volume"),
         (volume_kind.isNotNull() & (volume_kind != "VOID") & ~J.is_integer_type(volume_kind)).alias("volume_not_integer"),
     )
 
@@ -74,17 +74,17 @@ def decode_news(messages: DataFrame) -> DataFrame:
 def news_fields(messages: DataFrame) -> DataFrame:
     """Every article message with ``is_object``, its fields as text and ``link_is_text``, in
     one pass, so accepted and rejected messages come from the same scan without a join."""
-    obj = J.parse_strict_object(message_text(F.col("value")))
     categories = F.create_map(*[F.lit(x) for pair in schemas.NEWS_CATEGORIES.items() for x in pair])
-    return (messages
-            .select("topic", "partition", "offset", "timestamp", obj.alias("obj"))
+    at = J.IN_ARRAY
+    staged = messages.select("topic", "partition", "offset", "timestamp", "value")
+    return (J.with_strict_object(staged, message_text(F.col("value")), "obj")
             .select(
                 F.col("obj").isNotNull().alias("is_object"),
                 "topic", "partition", "offset",
-                *[J.text_field(F.col("obj"), k).alias(k) for k in ("source", "title", "summary", "link", "published")],
+                *[J.text_field(F.col("obj"), k, at).alias(k) for k in ("source", "title", "summary", "link", "published")],
                 F.try_element_at(categories, F.col("topic")).alias("category"),
                 F.col("timestamp").alias("ingested_at"),
-                F.coalesce(J.field_type(F.col("obj"), "link") == "STRING", F.lit(False)).alias("link_is_text"),
+                F.coalesce(J.field_type(F.col("obj"), "link", at) == "STRING", F.lit(False)).alias("link_is_text"),
             ))
 
 
