@@ -14,30 +14,31 @@ IMPACT_ALIASES = {"up": "hausse", "down": "baisse", "neutral": "neutre"}
 REPLY_KEYS = ("type_evenement", "impact_attendu", "actifs_concernes", "localisation", "resume")
 
 
-def _python_text(value: Column, key: str) -> Column:
+def _python_text(value: Column, key: str, base: str = "$") -> Column:
     """Member text as a Python-style ``str()``: JSON null reads 'none' after lower-casing."""
-    kind = J.field_type(value, key)
+    kind = J.field_type(value, key, base)
     return (F.when(kind == "VOID", F.lit("None"))
-            .when(kind == "BOOLEAN", F.initcap(F.try_variant_get(value, J.path(key), "string")))
-            .otherwise(F.try_variant_get(value, J.path(key), "string")))
+            .when(kind == "BOOLEAN", F.initcap(F.try_variant_get(value, J.path(key, base), "string")))
+            .otherwise(F.try_variant_get(value, J.path(key, base), "string")))
 
 
-def normalize_impact(reply: Column) -> Column:
+def normalize_impact(reply: Column, base: str = "$") -> Column:
     """impact_attendu lower-cased, with up/down/neutral mapped to hausse/baisse/neutre.
 
     Other values pass lower-cased and untrimmed; absent gives '' and JSON null gives 'none'.
+    ``base`` is the path of the reply object inside ``reply``.
     """
-    lowered = F.lower(F.coalesce(_python_text(reply, "impact_attendu"), F.lit("")))
+    lowered = F.lower(F.coalesce(_python_text(reply, "impact_attendu", base), F.lit("")))
     mapping = F.create_map(*[F.lit(x) for pair in IMPACT_ALIASES.items() for x in pair])
     return F.coalesce(F.try_element_at(mapping, lowered), lowered)
 
 
-def label_text(reply: Column, key: str) -> Column:
+def label_text(reply: Column, key: str, base: str = "$") -> Column:
     """A label as text; '' when absent or JSON null."""
-    return F.coalesce(J.text_field(reply, key), F.lit(""))
+    return F.coalesce(J.text_field(reply, key, base), F.lit(""))
 
 
-def coerce_entities(reply: Column, span: Column) -> Column:
+def coerce_entities(reply: Column, span: Column, base: str = "$") -> Column:
     """actifs_concernes as a list of lower-case strings.
 
     A list keeps its items in order (a null item reads 'none', a number its decimal text);
@@ -45,8 +46,8 @@ def coerce_entities(reply: Column, span: Column) -> Column:
     Absent, null, '', an empty list or any other value gives [].
     """
     key = "actifs_concernes"
-    kind = J.field_type(reply, key)
-    items = F.try_variant_get(reply, J.path(key), "array<variant>")
+    kind = J.field_type(reply, key, base)
+    items = F.try_variant_get(reply, J.path(key, base), "array<variant>")
 
     def item_text(item: Column) -> Column:
         item_kind = F.schema_of_variant(item)
@@ -56,7 +57,7 @@ def coerce_entities(reply: Column, span: Column) -> Column:
         return F.lower(text)
 
     as_list = F.transform(items, item_text)
-    text = F.try_variant_get(reply, J.path(key), "string")
+    text = F.try_variant_get(reply, J.path(key, base), "string")
     # Variant objects keep their keys sorted, so the written order comes from the raw text.
     keys = F.json_object_keys(F.get_json_object(span, "$." + key))
     empty = F.array().cast("array<string>")

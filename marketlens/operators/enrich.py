@@ -18,9 +18,9 @@ from marketlens.operators.linking import link_symbols
 def extract_json(replies: DataFrame) -> DataFrame:
     """(link, attempt, span, parsed): the first-'{'-to-last-'}' span of each reply and whether
     it is exactly one strict JSON object."""
-    span = J.object_span(F.col("reply"))
-    return (replies.select("link", "attempt", span.alias("span"))
-            .withColumn("parsed", F.coalesce(J.parse_strict_object(F.col("span")).isNotNull(), F.lit(False))))
+    spans = replies.select("link", "attempt", J.object_span(F.col("reply")).alias("span"))
+    return (J.with_strict_object(spans, F.col("span"), "_obj")
+            .select("link", "attempt", "span", F.col("_obj").isNotNull().alias("parsed")))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -30,16 +30,16 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     metadata_json, the reply's JSON object as written. Unusable replies give no row.
     """
     spanned = replies.select("link", "attempt", "generated_at", J.object_span(F.col("reply")).alias("span"))
-    with_obj = spanned.withColumn("obj", J.parse_strict_object(F.col("span")))
-    usable = with_obj.where(F.col("obj").isNotNull() & (F.schema_of_variant("obj") != "OBJECT<>"))
-    obj = F.col("obj")
+    with_obj = J.with_strict_object(spanned, F.col("span"), "obj")
+    usable = with_obj.where(F.col("obj").isNotNull() & (F.schema_of_variant("obj") != "ARRAY<OBJECT<>>"))
+    obj, at = F.col("obj"), J.IN_ARRAY
     return usable.select(
         "link", "attempt", "generated_at",
-        label_text(obj, "type_evenement").alias("event_type"),
-        normalize_impact(obj).alias("impact"),
-        coerce_entities(obj, F.col("span")).alias("entities"),
-        label_text(obj, "localisation").alias("location"),
-        label_text(obj, "resume").alias("summary"),
+        label_text(obj, "type_evenement", at).alias("event_type"),
+        normalize_impact(obj, at).alias("impact"),
+        coerce_entities(obj, F.col("span"), at).alias("entities"),
+        label_text(obj, "localisation", at).alias("location"),
+        label_text(obj, "resume", at).alias("summary"),
         F.col("span").alias("metadata_json"),
     )
 
