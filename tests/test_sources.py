@@ -63,3 +63,15 @@ def test_load_counts_and_trailing_scans(spark, sf0001):
     assert total == daily.backfill_daily_bars(spark, sf0001).count()
     minutes = daily.scan_minute_history(spark, sf0001)
     assert minutes.where("trade_date <> date'2026-06-26'").count() == 0
+
+
+def test_feed_articles_published_per_topic(spark, sf0001, scratch_dir):
+    from marketlens.plans import feeds
+    routed = feeds.publish_feed_articles(spark, sf0001, location=f"{scratch_dir}/topics")
+    per_topic = {r.topic: r["count"] for r in routed.groupBy("topic").count().collect()}
+    for topic, count in per_topic.items():
+        folder = f"{scratch_dir}/topics/topic={topic}"
+        lines = [json.loads(line) for name in os.listdir(folder) if name.endswith(".txt")
+                 for line in open(os.path.join(folder, name), encoding="utf-8")]
+        assert len(lines) == count
+        assert all(list(m) == ["source", "title", "summary", "link", "published"] for m in lines)

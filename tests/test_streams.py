@@ -98,3 +98,22 @@ def test_news_stream_keeps_enrichment(spark, sf0001, scratch_dir):
     assert not diff_rows(spark_rows(after.select("link", "metadata", "symbols")),
                          spark_rows(enriched.select("link", "metadata", "symbols")))
     assert after.where("metadata is not null").count() > 0
+
+
+def test_live_overview_resumes_after_a_stop(spark, sf0001, scratch_dir):
+    import os
+    import shutil
+    staged, source = f"{scratch_dir}/staged", f"{scratch_dir}/topic"
+    os.makedirs(staged)
+    os.makedirs(source)
+    files = _split(f"{sf0001}/quote_messages.parquet", staged, 3)
+    assets = asset_plans.load_assets(spark, sf0001).cache()
+    tables, checkpoint = f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint"
+    shutil.copy(files[0], source)
+    quote_stream.start_live_overview(spark, source, tables, checkpoint, assets).awaitTermination()
+    for path in files[1:]:
+        shutil.copy(path, source)
+    quote_stream.start_live_overview(spark, source, tables, checkpoint, assets,
+                                     max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(quote_plans.market_overview(spark, sf0001))
+    assert not diff_rows(spark_rows(quote_stream.read_overview(spark, tables, assets)), expected)
