@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.decode import QUOTE_PRICES, to_price
@@ -86,17 +86,23 @@ def upsert_assets(target: DataFrame | None, snapshots: DataFrame) -> DataFrame:
         stored = target.select("symbol", F.col("last_fetched_at").alias("fetched_at"), *ASSET_ATTRIBUTES,
                                F.col("updated_at").alias("since"))
         sequence = stored.unionByName(fresh.withColumn("since", F.col("fetched_at")))
-    attrs = F.struct(*ASSET_ATTRIBUTES)
-    # Differing snapshots fetched at the same time are ordered by their values for determinism.
-    by_symbol = Window.partitionBy("symbol").orderBy("fetched_at", *ASSET_ATTRIBUTES)
-    changed = ~F.coalesce(attrs.eqNullSafe(F.lag(attrs).over(by_symbol)), F.lit(False))
-    marked = sequence.withColumn("_changed", changed)
-    return (marked.groupBy("symbol")
-            .agg(F.max_by(attrs, F.struct("fetched_at", *ASSET_ATTRIBUTES)).alias("_v"),
-                 F.max(F.when(F.col("_changed"), F.struct("fetched_at", "since"))).alias("_change"),
-                 F.max("fetched_at").alias("last_fetched_at"))
-            .select("symbol", *[F.col("_v")[a].alias(a) for a in ASSET_ATTRIBUTES],
-                    F.col("_change.since").alias("updated_at"), "last_fetched_at"))
+    # Snapshots are ordered by fetch time, then by their values, so that differing snapshots
+    # fetched at the same time are decided the same way on every run.
+    rows = sequence.select("symbol", "fetched_at", "since", F.struct(*ASSET_ATTRIBUTES).alias("_a"),
+                           F.struct("fetched_at", *ASSET_ATTRIBUTES).alias("_o"))
+    # Three partial aggregates instead of a window, so a symbol with a very long snapshot history
+    # is combined inside each task rather than sorted in one: the final attributes, the last
+    # snapshot that differs from them, and the earliest snapshot after it.
+    final = rows.groupBy("symbol").agg(F.max_by("_a", "_o").alias("_final"),
+                                       F.max("fetched_at").alias("last_fetched_at"))
+    marked = rows.join(final, "symbol").withColumn("_same", F.col("_a").eqNullSafe(F.col("_final")))
+    last_diff = marked.groupBy("symbol").agg(F.max(F.when(~F.col("_same"), F.col("_o"))).alias("_last_diff"))
+    final_run = (marked.join(last_diff, "symbol")
+                 .where(F.col("_same") & (F.col("_last_diff").isNull() | (F.col("_o") > F.col("_last_diff")))))
+    started = final_run.groupBy("symbol").agg(F.min_by("since", "_o").alias("updated_at"))
+    return (final.join(started, "symbol")
+            .select("symbol", *[F.col("_final")[a].alias(a) for a in ASSET_ATTRIBUTES], "updated_at",
+                    "last_fetched_at"))
 
 
 # ---------------------------------------------------------------- news
