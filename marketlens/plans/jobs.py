@@ -140,3 +140,43 @@ def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataF
     patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results, stamp)
     store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket)
     return results.count()
+
+
+def rename_job(spark: SparkSession, store: TableStore, requests: DataFrame) -> DataFrame:
+    """Apply (old_symbol, new_symbol) requests to the stored assets, quotes, daily_bars and
+    measures; returns the report.
+
+    The report is decided once, before any table changes. Fact tables are rewritten first and
+    the assets table last, so a job that fails midway can be run again: facts already moved no
+    longer match the old symbols, and the rest follow. Refused requests change nothing.
+    """
+    from marketlens.operators import admin
+    from marketlens.streaming.quotes import STORED_QUOTES, quote_day
+
+    quotes = merge.upsert_quotes(None, store.read("quotes", STORED_QUOTES)) if store.version("quotes") else None
+    facts = {"daily_bars": store.read("daily_bars", STORED_BARS),
+             "measures": store.read("measures", schemas.MEASURES)}
+    if quotes is not None:
+        facts["quotes"] = quotes
+    assets = store.read("assets", STORED_ASSETS)
+    report, new_assets, new_facts = admin.rename_symbols(assets, facts, requests)
+    report = report.checkpoint(eager=True)
+    partitioners = {"quotes": quote_day, "daily_bars": _year, "measures": _year}
+    for name, df in new_facts.items():
+        store.publish(name, df, partitioners[name], replace_all=True)
+    store.publish("assets", new_assets, replace_all=True)
+    return report
+
+
+def delete_job(spark: SparkSession, store: TableStore, symbols: DataFrame) -> DataFrame:
+    """Delete the requested assets from the stored assets table unless quotes, daily bars or
+    measures still reference them; returns the report (unknown, blocked or deleted)."""
+    from marketlens.operators import admin
+    from marketlens.streaming.quotes import STORED_QUOTES
+
+    facts = [store.read("daily_bars", STORED_BARS), store.read("measures", schemas.MEASURES),
+             store.read("quotes", STORED_QUOTES)]
+    report, remaining = admin.delete_assets(store.read("assets", STORED_ASSETS), symbols, facts)
+    report = report.checkpoint(eager=True)
+    store.publish("assets", remaining, replace_all=True)
+    return report

@@ -69,3 +69,41 @@ def test_model_enrichment_job_is_update_only_and_not_redone(spark, sf0001, scrat
     assert second == 10 and after.count() == total
     kept = sorted(spark_rows(after.where("metadata is not null").select("link", "enriched_at")))
     assert set(before) <= set(kept) and len(kept) == 20
+
+
+def test_rename_job_moves_every_table_and_reruns_safely(spark, sf0001, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    jobs.load_assets_job(spark, sf0001, store)
+    jobs.backfill_job(spark, sf0001, store)
+    jobs.measures_job(spark, store)
+    symbols = sorted(r.symbol for r in jobs.read_assets(spark, store).collect())
+    bars = {s: n for s, n in ((r.symbol, r["count"]) for r in jobs.read_daily_bars(spark, store).groupBy("symbol").count().collect())}
+    moving = next(s for s in symbols if s in bars)
+    requests = spark.createDataFrame([(moving, moving + ".N"), (symbols[1], symbols[2]), ("NO-SUCH", "NO-SUCH2")],
+                                     "old_symbol string, new_symbol string")
+    report = {r.old_symbol: (r.status, r.reason, r.moved) for r in jobs.rename_job(spark, store, requests).collect()}
+    assert report[moving] == ("renamed", None, 2 * bars[moving])
+    assert report[symbols[1]][:2] == ("refused", "exists") and report["NO-SUCH"][1] == "unknown"
+    after = {r.symbol for r in jobs.read_assets(spark, store).collect()}
+    assert moving + ".N" in after and moving not in after
+    assert jobs.read_daily_bars(spark, store).where(f"symbol = '{moving}'").count() == 0
+    again = {r.old_symbol: r.reason for r in jobs.rename_job(spark, store, requests).collect()}
+    assert again[moving] == "unknown"
+    assert {r.symbol for r in jobs.read_assets(spark, store).collect()} == after
+
+
+def test_delete_job_keeps_referenced_assets(spark, sf0001, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    jobs.load_assets_job(spark, sf0001, store)
+    jobs.backfill_job(spark, sf0001, store)
+    with_bars = {r.symbol for r in jobs.read_daily_bars(spark, store).select("symbol").distinct().collect()}
+    assets = {r.symbol for r in jobs.read_assets(spark, store).collect()}
+    blocked = sorted(with_bars)[0]
+    free = sorted(assets - with_bars)
+    wanted = [blocked, "NO-SUCH"] + free[:1]
+    report = {r.symbol: r.status for r in
+              jobs.delete_job(spark, store, spark.createDataFrame([(s,) for s in wanted], "symbol string")).collect()}
+    assert report[blocked] == "blocked" and report["NO-SUCH"] == "unknown"
+    remaining = {r.symbol for r in jobs.read_assets(spark, store).collect()}
+    assert blocked in remaining and not (set(free[:1]) & remaining)
+    assert all(report[s] == "deleted" for s in free[:1])
