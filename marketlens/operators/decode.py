@@ -105,8 +105,9 @@ def normalize_assets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def normalize_daily_bars(history: DataFrame) -> DataFrame:
-    """Vendor daily bars -> typed rows dated by the exchange-local date in the text."""
+def normalize_daily_bars(history: DataFrame, *carry: str) -> DataFrame:
+    """Vendor daily bars -> typed rows dated by the exchange-local date in the text; the
+    ``carry`` columns are passed through unchanged."""
     return history.select(
         "symbol",
         local_date(F.col("timestamp")).alias("trade_date"),
@@ -115,7 +116,7 @@ def normalize_daily_bars(history: DataFrame) -> DataFrame:
         to_price(F.col("Low")).alias("low"),
         to_price(F.col("Close")).alias("close"),
         truncate_volume(F.col("Volume")).alias("volume"),
-        "fetched_at",
+        "fetched_at", *carry,
     )
 
 

@@ -57,12 +57,7 @@ def checked_history(spark: SparkSession, folder: str) -> DataFrame:
     out_of_range = F.lit(False)
     for c in ("Open", "High", "Low", "Close"):
         out_of_range = out_of_range | decode.price_out_of_range(F.col(c))
-    flagged = tracked.withColumn("_oor", out_of_range)
-    rows = flagged.select(
-        "symbol", local_date(F.col("timestamp")).alias("trade_date"),
-        decode.to_price(F.col("Open")).alias("open"), decode.to_price(F.col("High")).alias("high"),
-        decode.to_price(F.col("Low")).alias("low"), decode.to_price(F.col("Close")).alias("close"),
-        decode.truncate_volume(F.col("Volume")).alias("volume"), "fetched_at", "_oor")
+    rows = decode.normalize_daily_bars(tracked.withColumn("_oor", out_of_range), "_oor")
     assets = load_assets(spark, folder).select("symbol").withColumn("_known", F.lit(True))
     marked = rows.join(assets, "symbol", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_symbol"))
