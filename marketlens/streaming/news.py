@@ -36,7 +36,7 @@ def link_bucket(df: DataFrame):
 
 
 class NewsBatchWriter:
-    """``foreachBatch`` function merging one micro-batch of article messages by link."""
+    """``foreachBatch`` function adding one micro-batch of article messages to the store."""
 
     def __init__(self, store: TableStore, table: str = "news", rejects: str = "news_rejects",
                  compact_after: int = 4 * BUCKETS):

@@ -38,7 +38,7 @@ def quote_day(df: DataFrame):
 
 
 class QuoteBatchWriter:
-    """``foreachBatch`` function merging one micro-batch of quote messages into the store."""
+    """``foreachBatch`` function adding one micro-batch of quote messages to the store."""
 
     def __init__(self, store: TableStore, assets: DataFrame, table: str = "quotes",
                  rejects: str = "quote_rejects", log: str = "quote_batches", compact_after: int = 64):
