@@ -106,13 +106,18 @@ SELECT symbol, fetched_at, reasons FROM (
 """
 
 
+# DuckDB statement of every profile snapshot mapped to asset attributes.
+NORMALIZED_SNAPSHOTS_SQL = """
+SELECT symbol, fetched_at, coalesce(shortName, '') AS name, coalesce(quoteType, '') AS type,
+       sector, industry, country, coalesce(currency, '') AS currency, coalesce(exchange, '') AS exchange
+FROM asset_profiles
+"""
+
+
 def sql_statements() -> dict[str, str]:
     """DuckDB statements of the asset jobs, over the input tables as views."""
     return {
         "load_assets": CURRENT_ASSETS_SQL,
         "asset_rejects": OVERLONG_SNAPSHOTS_SQL,
-        "normalize_assets": """
-            SELECT symbol, fetched_at, coalesce(shortName, '') AS name, coalesce(quoteType, '') AS type,
-                   sector, industry, country, coalesce(currency, '') AS currency, coalesce(exchange, '') AS exchange
-            FROM asset_profiles""",
+        "normalize_assets": NORMALIZED_SNAPSHOTS_SQL,
     }

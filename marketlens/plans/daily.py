@@ -206,42 +206,81 @@ def _measures_sql() -> str:
     return MEASURES_SQL.replace("{bars}", _daily_bars_sql())
 
 
+# DuckDB statements of the single indicators, over the unrounded ``{indicators}``.
+LOG_RETURNS_SQL = "SELECT symbol, trade_date, log_return FROM ({indicators})"
+VOLATILITY_SQL = "SELECT symbol, trade_date, volatility FROM ({indicators})"
+MOVING_AVERAGES_SQL = "SELECT symbol, trade_date, sma_20, sma_50 FROM ({indicators})"
+AVERAGE_VOLUME_SQL = "SELECT symbol, trade_date, volume_ma FROM ({indicators})"
+TREND_LABELS_SQL = "SELECT symbol, trade_date, trend FROM ({indicators})"
+
+# DuckDB statement of every vendor daily bar typed, prices rounded half-up to 4 decimals.
+TYPED_HISTORY_SQL = """
+SELECT symbol, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
+       CASE WHEN abs(round(try_cast(Open AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Open AS DECIMAL(38,10)), 4) END AS open,
+       CASE WHEN abs(round(try_cast(High AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(High AS DECIMAL(38,10)), 4) END AS high,
+       CASE WHEN abs(round(try_cast(Low AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Low AS DECIMAL(38,10)), 4) END AS low,
+       CASE WHEN abs(round(try_cast(Close AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Close AS DECIMAL(38,10)), 4) END AS close,
+       try_cast(trunc(Volume) AS BIGINT) AS volume, fetched_at
+FROM daily_history
+"""
+
+# DuckDB statement of the tracked vendor bars of the three months up to 2026-06-26.
+TRAILING_HISTORY_SQL = """
+SELECT symbol, timestamp, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
+       Open, High, Low, Close, Volume, fetched_at
+FROM daily_history
+WHERE symbol IN (SELECT symbol FROM universe)
+  AND try_cast(substr(timestamp, 1, 10) AS DATE) > DATE '2026-03-26'
+  AND try_cast(substr(timestamp, 1, 10) AS DATE) <= DATE '2026-06-26'
+"""
+
+# DuckDB statement of the bars per symbol over ``{bars}``, with a NULL-symbol total.
+BAR_COUNTS_SQL = "SELECT symbol, count(*) AS bars FROM ({bars}) GROUP BY ROLLUP (symbol)"
+
+# DuckDB statement of each symbol's latest measures row, over ``{measures}``.
+LATEST_MEASURES_SQL = """
+SELECT symbol, trade_date, trend, volatility_30, sma_20, sma_50 FROM ({measures})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1
+"""
+
+# DuckDB statement of each symbol's current trend, over ``{latest}``.
+CURRENT_TREND_SQL = "SELECT symbol, trade_date, trend FROM ({latest})"
+
+# DuckDB statement of the asset snapshot from ``{assets}`` and ``{latest}``.
+ASSET_SNAPSHOT_SQL = """
+SELECT a.symbol, a.name, a.type, m.trade_date, m.trend, m.volatility_30, m.sma_20, m.sma_50
+FROM ({assets}) a JOIN ({latest}) m ON a.symbol = m.symbol
+"""
+
+# DuckDB statements of the history views over ``{bars}`` and ``{measures}``.
+PRICE_HISTORY_SQL = "SELECT symbol, trade_date, close, volume FROM ({bars})"
+MEASURE_HISTORY_SQL = "SELECT symbol, trade_date, sma_20, sma_50, volatility_30, trend FROM ({measures})"
+ASSET_DETAIL_SQL = """
+SELECT b.symbol, b.trade_date, b.close, b.volume, m.sma_20, m.sma_50, m.volatility_30, m.trend
+FROM ({bars}) b LEFT JOIN ({measures}) m ON b.symbol = m.symbol AND b.trade_date = m.trade_date
+"""
+
+
 def sql_statements() -> dict[str, str]:
     """DuckDB statements of the daily jobs, over the input tables as views."""
     from marketlens.plans.assets import CURRENT_ASSETS_SQL
     bars, measures = _daily_bars_sql(), _measures_sql()
-    latest = f"""SELECT symbol, trade_date, trend, volatility_30, sma_20, sma_50 FROM ({measures})
-                 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1"""
+    latest = LATEST_MEASURES_SQL.replace("{measures}", measures)
     indicators = INDICATORS_SQL.replace("{bars}", bars)
     return {
-        "log_returns": f"SELECT symbol, trade_date, log_return FROM ({indicators})",
-        "rolling_volatility": f"SELECT symbol, trade_date, volatility FROM ({indicators})",
-        "moving_averages": f"SELECT symbol, trade_date, sma_20, sma_50 FROM ({indicators})",
-        "average_volume": f"SELECT symbol, trade_date, volume_ma FROM ({indicators})",
-        "trend_labels": f"SELECT symbol, trade_date, trend FROM ({indicators})",
+        "log_returns": LOG_RETURNS_SQL.replace("{indicators}", indicators),
+        "rolling_volatility": VOLATILITY_SQL.replace("{indicators}", indicators),
+        "moving_averages": MOVING_AVERAGES_SQL.replace("{indicators}", indicators),
+        "average_volume": AVERAGE_VOLUME_SQL.replace("{indicators}", indicators),
+        "trend_labels": TREND_LABELS_SQL.replace("{indicators}", indicators),
         "backfill_daily_bars": bars,
         "compute_daily_measures": measures,
-        "normalize_daily_bars": """
-            SELECT symbol, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
-                   CASE WHEN abs(round(try_cast(Open AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Open AS DECIMAL(38,10)), 4) END AS open,
-                   CASE WHEN abs(round(try_cast(High AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(High AS DECIMAL(38,10)), 4) END AS high,
-                   CASE WHEN abs(round(try_cast(Low AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Low AS DECIMAL(38,10)), 4) END AS low,
-                   CASE WHEN abs(round(try_cast(Close AS DECIMAL(38,10)), 4)) < 1e10 THEN round(try_cast(Close AS DECIMAL(38,10)), 4) END AS close,
-                   try_cast(trunc(Volume) AS BIGINT) AS volume, fetched_at
-            FROM daily_history""",
-        "scan_market_history": """
-            SELECT symbol, timestamp, try_cast(substr(timestamp, 1, 10) AS DATE) AS trade_date,
-                   Open, High, Low, Close, Volume, fetched_at
-            FROM daily_history
-            WHERE symbol IN (SELECT symbol FROM universe)
-              AND try_cast(substr(timestamp, 1, 10) AS DATE) > DATE '2026-03-26'
-              AND try_cast(substr(timestamp, 1, 10) AS DATE) <= DATE '2026-06-26'""",
-        "daily_bar_counts": f"SELECT symbol, count(*) AS bars FROM ({bars}) GROUP BY ROLLUP (symbol)",
-        "current_trend": f"SELECT symbol, trade_date, trend FROM ({latest})",
-        "asset_snapshot": f"""SELECT a.symbol, a.name, a.type, m.trade_date, m.trend, m.volatility_30, m.sma_20, m.sma_50
-                              FROM ({CURRENT_ASSETS_SQL}) a JOIN ({latest}) m ON a.symbol = m.symbol""",
-        "price_history": f"SELECT symbol, trade_date, close, volume FROM ({bars})",
-        "measure_history": f"SELECT symbol, trade_date, sma_20, sma_50, volatility_30, trend FROM ({measures})",
-        "asset_detail": f"""SELECT b.symbol, b.trade_date, b.close, b.volume, m.sma_20, m.sma_50, m.volatility_30, m.trend
-                            FROM ({bars}) b LEFT JOIN ({measures}) m ON b.symbol = m.symbol AND b.trade_date = m.trade_date""",
+        "normalize_daily_bars": TYPED_HISTORY_SQL,
+        "scan_market_history": TRAILING_HISTORY_SQL,
+        "daily_bar_counts": BAR_COUNTS_SQL.replace("{bars}", bars),
+        "current_trend": CURRENT_TREND_SQL.replace("{latest}", latest),
+        "asset_snapshot": ASSET_SNAPSHOT_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{latest}", latest),
+        "price_history": PRICE_HISTORY_SQL.replace("{bars}", bars),
+        "measure_history": MEASURE_HISTORY_SQL.replace("{measures}", measures),
+        "asset_detail": ASSET_DETAIL_SQL.replace("{bars}", bars).replace("{measures}", measures),
     }

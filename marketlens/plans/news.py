@@ -214,29 +214,41 @@ QUALIFY row_number() OVER (PARTITION BY link ORDER BY "timestamp" DESC, "partiti
 """
 
 
+# DuckDB statement of the article messages that are JSON objects, with their link check.
+OBJECT_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", t, json_type(t, '$.link') = 'VARCHAR' AS link_ok
+FROM (SELECT *, try_cast(decode(value) AS JSON) AS t FROM news_messages
+      WHERE topic IN ('news.finance', 'news.world'))
+WHERE json_type(t) = 'OBJECT'
+"""
+
+# DuckDB statement of the decoded articles, over ``{objects}``.
+DECODED_ARTICLES_SQL = """
+SELECT topic, "partition", "offset", json_extract_string(t, '$.source') AS source,
+       json_extract_string(t, '$.title') AS title, json_extract_string(t, '$.summary') AS summary,
+       json_extract_string(t, '$.link') AS link, json_extract_string(t, '$.published') AS published,
+       CASE topic WHEN 'news.finance' THEN 'finance' ELSE 'evenement' END AS category,
+       "timestamp" AS ingested_at
+FROM ({objects})
+"""
+
+# DuckDB statement of the per-topic ingestion counts, over ``{objects}`` and ``{news}``.
+INGEST_COUNTS_SQL = """
+WITH m AS (SELECT topic, count(*) AS messages FROM news_messages
+           WHERE topic IN ('news.finance', 'news.world') GROUP BY topic),
+     a AS (SELECT topic, count(*) AS accepted FROM ({objects}) WHERE link_ok GROUP BY topic),
+     s AS (SELECT CASE category WHEN 'finance' THEN 'news.finance' ELSE 'news.world' END AS topic,
+                  count(*) AS stored FROM ({news}) GROUP BY 1)
+SELECT m.topic, m.messages, coalesce(a.accepted, 0) AS accepted,
+       m.messages - coalesce(a.accepted, 0) AS rejected, coalesce(s.stored, 0) AS stored
+FROM m LEFT JOIN a USING (topic) LEFT JOIN s USING (topic)
+"""
+
+
 def sql_statements() -> dict[str, str]:
     """DuckDB statements of the news ingestion jobs, over the input tables as views."""
-    decoded = """
-        SELECT topic, "partition", "offset", "timestamp", t, json_type(t, '$.link') = 'VARCHAR' AS link_ok
-        FROM (SELECT *, try_cast(decode(value) AS JSON) AS t FROM news_messages
-              WHERE topic IN ('news.finance', 'news.world'))
-        WHERE json_type(t) = 'OBJECT'"""
     return {
         "ingest_news_stream": NEWS_TABLE_SQL,
-        "decode_news": f"""
-            SELECT topic, "partition", "offset", json_extract_string(t, '$.source') AS source,
-                   json_extract_string(t, '$.title') AS title, json_extract_string(t, '$.summary') AS summary,
-                   json_extract_string(t, '$.link') AS link, json_extract_string(t, '$.published') AS published,
-                   CASE topic WHEN 'news.finance' THEN 'finance' ELSE 'evenement' END AS category,
-                   "timestamp" AS ingested_at
-            FROM ({decoded})""",
-        "news_ingest_counts": f"""
-            WITH m AS (SELECT topic, count(*) AS messages FROM news_messages
-                       WHERE topic IN ('news.finance', 'news.world') GROUP BY topic),
-                 a AS (SELECT topic, count(*) AS accepted FROM ({decoded}) WHERE link_ok GROUP BY topic),
-                 s AS (SELECT CASE category WHEN 'finance' THEN 'news.finance' ELSE 'news.world' END AS topic,
-                              count(*) AS stored FROM ({NEWS_TABLE_SQL}) GROUP BY 1)
-            SELECT m.topic, m.messages, coalesce(a.accepted, 0) AS accepted,
-                   m.messages - coalesce(a.accepted, 0) AS rejected, coalesce(s.stored, 0) AS stored
-            FROM m LEFT JOIN a USING (topic) LEFT JOIN s USING (topic)""",
+        "decode_news": DECODED_ARTICLES_SQL.replace("{objects}", OBJECT_MESSAGES_SQL),
+        "news_ingest_counts": INGEST_COUNTS_SQL.replace("{objects}", OBJECT_MESSAGES_SQL).replace("{news}", NEWS_TABLE_SQL),
     }

@@ -168,12 +168,6 @@ WHERE q.ts = (SELECT max(ts) FROM q q2 WHERE q2.symbol = a.symbol)
 """
 
 
-def _latest_trend_sql() -> str:
-    from marketlens.plans.daily import _measures_sql
-    return f"""SELECT symbol, trade_date, trend FROM ({_measures_sql()})
-               QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1"""
-
-
 def _checked_quotes_sql() -> str:
     from marketlens.plans.assets import CURRENT_ASSETS_SQL
     return CHECKED_QUOTES_SQL.replace("{assets}", CURRENT_ASSETS_SQL)
@@ -183,25 +177,42 @@ def _quotes_table_sql() -> str:
     return QUOTES_TABLE_SQL.replace("{checked}", _checked_quotes_sql())
 
 
+# DuckDB statements over the checked messages ``{checked}`` and the assets ``{assets}``.
+DECODED_QUOTES_SQL = 'SELECT "partition", "offset", symbol, quote_time AS timestamp, open, high, low, close, volume FROM ({checked})'
+REJECTED_QUOTES_SQL = 'SELECT "partition", "offset", reasons FROM ({checked}) WHERE len(reasons) > 0'
+ORPHAN_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS messages, min("timestamp") AS first_arrival FROM ({checked})
+WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM ({assets})) GROUP BY symbol
+"""
+UTC_QUOTE_TIMES_SQL = 'SELECT "partition", "offset", quote_time AS timestamp, ts FROM ({checked}) WHERE quote_time IS NOT NULL'
+REVISED_QUOTE_KEYS_SQL = """
+SELECT symbol, ts, count(*) AS messages,
+       count(DISTINCT (open_r, high_r, low_r, close_r, volume)) AS versions,
+       min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM ({checked}) WHERE len(reasons) = 0 GROUP BY symbol, ts HAVING count(*) >= 2
+"""
+
+# DuckDB statement of the overview rows ``{overview}`` with the current trend ``{trends}``.
+OVERVIEW_WITH_TREND_SQL = """
+SELECT o.symbol, o.name, o.type, o.close, o.ts, t.trend, t.trade_date AS trend_date
+FROM ({overview}) o LEFT JOIN ({trends}) t ON o.symbol = t.symbol
+"""
+
+
 def sql_statements() -> dict[str, str]:
     """DuckDB statements of the quote jobs, over the input tables as views."""
     from marketlens.plans.assets import CURRENT_ASSETS_SQL
+    from marketlens.plans.daily import sql_statements as daily_statements
     checked = _checked_quotes_sql()
+    overview = OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql())
     return {
-        "decode_quotes": f'SELECT "partition", "offset", symbol, quote_time AS timestamp, open, high, low, close, volume FROM ({checked})',
-        "quote_rejects": f'SELECT "partition", "offset", reasons FROM ({checked}) WHERE len(reasons) > 0',
-        "quote_orphans": f"""SELECT symbol, count(*) AS messages, min("timestamp") AS first_arrival FROM ({checked})
-                             WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM ({CURRENT_ASSETS_SQL})) GROUP BY symbol""",
+        "decode_quotes": DECODED_QUOTES_SQL.replace("{checked}", checked),
+        "quote_rejects": REJECTED_QUOTES_SQL.replace("{checked}", checked),
+        "quote_orphans": ORPHAN_SYMBOLS_SQL.replace("{checked}", checked).replace("{assets}", CURRENT_ASSETS_SQL),
         "ingest_quote_stream": _quotes_table_sql(),
-        "quote_timestamps_utc": f'SELECT "partition", "offset", quote_time AS timestamp, ts FROM ({checked}) WHERE quote_time IS NOT NULL',
-        "quote_revision_counts": f"""
-            SELECT symbol, ts, count(*) AS messages,
-                   count(DISTINCT (open_r, high_r, low_r, close_r, volume)) AS versions,
-                   min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
-            FROM ({checked}) WHERE len(reasons) = 0 GROUP BY symbol, ts HAVING count(*) >= 2""",
-        "market_overview": OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql()),
-        "market_overview_with_trend": f"""
-            SELECT o.symbol, o.name, o.type, o.close, o.ts, t.trend, t.trade_date AS trend_date
-            FROM ({OVERVIEW_SQL.replace("{assets}", CURRENT_ASSETS_SQL).replace("{quotes}", _quotes_table_sql())}) o
-            LEFT JOIN ({_latest_trend_sql()}) t ON o.symbol = t.symbol""",
+        "quote_timestamps_utc": UTC_QUOTE_TIMES_SQL.replace("{checked}", checked),
+        "quote_revision_counts": REVISED_QUOTE_KEYS_SQL.replace("{checked}", checked),
+        "market_overview": overview,
+        "market_overview_with_trend": OVERVIEW_WITH_TREND_SQL.replace("{overview}", overview).replace(
+            "{trends}", daily_statements()["current_trend"]),
     }
