@@ -60,3 +60,40 @@ def test_measures_never_look_ahead(spark, closes, extra):
     short = {r.trade_date: tuple(r) for r in measures.compute_measures(bars(closes)).collect()}
     longer = {r.trade_date: tuple(r) for r in measures.compute_measures(bars(closes + [7] * extra)).collect()}
     assert all(longer[d] == row for d, row in short.items())
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=5),
+              st.floats(allow_nan=False, allow_infinity=False, width=32)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=4), inner, max_size=3)),
+    max_leaves=6)
+
+
+def _mutations(text: str):
+    """Made-up damaged variants of a JSON text, for the test."""
+    yield text
+    yield text + " trailing"
+    yield text + "]"
+    yield text.replace('"', "'")
+    yield text[: max(1, len(text) // 2)]
+    if text.endswith("}") and len(text) > 2:
+        yield text[:-1] + ",}"
+        yield text[:-1] + ', "k": 1, "k": 2}'
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(objects=st.lists(st.dictionaries(st.text(max_size=4), json_values, min_size=0, max_size=4), min_size=1, max_size=8))
+def test_strict_json_matches_python(spark, objects):
+    from marketlens.operators import enrich
+    from tests import brute
+    texts = [m for obj in objects for m in _mutations(json.dumps(obj))]
+    rows = [("L", i, dt.datetime(2026, 6, 1), "m", t) for i, t in enumerate(texts)]
+    replies = spark.createDataFrame(rows, "link string, attempt int, generated_at timestamp, model string, reply string")
+    got = {r.attempt: r.parsed for r in enrich.extract_json(replies).collect()}
+    for i, text in enumerate(texts):
+        span = brute.span_of(text)
+        try:
+            expected = span is not None and isinstance(brute.strict_loads(span), dict)
+        except ValueError:
+            expected = False
+        assert got[i] == expected, text
