@@ -12,8 +12,10 @@ here is a set of partition folders listed in a numbered commit file:
 the batch; readers see base and deltas together and fold them with the table's own per-key
 rule, and ``compact`` folds the deltas into the base. Each change is one commit file that
 appears through a rename failing if the name exists, so readers see the old or the new table,
-never a mix, and two writers cannot both win. A failed write leaves the previous commit in
-place. Old folders are left for a retention job.
+never a mix, and two writers cannot both win where the file system's rename refuses an
+existing target (HDFS); on file systems whose rename may replace (local disks, object stores)
+run one writer per table, as the streaming jobs do. A failed write leaves the previous commit
+in place. Old folders are left for a retention job.
 """
 
 from __future__ import annotations
