@@ -40,3 +40,12 @@ def test_news_per_source_adds_up(spark, sf001):
     rows = reports.news_per_source(spark, sf001).collect()
     assert sum(r.articles for r in rows) == news.ingest_news_stream(spark, sf001).count()
     assert sum(r.enriched for r in rows) == news.enrich_news_from_replies(spark, sf001).count()
+
+
+def test_quote_batch_counts_add_up(spark, sf001):
+    rows = quotes.quote_batch_counts(spark, sf001).collect()
+    checked = quotes.checked_quotes(spark, sf001)
+    assert sum(r.messages for r in rows) == checked.count()
+    assert sum(r.accepted for r in rows) == checked.where("size(reasons) = 0").count()
+    assert all(r.messages == r.accepted + r.rejected and r.rows_written <= r.accepted for r in rows)
+    assert all(r.messages > 0 for r in rows)
