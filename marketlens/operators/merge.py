@@ -75,7 +75,8 @@ def upsert_assets(target: DataFrame | None, snapshots: DataFrame) -> DataFrame:
     identical profile does not move it. The table keeps ``last_fetched_at`` so that replayed
     or older snapshots change nothing.
     """
-    fresh = snapshots.select("symbol", "fetched_at", *ASSET_ATTRIBUTES).dropDuplicates()
+    # Exact duplicate snapshots need no removal: they change none of the aggregates below.
+    fresh = snapshots.select("symbol", "fetched_at", *ASSET_ATTRIBUTES)
     if target is None:
         sequence = fresh.withColumn("since", F.col("fetched_at"))
     else:
