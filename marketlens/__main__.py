@@ -49,6 +49,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the named job and write its result; ``--list`` prints the job names."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("inputs", nargs="?", help="folder holding <table>.parquet inputs")

@@ -67,6 +67,7 @@ def field_type(value: Column, key: str, base: str = "$") -> Column:
 
 
 def is_json_null(value: Column, key: str, base: str = "$") -> Column:
+    """Whether member ``key`` is present and JSON null."""
     return F.coalesce(F.is_variant_null(field(value, key, base)), F.lit(False))
 
 
@@ -89,6 +90,7 @@ def number_field(value: Column, key: str, base: str = "$") -> Column:
 
 
 def is_integer_type(kind: Column) -> Column:
+    """Whether a variant type name is an integer type."""
     return kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
 
 

@@ -15,6 +15,7 @@ DISPLAY_COLLATION = "UNICODE_CI_AI"
 
 
 def display_order(column: str) -> list[Column]:
+    """Sort keys of a column in display order."""
     return [F.collate(F.col(column), DISPLAY_COLLATION), F.col(column)]
 
 

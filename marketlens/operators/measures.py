@@ -34,6 +34,7 @@ def log_return_col() -> Column:
 
 
 def with_log_returns(bars: DataFrame) -> DataFrame:
+    """Bars with their log return column added."""
     return bars.withColumn("log_return", log_return_col())
 
 
@@ -69,23 +70,28 @@ def volume_ma_col(n: int = 20) -> Column:
 
 
 def log_returns(bars: DataFrame) -> DataFrame:
+    """(symbol, trade_date, log_return) of every bar."""
     return with_log_returns(bars).select("symbol", "trade_date", "log_return")
 
 
 def rolling_volatility(bars: DataFrame, n: int = 30) -> DataFrame:
+    """(symbol, trade_date, volatility) over the last ``n`` bars."""
     return (with_log_returns(bars)
             .select("symbol", "trade_date", volatility_col(n).alias("volatility")))
 
 
 def moving_averages(bars: DataFrame, sizes: tuple[int, ...] = (20, 50)) -> DataFrame:
+    """(symbol, trade_date, sma_<n>...) as unrounded doubles."""
     return bars.select("symbol", "trade_date", *[sma_double_col(n).alias(f"sma_{n}") for n in sizes])
 
 
 def average_volume(bars: DataFrame, n: int = 20) -> DataFrame:
+    """(symbol, trade_date, volume_ma) over the last ``n`` bars."""
     return bars.select("symbol", "trade_date", volume_ma_col(n).alias("volume_ma"))
 
 
 def trend_labels(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+    """(symbol, trade_date, trend) from the exact average comparison."""
     return bars.select("symbol", "trade_date", trend_exact_col(short, long).alias("trend"))
 
 

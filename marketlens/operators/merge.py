@@ -27,6 +27,7 @@ ARRIVAL = "_arrival"
 
 
 def arrival(timestamp: str = "timestamp") -> Column:
+    """The arrival order of a broker message: append time, partition, offset, topic."""
     return F.struct(F.col(timestamp).alias("timestamp"), F.col("partition"), F.col("offset"), F.col("topic"))
 
 

@@ -21,6 +21,7 @@ MANUAL_ALIASES = {
 
 
 def manual_aliases(spark: SparkSession, aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    """The manual keyword aliases as a (symbol, keyword) DataFrame."""
     rows = [(s, k) for s, ks in (MANUAL_ALIASES if aliases is None else aliases).items() for k in ks]
     return spark.createDataFrame(rows, "symbol string, keyword string")
 
@@ -54,6 +55,7 @@ def load_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets numbered in display order of their symbols."""
     return market.list_assets(load_assets(spark, folder))
 
 

@@ -47,6 +47,7 @@ def scan_minute_history(spark: SparkSession, folder: str, as_of: date = AS_OF, d
 
 
 def normalize_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vendor daily bar typed, dated by its exchange-local date."""
     return decode.normalize_daily_bars(table(spark, folder, "daily_history"))
 
 
@@ -82,30 +83,37 @@ def daily_bar_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compute_daily_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures table: all daily indicators of every stored bar, rounded to the stored types."""
     return measures.compute_measures(backfill_daily_bars(spark, folder))
 
 
 def log_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily log return of every stored bar."""
     return measures.log_returns(backfill_daily_bars(spark, folder))
 
 
 def rolling_volatility(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    """Rolling sample volatility of log returns over the last ``n`` bars."""
     return measures.rolling_volatility(backfill_daily_bars(spark, folder), n)
 
 
 def moving_averages(spark: SparkSession, folder: str, sizes: tuple[int, ...] = (20, 50)) -> DataFrame:
+    """Unrounded moving averages of close over the given bar counts."""
     return measures.moving_averages(backfill_daily_bars(spark, folder), sizes)
 
 
 def average_volume(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Mean volume over the last ``n`` bars, truncated."""
     return measures.average_volume(backfill_daily_bars(spark, folder), n)
 
 
 def trend_labels(spark: SparkSession, folder: str, short: int = 20, long: int = 50) -> DataFrame:
+    """Bullish or bearish label of every bar from its short and long averages."""
     return measures.trend_labels(backfill_daily_bars(spark, folder), short, long)
 
 
 def current_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's trend on its latest measured date."""
     return market.current_trend(compute_daily_measures(spark, folder))
 
 
@@ -115,14 +123,17 @@ def asset_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Close and volume history of the chosen symbols."""
     return market.price_history(backfill_daily_bars(spark, folder), symbols)
 
 
 def measure_history(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Averages, volatility and trend history of the chosen symbols."""
     return market.measure_history(compute_daily_measures(spark, folder), symbols)
 
 
 def asset_detail(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Prices of the chosen symbols with the indicators of the same date."""
     return market.asset_detail(backfill_daily_bars(spark, folder), compute_daily_measures(spark, folder), symbols)
 
 

@@ -38,6 +38,7 @@ def load_assets_job(spark: SparkSession, folder: str, store: TableStore) -> int:
 
 
 def read_assets(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The stored assets table without its replay marker."""
     return store.read("assets", STORED_ASSETS).select(*schemas.ASSETS.fieldNames())
 
 
@@ -54,6 +55,7 @@ def backfill_job(spark: SparkSession, folder: str, store: TableStore) -> int:
 
 
 def read_daily_bars(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The stored daily_bars table without the fetch time of each row."""
     return store.read("daily_bars", STORED_BARS).select(*schemas.DAILY_BARS.fieldNames())
 
 

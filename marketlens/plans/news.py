@@ -26,6 +26,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of both news topics that are JSON objects, with category and ingestion time."""
     return decode.decode_news(_messages(spark, folder)).drop("link_is_text")
 
 
@@ -60,18 +61,22 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored model reply's JSON span and whether it is one strict JSON object."""
     return enrich.extract_json(_replies(spark, folder))
 
 
 def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable model reply as its five normalised labels."""
     return enrich.parse_replies(_replies(spark, folder)).drop("metadata_json")
 
 
 def normalize_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The normalised expected impact of every usable reply."""
     return enrich.parse_replies(_replies(spark, folder)).select("link", "attempt", "impact")
 
 
 def coerce_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The lower-cased entity list of every usable reply."""
     return enrich.parse_replies(_replies(spark, folder)).select("link", "attempt", "entities")
 
 
@@ -108,10 +113,12 @@ def apply_enrichment(spark: SparkSession, folder: str, now: datetime = ENRICHED_
 
 
 def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored articles whose replies are all unusable, so later runs can skip them."""
     return enrich.enrichment_failures(news_state(spark, folder), _replies(spark, folder))
 
 
 def pending_news(spark: SparkSession, folder: str, limit: int | None = RUN_SIZE) -> DataFrame:
+    """Up to ``limit`` unenriched articles with the smallest links."""
     return news.pending_news(news_state(spark, folder), limit)
 
 
@@ -170,11 +177,13 @@ def enrich_news_with_model(spark: SparkSession, folder: str, model_factory=None,
 # ---------------------------------------------------------------- views
 
 def news_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched articles flattened for display."""
     return news.news_feed(enriched_news(spark, folder))
 
 
 def filter_news(spark: SparkSession, folder: str, event_types: list[str] | None = None,
                 impacts: list[str] | None = None) -> DataFrame:
+    """The news feed filtered by event types and impacts (defaults: economique, reglementaire; any impact)."""
     kinds = DEFAULT_EVENT_TYPES if event_types is None else event_types
     levels = DEFAULT_IMPACTS if impacts is None else impacts
     return news.filter_news(news_feed(spark, folder), kinds, levels)
@@ -182,16 +191,19 @@ def filter_news(spark: SparkSession, folder: str, event_types: list[str] | None
 
 def filtered_news_count(spark: SparkSession, folder: str, event_types: list[str] | None = None,
                         impacts: list[str] | None = None) -> DataFrame:
+    """How many feed rows the filter keeps, and the feed's total."""
     kinds = DEFAULT_EVENT_TYPES if event_types is None else event_types
     levels = DEFAULT_IMPACTS if impacts is None else impacts
     return news.filtered_count(news_feed(spark, folder), kinds, levels)
 
 
 def news_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct event types and impacts offered as filter choices."""
     return news.news_facets(news_feed(spark, folder))
 
 
 def symbol_news_impact_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched articles per linked symbol and expected impact."""
     return news.symbol_impact_counts(enriched_news(spark, folder))
 
 

@@ -15,10 +15,12 @@ QUOTE_FIELDS = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
 
 
 def decode_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven typed quote fields of every message of the quote topic."""
     return decode.decode_quotes(table(spark, folder, "quote_messages"))
 
 
 def quote_timestamps_utc(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded quote times converted to UTC instants in whole seconds."""
     return decode.quote_timestamps_utc(decode_quotes(spark, folder))
 
 
@@ -91,6 +93,7 @@ def market_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_overview_with_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Market overview rows with each symbol's current daily trend and its date."""
     return market.market_overview_with_trend(market_overview(spark, folder), current_trend(spark, folder))
 
 

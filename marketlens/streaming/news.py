@@ -32,6 +32,7 @@ STORED_NEWS = T.StructType(schemas.NEWS.fields + [
 
 
 def link_bucket(df: DataFrame):
+    """Partition of a news row: a hash bucket of its link."""
     return F.pmod(F.xxhash64("link"), F.lit(BUCKETS)).cast("string")
 
 
@@ -77,6 +78,7 @@ def start_news_ingestion(spark: SparkSession, source: str, store_root: str, chec
 
 
 def fold(rows: DataFrame) -> DataFrame:
+    """Stored news rows and deltas folded to one row per link."""
     return merge.fold_news(rows).select(*STORED_NEWS.fieldNames())
 
 

@@ -34,6 +34,7 @@ OVERVIEW_STATE = T.StructType([
 
 
 def quote_day(df: DataFrame):
+    """Partition of a quote row: the day of its UTC time."""
     return F.date_format(F.col("ts"), "yyyy-MM-dd")
 
 
@@ -99,6 +100,7 @@ def read_quotes(spark: SparkSession, store_root: str, table: str = "quotes") ->
 
 
 def read_batch_log(spark: SparkSession, store_root: str) -> DataFrame:
+    """Per micro-batch counts written by the quote stream."""
     return spark.read.parquet(f"{store_root}/quote_batches")
 
 
@@ -149,6 +151,7 @@ class OverviewBatchWriter:
 def start_live_overview(spark: SparkSession, source: str, store_root: str, checkpoint: str, assets: DataFrame,
                         available_now: bool = True, interval: str = "60 seconds",
                         bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the live overview stream: per symbol, the latest accepted quote kept in streaming state."""
     stream = read_topics(spark, source, [schemas.QUOTE_TOPIC], True, bootstrap_servers, max_files_per_trigger)
     writer = (latest_accepted(stream, assets).writeStream.outputMode("update")
               .foreachBatch(OverviewBatchWriter(TableStore(spark, store_root)))
@@ -158,6 +161,7 @@ def start_live_overview(spark: SparkSession, source: str, store_root: str, check
 
 
 def read_overview(spark: SparkSession, store_root: str, assets: DataFrame) -> DataFrame:
+    """The maintained overview joined with asset names and types, in display order."""
     state = TableStore(spark, store_root).read("overview_state", OVERVIEW_STATE)
     latest = state.select("symbol", F.col("latest.ts").alias("ts"), F.col("latest.close").alias("close"))
     return (assets.select("symbol", "name", "type").join(latest, "symbol")
