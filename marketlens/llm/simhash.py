@@ -173,9 +173,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find differences of at most {MAX_BITS} bits")
     keys = materialize(prints.select("fp").distinct().mapInPandas(_with_keys, "key long, fp long"), "simhash-keys")
-    shared = materialize(keys.groupBy("key").count().where("count > 1"), "simhash-shared")
-    few, many = (shared.where(rule).select("key") for rule in (f"count <= {CROWDED}", f"count > {CROWDED}"))
-    sparse = keys.join(few, "key", "left_semi")
+    many = materialize(keys.groupBy("key").count().where(f"count > {CROWDED}").select("key"), "simhash-crowded")
+    sparse = keys.join(many, "key", "left_anti")
     left, right = sparse.withColumnRenamed("fp", "a"), sparse.withColumnRenamed("fp", "b")
     pairs = left.join(right, "key").where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
