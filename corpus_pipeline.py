@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, mixing, quality, secret_scan, simhash
 from marketlens.llm.queries import read
-from marketlens.llm.storage import materialize
+from marketlens.llm.storage import broadcast_within, materialize
+
+#: Up to so many digests of rejected texts are sent to every executor instead of shuffling the texts.
+BROADCAST_DIGESTS = 200_000
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,19 +33,23 @@ def _digest() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
+def _without(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """``docs`` without the texts whose digests are listed."""
+    listed = materialize(digests.toDF("_rejected").distinct(), "rejected-texts")
+    return docs.join(broadcast_within(listed, BROADCAST_DIGESTS), _digest() == F.col("_rejected"), "left_anti")
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontamination.find_leaks(docs.select(_digest().alias("digest"), "text"), read(spark, folder, "benchmark"),
                                        id_column="digest")
-    found = leaks.select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, _digest() == F.col("_leak"), "left_anti")
+    return _without(docs, leaks.select("doc_id"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passwords, keys or tokens."""
     _, ledger = secret_scan.scan_versions(docs, [])
-    found = ledger.where(F.size("spans") > 0).select(F.col("blob").alias("_secret")).distinct()
-    return docs.join(found, _digest() == F.col("_secret"), "left_anti")
+    return _without(docs, ledger.where(F.size("spans") > 0).select("blob"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

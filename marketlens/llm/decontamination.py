@@ -17,6 +17,8 @@ WINDOW = 5
 LEAST_SIMILARITY = 0.8
 #: A benchmark with at most this many template windows (16 bytes each) is sent to every executor.
 BROADCAST_WINDOWS = 2_000_000
+#: Up to so many ids or digests of documents with a template match are sent to every executor.
+BROADCAST_IDS = 200_000
 #: Units of measure and currencies that are replaced where they follow a number.
 UNITS = ("km/h", "mph", "km", "cm", "mm", "m", "miles", "mile", "feet", "foot", "ft", "inches", "inch", "yards", "yard",
          "kg", "g", "mg", "pounds", "pound", "lbs", "lb", "ounces", "ounce", "oz", "tons", "ton", "litres", "liters", "l", "ml",
@@ -99,7 +101,9 @@ def _slots(texts: DataFrame, items: DataFrame, pairs: DataFrame, window: int) ->
 
     with_slots = items.where(F.col("m").contains("\x01"))
     named = pairs.join(with_slots.select("item_id").distinct(), "item_id", "left_semi")
-    held = texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", marked(F.col("text")).alias("m"))
+    # Written first: else the windows of every text are computed to see whether they have any.
+    holders = broadcast_within(named.select("doc_id").distinct(), BROADCAST_IDS)
+    held = materialize(texts.join(holders, "doc_id", "left_semi"), "slot-texts").select("doc_id", marked(F.col("text")).alias("m"))
     both = (windows(held, "doc_id", "theirs").join(windows(with_slots, "item_id", "ours"), "hash")
             .join(named, ["doc_id", "item_id"], "left_semi"))
     values = both.select("doc_id", "item_id", (F.col("theirs_at") - F.col("ours_at")).alias("shift"),

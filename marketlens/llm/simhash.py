@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.cells import meeting_groups
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import materialize
+from marketlens.llm.storage import broadcast_within, materialize
 
 SEED = 42
 MAX_BITS = 4
 #: Keys that more fingerprints share are searched group-wise instead of pair by pair in a join.
 CROWDED = 32
 BLOCK = 20_000
+#: Up to so many ids of rejected copies are sent to every executor instead of shuffling the texts.
+BROADCAST_IDS = 1_000_000
 #: Generator polynomial of the (23, 12) Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 
@@ -219,7 +221,7 @@ def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS, id_
     """
     classes = materialize(near_duplicates(docs, shingle, max_bits, id_column, text_column), "simhash-classes")
     copies = classes.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    kept = docs.join(copies, id_column, "left_anti")
+    kept = docs.join(broadcast_within(copies, BROADCAST_IDS), id_column, "left_anti").select(*docs.columns)
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
