@@ -9,32 +9,17 @@ from pyspark.sql import functions as F
 EVENT_TYPES = ("politique", "economique", "technologique", "reglementaire")
 IMPACTS = ("hausse", "baisse", "neutre")
 
-SYSTEM_TEXT = (
-    "You label financial and world news for a market dashboard. "
-    "Answer with one JSON object and nothing else: no prose, no code fence."
-)
-
-USER_PREAMBLE = (
-    "Label the article below.\n"
-    "type_evenement is one of: politique (elections, governments, conflicts), "
-    "economique (earnings, jobs, prices, markets), technologique (products, chips, research), "
-    "reglementaire (laws, regulators, probes, fines).\n"
-    "impact_attendu is the likely effect on the prices of the assets named: "
-    "hausse (good news), baisse (bad news) or neutre (unclear).\n"
-    "Return the keys type_evenement, impact_attendu, actifs_concernes (a list of company, "
-    "coin or index names), localisation (country or region) and resume (one sentence).\n"
-    "Examples:\n"
-    'Titre: "Chipmaker raises its full-year guidance"\n'
-    '{"type_evenement":"technologique","impact_attendu":"hausse","actifs_concernes":["Chipmaker"],'
-    '"localisation":"États-Unis","resume":"Guidance raised on strong demand."}\n'
-    'Titre: "Regulator opens a probe into a large bank"\n'
-    '{"type_evenement":"reglementaire","impact_attendu":"baisse","actifs_concernes":["secteur bancaire"],'
-    '"localisation":"Europe","resume":"A regulatory probe weighs on the bank."}\n'
-    'Titre: "Parliament debates next year\'s budget"\n'
-    '{"type_evenement":"politique","impact_attendu":"neutre","actifs_concernes":[],'
-    '"localisation":"France","resume":"Budget debate with no clear market effect."}\n'
-    "Article:\n"
-)
+SYSTEM_TEXT = "You turn news articles into database records. Your whole reply is a single JSON record."
+
+USER_PREAMBLE = f"""Fill in one record for the article at the end of this message.
+
+- resume: what happened, in at most 25 words of French.
+- localisation: where it happened; an empty text if the article does not say.
+- actifs_concernes: a list with every listed company, cryptocurrency or stock index that the article mentions; may be empty.
+- impact_attendu: where those prices should move over the next trading days. Allowed: {", ".join(IMPACTS)}. Take the last if in doubt.
+- type_evenement: the field in which the event belongs. Allowed: {", ".join(EVENT_TYPES)}.
+
+"""
 
 
 def chat_messages(title: Column, summary: Column) -> Column:

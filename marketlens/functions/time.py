@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time: 'YYYY-MM-DDTHH:MM:SS', optional fraction, then '+HH:MM', '-HH:MM', 'Z' or nothing.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
 
@@ -18,7 +18,7 @@ def _local_part(text: Column) -> Column:
 
 def offset_seconds(text: Column) -> Column:
     """Seconds east of UTC written at the end of an ISO-8601 text; 0 for 'Z' or no offset."""
-    zone = F.regexp_extract(text, r"([+-]\d{2}):(\d{2})$", 0)
+    zone = F.regexp_extract(text, r"([+-]\d{2}):(\d{2})\z", 0)
     hours = F.substring(zone, 2, 2).cast("int")
     minutes = F.substring(zone, 5, 2).cast("int")
     magnitude = hours * 3600 + minutes * 60

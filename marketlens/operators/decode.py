@@ -25,18 +25,21 @@ def decode_quote_fields(messages: DataFrame) -> DataFrame:
     are ignored; text is neither trimmed nor case-folded.
     """
     # The parsed value is its own column, so each message is parsed once for all fields.
-    parsed = J.with_strict_object(messages.select("topic", "partition", "offset", "timestamp", "value"),
-                                  message_text(F.col("value")), "_obj")
+    parsed = J.with_strict_object(messages.select(
+        "topic", "partition", "offset", "timestamp", message_text(F.col("value")).alias("_value")), F.col("_value"), "_obj")
     obj, at = F.col("_obj"), J.IN_ARRAY
     volume_kind = J.field_type(obj, "volume", at)
+    # The parser drops zeros after the point, so 12345.0 is told from 12345 by its text.
+    whole = F.col("_value").rlike(r'"volume"\s*:\s*-?\d+\s*[,}]') & J.is_integer_type(volume_kind)
+    volume = F.when(whole, J.integer_field(obj, "volume", at))
     return parsed.select(
         "topic", "partition", "offset", "timestamp",
         obj.isNotNull().alias("is_object"),
         J.string_field(obj, "symbol", at).alias("symbol"),
         J.string_field(obj, "timestamp", at).alias("quote_time"),
         *[J.number_field(obj, p, at).alias(p) for p in QUOTE_PRICES],
-        J.integer_field(obj, "volume", at).alias("volume"),
-        (volume_kind.isNotNull() & (volume_kind != "VOID") & ~J.is_integer_type(volume_kind)).alias("volume_not_integer"),
+        volume.alias("volume"),
+        (volume_kind.isNotNull() & (volume_kind != "VOID") & volume.isNull()).alias("volume_not_integer"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
@@ -95,19 +96,21 @@ Model = Callable[[list[list[dict]]], list[str]]
 
 
 def generate_replies(prompts: DataFrame, model_factory: Callable[[], Model], batch_size: int = 16,
-                     generated_at: datetime | None = None) -> DataFrame:
+                     generated_at: datetime | None = None, tasks: int | None = None) -> DataFrame:
     """Run a chat model over (link, messages) prompts: (link, reply, generated_at).
 
-    ``model_factory`` is called once per Python worker process and must return a function
+    The prompts are dealt over ``tasks`` tasks, by default as many as the cluster runs at once.
+    ``model_factory`` is called once per call and Python worker process and must return a function
     from a list of chat-message lists to the newly generated text of each. Prompts reach the
     workers in Arrow batches through ``mapInPandas``; only the prompt columns are shipped.
     The output is not deterministic in general, so callers materialise it once before using
     it in more than one place.
     """
-    stamp = generated_at
+    stamp, key = generated_at, uuid.uuid4().hex
+    tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _cached_model(model_factory)
+        model = _cached_model(key, model_factory)
         for frame in batches:
             for start in range(0, len(frame), batch_size):
                 part = frame.iloc[start:start + batch_size]
@@ -115,7 +118,7 @@ def generate_replies(prompts: DataFrame, model_factory: Callable[[], Model], bat
                 texts = model(chats)
                 yield pd.DataFrame({"link": part["link"].to_numpy(), "reply": list(texts)})
 
-    out = prompts.select("link", "messages").mapInPandas(run, "link string, reply string")
+    out = prompts.select("link", "messages").repartition(tasks).mapInPandas(run, "link string, reply string")
     when = F.current_timestamp() if stamp is None else F.lit(stamp)
     return out.withColumn("generated_at", when)
 
@@ -123,9 +126,9 @@ def generate_replies(prompts: DataFrame, model_factory: Callable[[], Model], bat
 _MODELS: dict[str, Model] = {}
 
 
-def _cached_model(factory: Callable[[], Model]) -> Model:
-    """One model per worker process, loaded on first use and reused by later tasks."""
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+def _cached_model(key: str, factory: Callable[[], Model]) -> Model:
+    """The model of one inference call, loaded on first use in a worker and reused by its later tasks."""
     if key not in _MODELS:
+        _MODELS.clear()
         _MODELS[key] = factory()
     return _MODELS[key]

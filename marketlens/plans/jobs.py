@@ -15,7 +15,7 @@ from marketlens import schemas
 from marketlens.operators import enrich, measures, merge, news
 from marketlens.plans import assets as asset_plans
 from marketlens.plans import daily as daily_plans
-from marketlens.sources.store import TableStore
+from marketlens.sources.store import TableStore, _Hadoop
 from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news
 
 STORED_ASSETS = T.StructType(schemas.ASSETS.fields + [T.StructField("last_fetched_at", T.TimestampType())])
@@ -32,9 +32,10 @@ def load_assets_job(spark: SparkSession, folder: str, store: TableStore) -> int:
     (checked.where(F.size("reasons") > 0)
      .write.mode("overwrite").parquet(f"{store.root}/asset_rejects"))
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    current = store.read("assets", STORED_ASSETS) if store.version("assets") else None
+    since = store.version("assets")
+    current = store.read("assets", STORED_ASSETS) if since else None
     merged = merge.upsert_assets(current, accepted)
-    return store.publish("assets", merged.select(*STORED_ASSETS.fieldNames()), replace_all=True)
+    return store.publish("assets", merged.select(*STORED_ASSETS.fieldNames()), replace_all=True, since=since)
 
 
 def read_assets(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -50,8 +51,9 @@ def backfill_job(spark: SparkSession, folder: str, store: TableStore) -> int:
     updates = checked.where(F.col("reason").isNull()).drop("reason")
     # Partition keys only: the years the backfill touches, a handful of values.
     years = [r[0] for r in updates.select(_year(updates)).distinct().collect()]
-    current = store.read("daily_bars", STORED_BARS, years) if store.version("daily_bars") else None
-    return store.publish("daily_bars", merge.upsert_daily_bars(current, updates), _year)
+    since = store.version("daily_bars")
+    current = store.read("daily_bars", STORED_BARS, years) if since else None
+    return store.publish("daily_bars", merge.upsert_daily_bars(current, updates), _year, since=since)
 
 
 def read_daily_bars(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -89,8 +91,9 @@ def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFr
         results = enrich.enrichment_results(parsed.join(batch, "link", "left_semi"), aliases)
         # Partition keys only: at most BUCKETS hash buckets.
         touched = [r[0] for r in batch.select(link_bucket(batch)).distinct().collect()]
+        since = store.version("news")
         patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results)
-        store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, batch=f"drain-{run}")
+        store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, since=since)
         outcome = (batch.join(results.select("link", F.lit("enriched").alias("status")), "link", "left")
                    .select("link", F.coalesce("status", F.lit("pending")).alias("status"),
                            F.lit(run).cast("int").alias("run")))
@@ -107,7 +110,6 @@ def _taken(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def _last_run(spark: SparkSession, log_path: str) -> int:
-    from marketlens.sources.store import _Hadoop
     names = [n for n in _Hadoop(spark).list_names(log_path) if n.startswith("run=")]
     done = [int(n[4:]) for n in names if _Hadoop(spark).exists(f"{log_path}/{n}/_SUCCESS")]
     return max(done, default=0)
@@ -119,8 +121,8 @@ def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataF
     """Label up to ``limit`` pending articles of the stored news table with a model and patch
     them in place (update only); returns how many articles were enriched.
 
-    Replies are checkpointed before use, so the model runs once per article per run; articles
-    whose reply is unusable stay pending, and enriched articles are never taken again.
+    Replies are checkpointed before use, so the model runs once per article per run. Articles whose
+    reply is unusable stay pending but are recorded as failed, so that later runs go on to others.
     """
     from datetime import datetime, timezone
 
@@ -129,18 +131,24 @@ def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataF
 
     ensure_checkpoint_dir(spark)
     stamp = now or datetime.now(timezone.utc)
-    pending = news.pending_news(read_news(spark, store.root), limit)
+    failures = f"{store.root}/model_failures"
+    current = read_news(spark, store.root)
+    if _Hadoop(spark).exists(failures):
+        current = current.join(spark.read.schema("link string").parquet(failures), "link", "left_anti")
+    pending = news.pending_news(current, limit).checkpoint(eager=True)
     prompts = pending.select("link", chat_messages(F.col("title"), F.col("summary")).alias("messages"))
     replies = (enrich.generate_replies(prompts, model_factory)
                .select("link", F.lit(1).alias("attempt"), F.lit(stamp).alias("generated_at"), "reply")
                .checkpoint(eager=True))
     results = enrich.enrichment_results(enrich.parse_replies(replies), aliases).checkpoint(eager=True)
+    pending.select("link").join(results, "link", "left_anti").write.mode("append").parquet(failures)
     if results.isEmpty():
         return 0
     # Partition keys only: at most BUCKETS hash buckets.
     touched = [r[0] for r in results.select(link_bucket(results)).distinct().collect()]
+    since = store.version("news")
     patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results, stamp)
-    store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket)
+    store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, since=since)
     return results.count()
 
 
@@ -155,6 +163,7 @@ def rename_job(spark: SparkSession, store: TableStore, requests: DataFrame) -> D
     from marketlens.operators import admin
     from marketlens.streaming.quotes import STORED_QUOTES, quote_day
 
+    since = {name: store.version(name) for name in ("assets", "quotes", "daily_bars", "measures")}
     quotes = merge.upsert_quotes(None, store.read("quotes", STORED_QUOTES)) if store.version("quotes") else None
     facts = {"daily_bars": store.read("daily_bars", STORED_BARS),
              "measures": store.read("measures", schemas.MEASURES)}
@@ -165,8 +174,8 @@ def rename_job(spark: SparkSession, store: TableStore, requests: DataFrame) -> D
     report = report.checkpoint(eager=True)
     partitioners = {"quotes": quote_day, "daily_bars": _year, "measures": _year}
     for name, df in new_facts.items():
-        store.publish(name, df, partitioners[name], replace_all=True)
-    store.publish("assets", new_assets, replace_all=True)
+        store.publish(name, df, partitioners[name], replace_all=True, since=since[name])
+    store.publish("assets", new_assets, replace_all=True, since=since["assets"])
     return report
 
 
@@ -176,9 +185,10 @@ def delete_job(spark: SparkSession, store: TableStore, symbols: DataFrame) -> Da
     from marketlens.operators import admin
     from marketlens.streaming.quotes import STORED_QUOTES
 
+    since = store.version("assets")
     facts = [store.read("daily_bars", STORED_BARS), store.read("measures", schemas.MEASURES),
              store.read("quotes", STORED_QUOTES)]
     report, remaining = admin.delete_assets(store.read("assets", STORED_ASSETS), symbols, facts)
     report = report.checkpoint(eager=True)
-    store.publish("assets", remaining, replace_all=True)
+    store.publish("assets", remaining, replace_all=True, since=since)
     return report

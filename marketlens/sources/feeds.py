@@ -11,12 +11,12 @@ RSS_SCHEMA = (
     "channel struct<title string, item array<struct<title string, link string, description string, "
     f"pubDate string>>>, {CORRUPT} string")
 ATOM_SCHEMA = (
-    "title string, entry array<struct<title string, link array<struct<_href string>>, summary string, "
+    "title string, entry array<struct<title string, link array<struct<_href string, _rel string>>, summary string, "
     f"published string, updated string>>, {CORRUPT} string")
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-# Root element of the document after an optional declaration and comments.
-ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<(rss|feed)[\s>/]"
+# Root element of the document after declarations, stylesheets, comments and a document type.
+ROOT = r"^\s*(?:<\?(?s:.*?)\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^\[>]*(?:\[(?s:.*?)\]\s*)?>\s*)*<(rss|feed)[\s>/]"
 
 ENTRY = "struct<title string, summary string, link string, published string>"
 
@@ -25,6 +25,12 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _article_link(links: Column) -> Column:
+    """Of an Atom entry's links the one to the article itself, else the first."""
+    article = F.filter(links, lambda link: F.coalesce(link["_rel"], F.lit("alternate")) == "alternate")
+    return F.coalesce(F.try_element_at(article, F.lit(1)), F.try_element_at(links, F.lit(1)))["_href"]
+
+
 def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """Each fetch with ``parsed`` (HTTP 200 and a body that parses as RSS 2.0 or Atom),
     ``source`` (the feed's title, else its URL) and ``entries`` in document order.
@@ -32,10 +38,11 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
     Text has entities decoded and surrounding white space removed; CDATA is kept as written.
     Only the parser of the document's own format runs on each body.
     """
-    kind = F.regexp_extract(F.col("body"), ROOT, 1)
+    body = F.regexp_replace("body", "^\ufeff", "")
+    kind = F.regexp_extract(body, ROOT, 1)
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    rss = F.from_xml(F.col("body"), RSS_SCHEMA, XML_OPTIONS)
-    atom = F.from_xml(F.col("body"), ATOM_SCHEMA, XML_OPTIONS)
+    rss = F.from_xml(body, RSS_SCHEMA, XML_OPTIONS)
+    atom = F.from_xml(body, ATOM_SCHEMA, XML_OPTIONS)
     staged = feed_docs.select(
         "feed_url", "fetched_at", "http_status",
         F.when(ok & (kind == "rss"), rss).alias("rss"),
@@ -46,7 +53,7 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
         i["title"].alias("title"), i["description"].alias("summary"), i["link"].alias("link"),
         i["pubDate"].alias("published")))
     atom_entries = F.transform(F.coalesce(F.col("atom.entry"), F.array()), lambda e: F.struct(
-        e["title"].alias("title"), e["summary"].alias("summary"), F.try_element_at(e["link"], F.lit(1))["_href"].alias("link"),
+        e["title"].alias("title"), e["summary"].alias("summary"), _article_link(e["link"]).alias("link"),
         F.coalesce(_nonempty(e["published"]), e["updated"]).alias("published")))
     title = F.when(rss_ok, F.col("rss.channel.title")).otherwise(F.col("atom.title"))
     return staged.select(

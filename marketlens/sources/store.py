@@ -5,7 +5,7 @@ here is a set of partition folders listed in a numbered commit file:
 
     <root>/<table>/_commits/0000000007.json   {"partitions": {"2026-05-01": "<folder>"},
                                                "deltas": {"2026-05-01": ["<folder>", ...]}}
-    <root>/<table>/v0000000007/_p=2026-05-01/part-*.parquet
+    <root>/<table>/v<unique name>/_p=2026-05-01/part-*.parquet
 
 ``publish`` writes the new contents of the partitions it touches into a fresh version folder;
 ``append`` adds a batch of rows as a delta of their partitions, which costs only the size of
@@ -21,6 +21,7 @@ in place. Old folders are left for a retention job.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,10 @@ class CommitConflict(RuntimeError):
     """Another writer published the same version first."""
 
 
+class StaleRead(RuntimeError):
+    """The table changed after the rows to publish were read from it."""
+
+
 class _Hadoop:
     """Small file operations through the cluster's Hadoop file system."""
 
@@ -106,7 +111,7 @@ class TableStore:
     def manifest(self, name: str, version: int | None = None) -> dict:
         version = self.version(name) if version is None else version
         if version == 0:
-            return {"version": 0, "partitions": {}, "deltas": {}, "batches": []}
+            return {"version": 0, "partitions": {}, "deltas": {}}
         commit = json.loads(self.fs.read_text(f"{self._table(name)}/_commits/{version:010d}.json"))
         commit.setdefault("deltas", {})
         return commit
@@ -128,13 +133,6 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def has_batch(self, name: str, batch: str) -> bool:
-        return batch in self.manifest(name).get("batches", [])
-
-    def has_deltas(self, name: str) -> int:
-        """Number of delta folders waiting to be compacted."""
-        return sum(len(v) for v in self.manifest(name)["deltas"].values())
-
     def _write(self, folder: str, data: DataFrame, partition_of) -> dict[str, str]:
         column = partition_of(data) if partition_of is not None else F.lit(UNPARTITIONED)
         # Rebalancing on the partition column lets adaptive execution gather each partition's rows
@@ -148,49 +146,65 @@ class TableStore:
                 written[_unescape(entry.split("=", 1)[1])] = f"{folder}/{entry}"
         return written
 
-    def _commit(self, name: str, commit: dict, batch: str | None) -> int:
-        commit["batches"] = list(commit.get("batches", []))[-999:] + ([batch] if batch else [])
-        self.fs.write_new(f"{self._table(name)}/_commits/{commit['version']:010d}.json",
-                          json.dumps(commit, sort_keys=True))
-        return commit["version"]
+    def _commit(self, name: str, change: Callable[[dict], dict]) -> int:
+        """Apply ``change`` to the latest commit; repeated on the newer one if another writer was first."""
+        while True:
+            current = self.manifest(name)
+            commit = change(current) | {"version": current["version"] + 1}
+            try:
+                self.fs.write_new(f"{self._table(name)}/_commits/{commit['version']:010d}.json",
+                                  json.dumps(commit, sort_keys=True))
+                return commit["version"]
+            except CommitConflict:
+                if self.version(name) < commit["version"]:
+                    raise
 
     def publish(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
-                replace_all: bool = False, batch: str | None = None) -> int:
-        """Write ``data`` as the whole new contents of the partitions it holds and commit.
-
-        ``data`` must already include the deltas of those partitions (read them with ``read``),
-        since they are dropped. ``partition_of`` maps the frame to a string partition column;
-        without it the table is one partition. With ``replace_all`` partitions absent from
-        ``data`` are dropped. ``batch`` names the input so that a replay can be skipped.
+                replace_all: bool = False, since: int | None = None) -> int:
+        """Write ``data`` as the new contents of the partitions it holds and commit.
+
+        Pass as ``since`` the table's version from before the rows of ``data`` were read from it. Deltas
+        appended after that version stay; a partition whose base was rewritten after it raises
+        ``StaleRead``, and the caller reads again. ``partition_of`` maps the frame to a string partition
+        column; without it the table is one partition. With ``replace_all`` partitions absent from
+        ``data`` are dropped.
         """
-        current = self.manifest(name)
-        version = current["version"] + 1
-        written = self._write(f"{self._table(name)}/v{version:010d}", data, partition_of)
-        partitions = {} if replace_all else dict(current["partitions"])
-        partitions.update(written)
-        deltas = {} if replace_all else {p: d for p, d in current["deltas"].items() if p not in written}
-        return self._commit(name, {"version": version, "partitions": partitions, "deltas": deltas,
-                                   "batches": current.get("batches", [])}, batch)
-
-    def append(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None,
-               batch: str | None = None) -> int:
+        read = self.manifest(name, since)
+        written = self._write(f"{self._table(name)}/v{uuid.uuid4().hex}", data, partition_of)
+
+        def change(current: dict) -> dict:
+            replaced = {*current["partitions"], *current["deltas"], *written} if replace_all else set(written)
+            stale = [p for p in replaced if current["partitions"].get(p) != read["partitions"].get(p)]
+            if stale:
+                raise StaleRead(f"{name}: {', '.join(sorted(stale))} changed since version {read['version']}")
+            deltas = {p: [d for d in folders if p not in replaced or d not in read["deltas"].get(p, [])]
+                      for p, folders in current["deltas"].items()}
+            return {"partitions": {p: f for p, f in current["partitions"].items() if p not in replaced} | written,
+                    "deltas": {p: folders for p, folders in deltas.items() if folders}}
+
+        return self._commit(name, change)
+
+    def append(self, name: str, data: DataFrame, partition_of: Callable[[DataFrame], object] | None = None) -> int:
         """Add ``data`` as deltas of the partitions it holds and commit; nothing is rewritten."""
-        current = self.manifest(name)
-        version = current["version"] + 1
-        written = self._write(f"{self._table(name)}/d{version:010d}", data, partition_of)
-        deltas = {p: list(d) for p, d in current["deltas"].items()}
-        for p, folder in written.items():
-            deltas.setdefault(p, []).append(folder)
-        return self._commit(name, {"version": version, "partitions": dict(current["partitions"]), "deltas": deltas,
-                                   "batches": current.get("batches", [])}, batch)
+        written = self._write(f"{self._table(name)}/d{uuid.uuid4().hex}", data, partition_of)
+        return self._commit(name, lambda current: {
+            "partitions": current["partitions"],
+            "deltas": current["deltas"] | {p: [*current["deltas"].get(p, []), f] for p, f in written.items()}})
 
     def compact(self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame],
-                partition_of: Callable[[DataFrame], object] | None = None) -> int:
-        """Fold the deltas into the base of the partitions that have any; returns the version."""
-        touched = list(self.manifest(name)["deltas"])
-        if not touched:
+                partition_of: Callable[[DataFrame], object] | None = None, least: int = 1) -> int:
+        """Fold the deltas into the base of the partitions that have ``least`` or more; returns the version.
+
+        If another writer rewrites one of them meanwhile, the deltas are left for the next time.
+        """
+        current = self.manifest(name)
+        due = [p for p, folders in current["deltas"].items() if len(folders) >= least]
+        if not due:
+            return current["version"]
+        try:
+            return self.publish(name, fold(self.read(name, schema, due)), partition_of, since=current["version"])
+        except StaleRead:
             return self.version(name)
-        return self.publish(name, fold(self.read(name, schema, touched)), partition_of)
 
 
 def _unescape(value: str) -> str:

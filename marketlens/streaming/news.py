@@ -18,7 +18,7 @@ from marketlens.operators import decode, merge
 from marketlens.session import run_folder
 from marketlens.sources.messages import read_topics
 from marketlens.sources.store import TableStore
-from marketlens.streaming.quotes import ARRIVAL_TYPE
+from marketlens.streaming.quotes import ARRIVAL_TYPE, batch_name
 
 BUCKETS = 64
 METADATA_TYPE = T.StructType([
@@ -40,29 +40,28 @@ class NewsBatchWriter:
     """``foreachBatch`` function adding one micro-batch of article messages to the store."""
 
     def __init__(self, store: TableStore, table: str = "news", rejects: str = "news_rejects",
-                 compact_after: int = 4 * BUCKETS):
-        self.store, self.table, self.rejects = store, table, rejects
+                 compact_after: int = 16, stream: str = "news"):
+        self.store, self.table, self.rejects, self.stream = store, table, rejects, stream
         self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        if batch.isEmpty() or self.store.has_batch(self.table, tag):
+        if batch.isEmpty():
             return
+        tag = batch_name(self.stream, batch_id)
         decoded = decode.news_fields(batch).persist()
         try:
             (decoded.where(~F.col("link_is_text"))
              .select("topic", "partition", "offset", "ingested_at", "is_object", "link")
              .write.mode("overwrite").parquet(f"{self.store.root}/{self.rejects}/batch={tag}"))
-            self._append(merge.news_updates(decoded), tag)
+            self._append(merge.news_updates(decoded))
         finally:
             decoded.unpersist()
 
-    def _append(self, updates: DataFrame, tag: str) -> None:
+    def _append(self, updates: DataFrame) -> None:
         stored = updates.select(*[F.col(c) if c in updates.columns else F.lit(None).cast(STORED_NEWS[c].dataType).alias(c)
                                   for c in STORED_NEWS.fieldNames()])
-        self.store.append(self.table, stored, link_bucket, batch=tag)
-        if self.store.has_deltas(self.table) >= self.compact_after:
-            compact_news(self.store, self.table)
+        self.store.append(self.table, stored, link_bucket)
+        compact_news(self.store, self.table, self.compact_after)
 
 
 def start_news_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -71,7 +70,7 @@ def start_news_ingestion(spark: SparkSession, source: str, store_root: str, chec
     """Start the news stream over both topics from the earliest offset; ``available_now``
     stops once the backlog is drained."""
     stream = read_topics(spark, source, list(schemas.NEWS_CATEGORIES), True, bootstrap_servers, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(NewsBatchWriter(TableStore(spark, store_root)))
+    writer = (stream.writeStream.foreachBatch(NewsBatchWriter(TableStore(spark, store_root), stream=checkpoint))
               .option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return writer.trigger(**trigger).start()
@@ -82,9 +81,9 @@ def fold(rows: DataFrame) -> DataFrame:
     return merge.fold_news(rows).select(*STORED_NEWS.fieldNames())
 
 
-def compact_news(store: TableStore, table: str = "news") -> int:
-    """Fold the news deltas into the base of the buckets they touch."""
-    return store.compact(table, STORED_NEWS, fold, link_bucket)
+def compact_news(store: TableStore, table: str = "news", least: int = 1) -> int:
+    """Fold the news deltas into the base of the buckets that have ``least`` or more."""
+    return store.compact(table, STORED_NEWS, fold, link_bucket, least)
 
 
 def read_news(spark: SparkSession, store_root: str, table: str = "news", buckets: list[str] | None = None) -> DataFrame:

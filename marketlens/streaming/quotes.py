@@ -11,6 +11,9 @@ leaves the same state; a batch already committed is skipped, and empty batches w
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,42 +41,55 @@ def quote_day(df: DataFrame):
     return F.date_format(F.col("ts"), "yyyy-MM-dd")
 
 
+def batch_name(stream: str, batch_id: int) -> str:
+    """Name of a micro-batch's own files: a replay overwrites them, another stream's batches do not.
+
+    Batch numbers start at 0 with every new checkpoint, so the checkpoint's path is part of the name.
+    """
+    return f"{hashlib.sha256(stream.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 class QuoteBatchWriter:
-    """``foreachBatch`` function adding one micro-batch of quote messages to the store."""
+    """``foreachBatch`` function adding one micro-batch of quote messages to the store.
+
+    ``assets`` may be a function; it is called for every batch, so that quotes of assets added while the
+    stream runs are accepted. A replayed batch is appended again, which the merge rule makes harmless.
+    """
 
-    def __init__(self, store: TableStore, assets: DataFrame, table: str = "quotes",
-                 rejects: str = "quote_rejects", log: str = "quote_batches", compact_after: int = 64):
-        self.store, self.assets = store, assets
+    def __init__(self, store: TableStore, assets: DataFrame | Callable[[], DataFrame], table: str = "quotes",
+                 rejects: str = "quote_rejects", log: str = "quote_batches", compact_after: int = 16,
+                 stream: str = "quotes"):
+        self.store, self.assets, self.stream = store, assets, stream
         self.table, self.rejects, self.log = table, rejects, log
         self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        if batch.isEmpty() or self.store.has_batch(self.table, tag):
+        if batch.isEmpty():
             return
-        checked = validate.quote_checks(decode.decode_quote_fields(batch), self.assets).persist()
+        assets = self.assets() if callable(self.assets) else self.assets
+        checked = validate.quote_checks(decode.decode_quote_fields(batch), assets).persist()
         try:
-            self._write(checked, tag)
+            self._write(checked, batch_id)
         finally:
             checked.unpersist()
 
-    def _write(self, checked: DataFrame, tag: str) -> None:
-        root = self.store.root
+    def _write(self, checked: DataFrame, batch_id: int) -> None:
+        root, tag = self.store.root, batch_name(self.stream, batch_id)
         (checked.where(F.size("reasons") > 0)
          .select("topic", "partition", "offset", "timestamp", "symbol", "quote_time", "reasons")
          .write.mode("overwrite").parquet(f"{root}/{self.rejects}/batch={tag}"))
-        self.store.append(self.table, merge.quote_updates(checked), quote_day, batch=tag)
-        if self.store.has_deltas(self.table) >= self.compact_after:
-            compact_quotes(self.store, self.table)
+        self.store.append(self.table, merge.quote_updates(checked), quote_day)
+        compact_quotes(self.store, self.table, self.compact_after)
         counts = checked.agg(
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.size("reasons") == 0, 1)).alias("accepted"),
             F.count_distinct(F.when(F.size("reasons") == 0, F.struct("symbol", "ts"))).alias("rows_written"))
-        (counts.select(F.lit(int(tag)).cast("long").alias("batch_id"), "*")
+        (counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
          .write.mode("overwrite").parquet(f"{root}/{self.log}/batch={tag}"))
 
 
-def start_quote_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str, assets: DataFrame,
+def start_quote_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                          assets: DataFrame | Callable[[], DataFrame],
                           available_now: bool = True, interval: str = "60 seconds",
                           bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the quote ingestion stream from the earliest offset, resuming from ``checkpoint``.
@@ -82,15 +98,15 @@ def start_quote_ingestion(spark: SparkSession, source: str, store_root: str, che
     triggers every ``interval``.
     """
     stream = read_topics(spark, source, [schemas.QUOTE_TOPIC], True, bootstrap_servers, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(QuoteBatchWriter(TableStore(spark, store_root), assets))
+    writer = (stream.writeStream.foreachBatch(QuoteBatchWriter(TableStore(spark, store_root), assets, stream=checkpoint))
               .option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return writer.trigger(**trigger).start()
 
 
-def compact_quotes(store: TableStore, table: str = "quotes") -> int:
-    """Fold the quote deltas into the base of the days they touch."""
-    return store.compact(table, STORED_QUOTES, lambda rows: merge.upsert_quotes(None, rows), quote_day)
+def compact_quotes(store: TableStore, table: str = "quotes", least: int = 1) -> int:
+    """Fold the quote deltas into the base of the days that have ``least`` or more."""
+    return store.compact(table, STORED_QUOTES, lambda rows: merge.upsert_quotes(None, rows), quote_day, least)
 
 
 def read_quotes(spark: SparkSession, store_root: str, table: str = "quotes") -> DataFrame:
@@ -139,13 +155,13 @@ class OverviewBatchWriter:
         self.store, self.table = store, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        if batch.isEmpty() or self.store.has_batch(self.table, tag):
+        if batch.isEmpty():
             return
+        since = self.store.version(self.table)
         current = self.store.read(self.table, OVERVIEW_STATE)
         folded = (current.unionByName(batch.select("symbol", "latest"))
                   .groupBy("symbol").agg(F.max("latest").alias("latest")))
-        self.store.publish(self.table, folded, batch=tag)
+        self.store.publish(self.table, folded, since=since)
 
 
 def start_live_overview(spark: SparkSession, source: str, store_root: str, checkpoint: str, assets: DataFrame,

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.sources.store import CommitConflict, TableStore
+from marketlens.sources.store import CommitConflict, StaleRead, TableStore
 
 
 def test_failed_publish_leaves_previous_commit(spark, scratch_dir):
@@ -25,6 +25,32 @@ def test_failed_publish_leaves_previous_commit(spark, scratch_dir):
 
 def test_second_writer_of_a_version_loses(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/tables")
-    store.fs.write_new(f"{store.root}/t/_commits/0000000001.json", '{"version": 1, "partitions": {}, "batches": []}')
+    store.fs.write_new(f"{store.root}/t/_commits/0000000001.json", '{"version": 1, "partitions": {}, "deltas": {}}')
     with pytest.raises(CommitConflict):
         store.fs.write_new(f"{store.root}/t/_commits/0000000001.json", "{}")
+
+
+def test_rows_appended_between_read_and_publish_stay(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    stored = lambda: sorted(r.v for r in store.read("t", rows(0).schema).collect())
+    store.publish("t", rows(1))
+    store.append("t", rows(2))
+    since = store.version("t")
+    changed = store.read("t", rows(0).schema).selectExpr("v * 10 v")
+    store.append("t", rows(3))
+    store.publish("t", changed, since=since)
+    assert stored() == [3, 10, 20]
+    with pytest.raises(StaleRead):
+        store.publish("t", rows(4), since=since)
+    assert stored() == [3, 10, 20]
+
+
+def test_compaction_leaves_partitions_with_few_deltas(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k string")
+    for keys in (("a", "b"), ("a",), ("a",)):
+        store.append("t", rows(*keys), lambda df: F.col("k"))
+    store.compact("t", rows("a").schema, lambda df: df.distinct(), lambda df: F.col("k"), least=3)
+    commit = store.manifest("t")
+    assert list(commit["partitions"]) == ["a"] and list(commit["deltas"]) == ["b"]

@@ -39,7 +39,7 @@ def test_quote_stream_resumes_and_matches_batch(spark, sf0001, scratch_dir):
     query = quote_stream.start_quote_ingestion(spark, source, tables, checkpoint, assets, max_files_per_trigger=1)
     query.awaitTermination()
     store = TableStore(spark, tables)
-    assert store.has_batch("quotes", "0") and store.has_batch("quotes", "1") and not store.has_batch("quotes", "2")
+    assert quote_stream.read_batch_log(spark, tables).count() == 2
 
     for path in files[2:]:
         shutil.copy(path, source)
@@ -47,12 +47,11 @@ def test_quote_stream_resumes_and_matches_batch(spark, sf0001, scratch_dir):
     shutil.copy(files[0], f"{source}/replay.parquet")
     query = quote_stream.start_quote_ingestion(spark, source, tables, checkpoint, assets, max_files_per_trigger=1)
     query.awaitTermination()
-    assert all(store.has_batch("quotes", str(i)) for i in range(5))
 
     expected = spark_rows(quote_plans.ingest_quote_stream(spark, sf0001))
     assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, tables)), expected)
     quote_stream.compact_quotes(store)
-    assert store.has_deltas("quotes") == 0
+    assert not store.manifest("quotes")["deltas"]
     assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, tables)), expected)
     log = quote_stream.read_batch_log(spark, tables).orderBy("batch_id").collect()
     assert [r.batch_id for r in log] == [0, 1, 2, 3, 4]
@@ -61,19 +60,18 @@ def test_quote_stream_resumes_and_matches_batch(spark, sf0001, scratch_dir):
 
 
 def test_failed_commit_is_repeated_safely(spark, sf0001, scratch_dir):
-    """A batch re-run after its commit (the stream died before checkpointing) is skipped, and
-    the same messages under a new batch id leave the table unchanged."""
+    """A batch re-run after its commit (the stream died before checkpointing), or the same
+    messages under a new batch id, leave the table unchanged."""
     messages = spark.read.parquet(f"{sf0001}/quote_messages.parquet")
     assets = asset_plans.load_assets(spark, sf0001).cache()
     store = TableStore(spark, f"{scratch_dir}/tables")
     writer = quote_stream.QuoteBatchWriter(store, assets)
     writer(messages, 0)
     first = spark_rows(quote_stream.read_quotes(spark, store.root))
-    committed = store.version("quotes")
     writer(messages, 0)
-    assert store.version("quotes") == committed
+    assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, store.root)), first)
+    assert quote_stream.read_batch_log(spark, store.root).count() == 1
     writer(messages, 1)
-    assert store.has_batch("quotes", "1") and store.version("quotes") > committed
     assert not diff_rows(spark_rows(quote_stream.read_quotes(spark, store.root)), first)
     settled = store.version("quotes")
     writer(messages.limit(0), 2)
@@ -91,9 +89,9 @@ def test_news_stream_keeps_enrichment(spark, sf0001, scratch_dir):
                   replace_all=True)
     writer(messages, 1)
     after = news_stream.read_news(spark, store.root)
-    assert store.has_deltas("news") > 0
+    assert store.manifest("news")["deltas"]
     news_stream.compact_news(store)
-    assert store.has_deltas("news") == 0
+    assert not store.manifest("news")["deltas"]
     assert not diff_rows(spark_rows(news_stream.read_news(spark, store.root)), spark_rows(after))
     assert not diff_rows(spark_rows(after.select("link", "metadata", "symbols")),
                          spark_rows(enriched.select("link", "metadata", "symbols")))
@@ -117,3 +115,29 @@ def test_live_overview_resumes_after_a_stop(spark, sf0001, scratch_dir):
                                      max_files_per_trigger=1).awaitTermination()
     expected = spark_rows(quote_plans.market_overview(spark, sf0001))
     assert not diff_rows(spark_rows(quote_stream.read_overview(spark, tables, assets)), expected)
+
+
+def test_a_second_stream_adds_its_messages(spark, sf0001, scratch_dir):
+    """Batch numbers start anew with another checkpoint; its messages and rejects are kept all the same."""
+    messages = spark.read.parquet(f"{sf0001}/news_messages.parquet")
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    for topic in ("news.finance", "news.world"):
+        news_stream.NewsBatchWriter(store, stream=topic)(messages.where(messages.topic == topic), 0)
+    both = TableStore(spark, f"{scratch_dir}/both")
+    news_stream.NewsBatchWriter(both)(messages, 0)
+    assert not diff_rows(spark_rows(news_stream.read_news(spark, store.root)), spark_rows(news_stream.read_news(spark, both.root)))
+    rejects = [spark.read.parquet(f"{s.root}/news_rejects").count() for s in (store, both)]
+    assert rejects[0] == rejects[1] > 0
+
+
+def test_quotes_of_assets_added_between_batches(spark, sf0001, scratch_dir):
+    messages = spark.read.parquet(f"{sf0001}/quote_messages.parquet")
+    assets = asset_plans.load_assets(spark, sf0001).cache()
+    known = [assets.where("symbol != 'XQC-USD'")]
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    writer = quote_stream.QuoteBatchWriter(store, lambda: known[-1])
+    writer(messages, 0)
+    assert quote_stream.read_quotes(spark, store.root).where("symbol = 'XQC-USD'").isEmpty()
+    known.append(assets)
+    writer(messages, 1)
+    assert not quote_stream.read_quotes(spark, store.root).where("symbol = 'XQC-USD'").isEmpty()
