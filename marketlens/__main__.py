@@ -1,6 +1,7 @@
 """Run one named job over a folder of input tables and write its result as Parquet.
 
     python -m marketlens <job> <input-folder> <output-folder>
+    python -m marketlens <job> <input-folder> <output-folder> --store <tables-folder>
     python -m marketlens --list
 """
 
@@ -9,16 +10,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import assets, daily, feeds, monitoring, news, quotes
+from marketlens.plans import assets, daily, feeds, monitoring, news, quotes, stored
 from marketlens.streaming import news as news_stream
 from marketlens.streaming import quotes as quote_stream
 
 JOBS = {
     "normalize_assets": assets.normalize_assets, "asset_rejects": assets.asset_rejects,
-    "load_assets": assets.load_assets, "list_assets": assets.list_assets, "build_aliases": assets.build_aliases,
+    "load_assets": stored.load_assets, "list_assets": assets.list_assets, "build_aliases": assets.build_aliases,
     "scan_market_history": daily.scan_market_history, "normalize_daily_bars": daily.normalize_daily_bars,
-    "backfill_daily_bars": daily.backfill_daily_bars, "daily_bar_counts": daily.daily_bar_counts,
-    "compute_daily_measures": daily.compute_daily_measures, "log_returns": daily.log_returns,
+    "backfill_daily_bars": stored.backfill_daily_bars, "daily_bar_counts": daily.daily_bar_counts,
+    "compute_daily_measures": stored.compute_daily_measures, "log_returns": daily.log_returns,
     "rolling_volatility": daily.rolling_volatility, "moving_averages": daily.moving_averages,
     "average_volume": daily.average_volume, "trend_labels": daily.trend_labels,
     "current_trend": daily.current_trend, "asset_snapshot": daily.asset_snapshot,
@@ -34,7 +35,7 @@ JOBS = {
     "news_ingest_counts": news.news_ingest_counts, "extract_json": news.extract_json,
     "normalize_impact": news.normalize_impact, "coerce_entities": news.coerce_entities,
     "parse_model_replies": news.parse_model_replies, "link_symbols": news.link_symbols,
-    "enrich_news_from_replies": news.enrich_news_from_replies, "apply_enrichment": news.apply_enrichment,
+    "enrich_news_from_replies": stored.enrich_news_from_replies, "apply_enrichment": stored.apply_enrichment,
     "enrichment_failures": news.enrichment_failures, "pending_news": news.pending_news,
     "build_prompts": news.build_prompts, "generate_model_replies": news.generate_model_replies,
     "enrich_news_with_model": news.enrich_news_with_model,
@@ -54,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("inputs", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
+    parser.add_argument("--store", help="lasting folder of the tables that the job keeps; continued by later runs")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -61,9 +63,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.inputs and args.output):
         parser.error("job, inputs and output are required")
+    keeps = JOBS[args.job].__module__ == stored.__name__
+    if args.store and not keeps:
+        parser.error(f"{args.job} keeps no tables")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.inputs).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.inputs, *[args.store] * keeps).write.mode("overwrite").parquet(args.output)
     return 0
 
 

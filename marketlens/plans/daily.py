@@ -35,15 +35,15 @@ def scan_market_history(spark: SparkSession, folder: str, as_of: date = AS_OF, m
             .select("symbol", "timestamp", "trade_date", "Open", "High", "Low", "Close", "Volume", "fetched_at"))
 
 
-def scan_minute_history(spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 1) -> DataFrame:
-    """Vendor minute bars of tracked symbols dated after ``as_of`` minus ``days`` and up to
-    ``as_of`` (dates as written, offset ignored); rows copied unchanged."""
-    bars = table(spark, folder, "minute_bars")
+def scan_minute_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Vendor minute bars of each tracked symbol's last trading day up to ``as_of`` (dates as written,
+    offset ignored); rows copied unchanged."""
     universe = table(spark, folder, "universe").select("symbol")
-    start = F.date_sub(F.lit(as_of), days)
-    return (bars.withColumn("trade_date", local_date(F.col("timestamp")))
-            .where((F.col("trade_date") > start) & (F.col("trade_date") <= F.lit(as_of)))
-            .join(universe, "symbol", "left_semi"))
+    bars = (table(spark, folder, "minute_bars").withColumn("trade_date", local_date(F.col("timestamp")))
+            .where(F.col("trade_date") <= F.lit(as_of)).join(universe, "symbol", "left_semi"))
+    last = bars.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
+    return bars.join(last, ["symbol", "trade_date"], "left_semi").select(
+        "symbol", "timestamp", "trade_date", "Open", "High", "Low", "Close", "Volume", "fetched_at")
 
 
 def normalize_daily_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import feeds as feed_ops
 from marketlens.plans.inputs import table
+from marketlens.session import run_folder
 from marketlens.sources import feeds as feed_source
 from marketlens.sources.messages import publish_records
 
@@ -30,11 +31,12 @@ def route_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_feed_articles(spark: SparkSession, folder: str, location: str | None = None,
                           bootstrap_servers: str | None = None) -> DataFrame:
-    """Routed articles; with ``location`` or ``bootstrap_servers`` each is also published as a
-    JSON message of its article fields on its topic."""
+    """Publish each routed article as a JSON message on its topic, and return the articles.
+
+    The messages go to Kafka with ``bootstrap_servers``, else to ``location`` or a new run folder.
+    """
     routed = route_articles(spark, folder)
-    if location or bootstrap_servers:
-        publish_records(routed, "topic", ARTICLE_FIELDS, location or "", bootstrap_servers)
+    publish_records(routed, "topic", ARTICLE_FIELDS, location or run_folder(spark, "published-articles"), bootstrap_servers)
     return routed
 
 

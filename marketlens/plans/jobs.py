@@ -68,6 +68,11 @@ def measures_job(spark: SparkSession, store: TableStore) -> int:
     return store.publish("measures", measures.compute_measures(bars), _year, replace_all=True)
 
 
+def read_measures(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The stored measures table."""
+    return store.read("measures", schemas.MEASURES)
+
+
 def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFrame, aliases: DataFrame,
                          run_size: int = 20, max_runs: int | None = None) -> DataFrame:
     """Enrich pending articles ``run_size`` at a time, in link order, writing after each run.

@@ -107,9 +107,14 @@ def enrich_news_from_replies(spark: SparkSession, folder: str) -> DataFrame:
 def apply_enrichment(spark: SparkSession, folder: str, now: datetime = ENRICHED_AT) -> DataFrame:
     """Every news row, patched in place where a result exists, with enriched_at = ``now``."""
     patched = merge.apply_enrichment(news_state(spark, folder), enrichment_results(spark, folder), now)
-    return patched.select("link", F.col("metadata").isNotNull().alias("enriched"),
-                          F.col("metadata.event_type").alias("event_type"),
-                          F.col("metadata.impact").alias("impact"), "symbols", "enriched_at")
+    return enrichment_status(patched)
+
+
+def enrichment_status(articles: DataFrame) -> DataFrame:
+    """Every article with whether it is enriched, and its labels."""
+    return articles.select("link", F.col("metadata").isNotNull().alias("enriched"),
+                           F.col("metadata.event_type").alias("event_type"),
+                           F.col("metadata.impact").alias("impact"), "symbols", "enriched_at")
 
 
 def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from marketlens.operators import decode, market, merge, validate
 from marketlens.plans.assets import load_assets
 from marketlens.plans.daily import current_trend
 from marketlens.plans.inputs import table
+from marketlens.session import run_folder
+from marketlens.sources.messages import publish_records
 
 QUOTE_FIELDS = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
 
@@ -99,12 +101,13 @@ def market_overview_with_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_latest_quotes(spark: SparkSession, folder: str, location: str | None = None,
                           bootstrap_servers: str | None = None) -> DataFrame:
-    """Each tracked symbol's last one-minute bar as a quote; with ``location`` or
-    ``bootstrap_servers`` each row is also published as JSON on the quote topic."""
+    """Publish each tracked symbol's last one-minute bar as a JSON quote message, and return the bars.
+
+    The messages go to Kafka with ``bootstrap_servers``, else to ``location`` or a new run folder.
+    """
     latest = market.latest_bars(table(spark, folder, "minute_bars"), table(spark, folder, "universe"))
-    if location or bootstrap_servers:
-        from marketlens.sources.messages import publish_records
-        publish_records(latest, F.lit(schemas.QUOTE_TOPIC), QUOTE_FIELDS, location or "", bootstrap_servers)
+    publish_records(latest, F.lit(schemas.QUOTE_TOPIC), QUOTE_FIELDS,
+                    location or run_folder(spark, "published-quotes"), bootstrap_servers)
     return latest
 
 

@@ -62,7 +62,10 @@ def test_load_counts_and_trailing_scans(spark, sf0001):
     total = counts.where("symbol is null").first().rows
     assert total == daily.backfill_daily_bars(spark, sf0001).count()
     minutes = daily.scan_minute_history(spark, sf0001)
-    assert minutes.where("trade_date <> date'2026-06-26'").count() == 0
+    days = spark.read.parquet(f"{sf0001}/minute_bars.parquet").selectExpr("symbol", "date(substring(timestamp, 1, 10)) d")
+    last = {r.symbol: r.d for r in days.where("d <= date'2026-06-26'").groupBy("symbol").agg({"d": "max"}).toDF("symbol", "d").collect()}
+    shown = minutes.select("symbol", "trade_date").distinct().collect()
+    assert shown and all(last[r.symbol] == r.trade_date for r in shown)
 
 
 def test_feed_articles_published_per_topic(spark, sf0001, scratch_dir):
