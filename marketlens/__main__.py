@@ -10,7 +10,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import assets, daily, feeds, monitoring, news, quotes, stored
+from marketlens.plans import assets, daily, feeds, monitoring, news, quotes, research, stored
+from marketlens.streaming import candles
 from marketlens.streaming import news as news_stream
 from marketlens.streaming import quotes as quote_stream
 
@@ -46,6 +47,10 @@ JOBS = {
     "publish_feed_articles": feeds.publish_feed_articles, "feed_entry_counts": feeds.feed_entry_counts,
     "quote_rejects_summary": monitoring.quote_rejects_summary, "stale_quotes": monitoring.stale_quotes,
     "daily_bar_gaps": monitoring.daily_bar_gaps, "news_per_source": monitoring.news_per_source,
+    "exchange_calendars": monitoring.exchange_calendars, "daily_bar_rejects": daily.daily_bar_rejects,
+    "hourly_candles": candles.ingest_hourly_candles, "asset_class_risk": research.asset_class_risk,
+    "backtest_trend_signal": research.backtest_trend_signal, "news_price_reactions": research.news_price_reactions,
+    "compare_label_models": research.compare_label_models, "rebuild_market_store": stored.rebuild_market_store,
 }
 
 

@@ -24,13 +24,14 @@ def extract_json(replies: DataFrame) -> DataFrame:
             .select("link", "attempt", "span", F.col("_obj").isNotNull().alias("parsed")))
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, *carry: str) -> DataFrame:
     """Every usable reply (a strict JSON object with at least one key) as labels.
 
     Columns: link, attempt, generated_at, event_type, impact, entities, location, summary and
-    metadata_json, the reply's JSON object as written. Unusable replies give no row.
+    metadata_json, the reply's JSON object as written; the ``carry`` columns are passed through.
+    Unusable replies give no row.
     """
-    spanned = replies.select("link", "attempt", "generated_at", J.object_span(F.col("reply")).alias("span"))
+    spanned = replies.select("link", "attempt", "generated_at", *carry, J.object_span(F.col("reply")).alias("span"))
     with_obj = J.with_strict_object(spanned, F.col("span"), "obj")
     usable = with_obj.where(F.col("obj").isNotNull() & (F.schema_of_variant("obj") != "ARRAY<OBJECT<>>"))
     obj, at = F.col("obj"), J.IN_ARRAY
@@ -41,7 +42,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         coerce_entities(obj, F.col("span"), at).alias("entities"),
         label_text(obj, "localisation", at).alias("location"),
         label_text(obj, "resume", at).alias("summary"),
-        F.col("span").alias("metadata_json"),
+        F.col("span").alias("metadata_json"), *carry,
     )
 
 

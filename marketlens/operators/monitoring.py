@@ -32,17 +32,26 @@ def stale_quotes(latest: DataFrame, as_of=None, max_age: timedelta = timedelta(h
             .select("symbol", "ts", "as_of", "age_seconds"))
 
 
-def daily_bar_gaps(bars: DataFrame, universe: DataFrame) -> DataFrame:
+def closed_days(notices: DataFrame) -> DataFrame:
+    """(exchange, trade_date, holiday) of the dates whose latest notice says that the exchange is closed."""
+    notice = F.struct("published_at", "status", "holiday")
+    return (notices.groupBy("exchange", "trade_date").agg(F.max(notice).alias("current"))
+            .where(F.col("current.status") == "closed").select("exchange", "trade_date", "current.holiday"))
+
+
+def daily_bar_gaps(bars: DataFrame, universe: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Expected trading dates missing from each symbol's bars between its first and last bar:
-    every day for asset classes that trade daily, weekdays for the others (exchange holidays
-    therefore show up as gaps)."""
+    every day for asset classes that trade daily, weekdays for the others. Dates listed for a symbol in
+    ``holidays(symbol, trade_date)`` are not expected."""
     spans = (bars.groupBy("symbol").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
              .join(universe.select("symbol", "asset_class"), "symbol", "left"))
     days = spans.select("symbol", "asset_class", F.explode(F.sequence("first", "last")).alias("trade_date"))
     every_day = F.col("asset_class").isin(*EVERY_DAY_CLASSES)
     expected = days.where(every_day | ~F.dayofweek("trade_date").isin(1, 7))
-    return (expected.join(bars.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-            .select("symbol", "trade_date"))
+    known = bars.select("symbol", "trade_date")
+    if holidays is not None:
+        known = known.unionByName(holidays.select("symbol", "trade_date"))
+    return expected.join(known, ["symbol", "trade_date"], "left_anti").select("symbol", "trade_date")
 
 
 def articles_per_source(news: DataFrame) -> DataFrame:

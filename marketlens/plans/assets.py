@@ -54,6 +54,11 @@ def load_assets(spark: SparkSession, folder: str) -> DataFrame:
     return assets_state(spark, folder).select(*schemas.ASSETS.fieldNames())
 
 
+def known_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols of the assets table, without working out their attributes."""
+    return checked_snapshots(spark, folder).where(F.size("reasons") == 0).select("symbol").distinct()
+
+
 def list_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Assets numbered in display order of their symbols."""
     return market.list_assets(load_assets(spark, folder))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.time import local_date
-from marketlens.operators import decode, market, measures, merge
-from marketlens.plans.assets import load_assets
+from marketlens.operators import decode, market, measures, merge, validate
+from marketlens.plans.assets import known_symbols, load_assets
 from marketlens.plans.inputs import table
 
 AS_OF = date(2026, 6, 26)
@@ -51,19 +51,27 @@ def normalize_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return decode.normalize_daily_bars(table(spark, folder, "daily_history"))
 
 
+def _tracked_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor daily bars of tracked symbols with ``is_asset`` and ``out_of_range``."""
+    tracked = table(spark, folder, "daily_history").join(table(spark, folder, "universe").select("symbol"), "symbol", "left_semi")
+    beyond = F.lit(False)
+    for c in ("Open", "High", "Low", "Close"):
+        beyond = beyond | decode.price_out_of_range(F.col(c))
+    return validate.mark_assets(tracked.withColumn("out_of_range", beyond), known_symbols(spark, folder))
+
+
 def checked_history(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily history of tracked symbols with a rejection ``reason`` or NULL."""
-    history = table(spark, folder, "daily_history")
-    tracked = history.join(table(spark, folder, "universe").select("symbol"), "symbol", "left_semi")
-    out_of_range = F.lit(False)
-    for c in ("Open", "High", "Low", "Close"):
-        out_of_range = out_of_range | decode.price_out_of_range(F.col(c))
-    rows = decode.normalize_daily_bars(tracked.withColumn("_oor", out_of_range), "_oor")
-    assets = load_assets(spark, folder).select("symbol").withColumn("_known", F.lit(True))
-    marked = rows.join(assets, "symbol", "left")
-    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_symbol"))
-              .when(F.col("_oor"), F.lit("price_out_of_range")))
-    return marked.withColumn("reason", reason).drop("_known", "_oor")
+    rows = decode.normalize_daily_bars(_tracked_history(spark, folder), "is_asset", "out_of_range")
+    reason = F.when(~F.col("is_asset"), F.lit("unknown_symbol")).when(F.col("out_of_range"), F.lit("price_out_of_range"))
+    return rows.withColumn("reason", reason).drop("is_asset", "out_of_range")
+
+
+def daily_bar_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked vendor bars that the backfill refuses to store, repeated rows included, with every reason."""
+    reasons = validate.reasons_array((~F.col("is_asset"), "unknown_symbol"), (F.col("out_of_range"), "price_out_of_range"))
+    return (_tracked_history(spark, folder).select("symbol", "timestamp", "fetched_at", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0))
 
 
 def daily_bars_state(spark: SparkSession, folder: str) -> DataFrame:

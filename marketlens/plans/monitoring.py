@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import market, merge, monitoring
+from marketlens.plans.assets import load_assets
 from marketlens.plans.daily import backfill_daily_bars
 from marketlens.plans.inputs import table
 from marketlens.plans.news import enriched_news
@@ -26,9 +27,15 @@ def stale_quotes(spark: SparkSession, folder: str, as_of: datetime | None = None
     return monitoring.stale_quotes(latest.select("symbol", "ts"), as_of, max_age)
 
 
+def exchange_calendars(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading holidays of each exchange, from the latest notice of each date."""
+    return monitoring.closed_days(table(spark, folder, "exchange_notices"))
+
+
 def daily_bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected trading dates missing from each symbol's daily bars."""
-    return monitoring.daily_bar_gaps(backfill_daily_bars(spark, folder), table(spark, folder, "universe"))
+    """Expected trading dates missing from each symbol's daily bars, holidays of its exchange left out."""
+    holidays = load_assets(spark, folder).select("symbol", "exchange").join(exchange_calendars(spark, folder), "exchange")
+    return monitoring.daily_bar_gaps(backfill_daily_bars(spark, folder), table(spark, folder, "universe"), holidays)
 
 
 def news_per_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,18 +21,19 @@ DEFAULT_EVENT_TYPES = ["economique", "reglementaire"]
 DEFAULT_IMPACTS: list[str] = []
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
+def news_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of both news topics."""
     return table(spark, folder, "news_messages").where(F.col("topic").isin(*NEWS_TOPICS))
 
 
 def decode_news(spark: SparkSession, folder: str) -> DataFrame:
     """Articles of both news topics that are JSON objects, with category and ingestion time."""
-    return decode.decode_news(_messages(spark, folder)).drop("link_is_text")
+    return decode.decode_news(news_messages(spark, folder)).drop("link_is_text")
 
 
 def news_state(spark: SparkSession, folder: str, messages: DataFrame | None = None) -> DataFrame:
     """The news table keyed by link after every accepted message, with each key's arrival."""
-    source = _messages(spark, folder) if messages is None else messages
+    source = news_messages(spark, folder) if messages is None else messages
     return merge.upsert_news(None, merge.news_updates(decode.decode_news(source)))
 
 
@@ -43,7 +44,7 @@ def ingest_news_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: messages, accepted, rejected, and links whose last accepted message is on it."""
-    flags = decode.news_fields(_messages(spark, folder))
+    flags = decode.news_fields(news_messages(spark, folder))
     per_topic = (flags.groupBy("topic")
                  .agg(F.count(F.lit(1)).alias("messages"),
                       F.count(F.when(F.col("link_is_text"), 1)).alias("accepted")))

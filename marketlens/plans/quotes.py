@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators import decode, market, merge, validate
-from marketlens.plans.assets import load_assets
+from marketlens.plans.assets import known_symbols, load_assets
 from marketlens.plans.daily import current_trend
 from marketlens.plans.inputs import table
 from marketlens.session import run_folder
@@ -29,7 +29,7 @@ def quote_timestamps_utc(spark: SparkSession, folder: str) -> DataFrame:
 def checked_quotes(spark: SparkSession, folder: str, messages: DataFrame | None = None) -> DataFrame:
     """Every quote message decoded, with ts and its rejection reasons against the assets."""
     source = table(spark, folder, "quote_messages") if messages is None else messages
-    return validate.quote_checks(decode.decode_quote_fields(source), load_assets(spark, folder))
+    return validate.quote_checks(decode.decode_quote_fields(source), known_symbols(spark, folder))
 
 
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def quote_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL symbols of the quote stream that are not assets, with message counts."""
     decoded = decode.decode_quote_fields(table(spark, folder, "quote_messages")).where(F.col("symbol").isNotNull())
-    orphans = validate.mark_assets(decoded, load_assets(spark, folder)).where(~F.col("is_asset"))
+    orphans = validate.mark_assets(decoded, known_symbols(spark, folder)).where(~F.col("is_asset"))
     return (orphans.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_arrival")))
 

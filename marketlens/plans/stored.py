@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import enrich, merge
 from marketlens.plans import jobs, news
 from marketlens.session import run_folder
 from marketlens.sources.store import TableStore
 from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news, start_news_ingestion
+from marketlens.streaming.quotes import read_quotes, start_quote_ingestion
 
 
 def _store(spark: SparkSession, root: str | None) -> TableStore:
@@ -64,3 +68,42 @@ def apply_enrichment(spark: SparkSession, folder: str, root: str | None = None,
 def enrich_news_from_replies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Update stored news with their first usable reply; one row per enriched article."""
     return enrich.flatten_enrichment(_patched_news(spark, folder, root, None))
+
+
+def _fill_market_tables(spark: SparkSession, folder: str, store: TableStore) -> None:
+    """Bring assets, daily bars, measures and quotes up to date with the inputs, assets first."""
+    jobs.load_assets_job(spark, folder, store)
+    jobs.backfill_job(spark, folder, store)
+    jobs.measures_job(spark, store)
+    start_quote_ingestion(spark, f"{folder.rstrip('/')}/quote_messages.parquet", store.root, f"{store.root}/checkpoints/quotes",
+                          lambda: jobs.read_assets(spark, store)).awaitTermination()
+
+
+def rebuild_market_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fill all five tables from the raw inputs; rows per table, and how many articles are enriched.
+
+    The streams' checkpoints lie in the store, so a later run on it takes in new messages only.
+    """
+    store = _store(spark, root)
+    _fill_market_tables(spark, folder, store)
+    articles = _patched_news(spark, folder, store.root, None)
+    tables = {"assets": jobs.read_assets(spark, store), "daily_bars": jobs.read_daily_bars(spark, store),
+              "measures": jobs.read_measures(spark, store), "quotes": read_quotes(spark, store.root)}
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.lit(None).cast("long").alias("enriched"))
+              for name, df in tables.items()]
+    counts.append(articles.agg(F.lit("news").alias("table_name"), F.count(F.lit(1)).alias("rows"), F.count("metadata").alias("enriched")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def rename_symbols(spark: SparkSession, folder: str, requests: DataFrame, root: str | None = None) -> DataFrame:
+    """Bring the market tables up to date, apply ``requests(old_symbol, new_symbol)`` to them and return the report."""
+    store = _store(spark, root)
+    _fill_market_tables(spark, folder, store)
+    return jobs.rename_job(spark, store, requests)
+
+
+def delete_assets(spark: SparkSession, folder: str, symbols: DataFrame, root: str | None = None) -> DataFrame:
+    """Bring the market tables up to date, delete the assets that none of them refers to and return the report."""
+    store = _store(spark, root)
+    _fill_market_tables(spark, folder, store)
+    return jobs.delete_job(spark, store, symbols)

@@ -43,6 +43,8 @@ FEED_DOCS = _struct("feed_url string, fetched_at timestamp, http_status int, bod
 MODEL_REPLIES = _struct(
     "link string, attempt int, generated_at timestamp, model string, reply string")
 
+EXCHANGE_NOTICES = _struct("exchange string, trade_date date, status string, holiday string, published_at timestamp")
+
 INPUTS = {
     "universe": UNIVERSE,
     "feeds": FEEDS,
@@ -53,6 +55,7 @@ INPUTS = {
     "news_messages": MESSAGES,
     "feed_docs": FEED_DOCS,
     "model_replies": MODEL_REPLIES,
+    "exchange_notices": EXCHANGE_NOTICES,
 }
 
 # Keyed tables.

@@ -91,14 +91,15 @@ class QuoteBatchWriter:
 def start_quote_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                           assets: DataFrame | Callable[[], DataFrame],
                           available_now: bool = True, interval: str = "60 seconds",
-                          bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None,
+                          writer_type: type[QuoteBatchWriter] = QuoteBatchWriter) -> StreamingQuery:
     """Start the quote ingestion stream from the earliest offset, resuming from ``checkpoint``.
 
     ``available_now`` drains the backlog in micro-batches and stops; otherwise the stream
-    triggers every ``interval``.
+    triggers every ``interval``. A ``writer_type`` of its own can keep further tables current.
     """
     stream = read_topics(spark, source, [schemas.QUOTE_TOPIC], True, bootstrap_servers, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(QuoteBatchWriter(TableStore(spark, store_root), assets, stream=checkpoint))
+    writer = (stream.writeStream.foreachBatch(writer_type(TableStore(spark, store_root), assets, stream=checkpoint))
               .option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return writer.trigger(**trigger).start()
