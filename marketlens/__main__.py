@@ -40,7 +40,7 @@ JOBS = {
     "enrichment_failures": news.enrichment_failures, "pending_news": news.pending_news,
     "build_prompts": news.build_prompts, "generate_model_replies": news.generate_model_replies,
     "enrich_news_with_model": news.enrich_news_with_model,
-    "drain_pending_enrichment": news.drain_pending_enrichment, "news_feed": news.news_feed,
+    "drain_pending_enrichment": stored.drain_pending_enrichment, "news_feed": news.news_feed,
     "filter_news": news.filter_news, "filtered_news_count": news.filtered_news_count,
     "news_facets": news.news_facets, "symbol_news_impact_counts": news.symbol_news_impact_counts,
     "parse_feeds": feeds.parse_feeds, "cap_per_feed": feeds.cap_per_feed, "route_articles": feeds.route_articles,

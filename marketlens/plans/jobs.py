@@ -82,7 +82,8 @@ def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFr
     fails midway is repeated from the last commit: enriched rows are never taken again.
     Returns (link, status, run) for every article taken.
     """
-    parsed = enrich.parse_replies(replies)
+    # Both are read by every run, so they are computed once.
+    parsed, aliases = enrich.parse_replies(replies).checkpoint(), aliases.checkpoint()
     log_path = f"{store.root}/drain_log"
     run = _last_run(spark, log_path)
     while max_runs is None or run < max_runs:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import enrich, merge
 from marketlens.plans import jobs, news
-from marketlens.session import run_folder
+from marketlens.session import ensure_checkpoint_dir, run_folder
 from marketlens.sources.store import TableStore
 from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news, start_news_ingestion
 from marketlens.streaming.quotes import read_quotes, start_quote_ingestion
@@ -70,6 +70,20 @@ def enrich_news_from_replies(spark: SparkSession, folder: str, root: str | None
     return enrich.flatten_enrichment(_patched_news(spark, folder, root, None))
 
 
+def drain_pending_enrichment(spark: SparkSession, folder: str, root: str | None = None,
+                             run_size: int = news.RUN_SIZE) -> DataFrame:
+    """Ingest the news topics and enrich ``run_size`` pending articles at a time, writing after each run.
+
+    One row per article taken: whether it could be enriched, and the run that took it.
+    """
+    store = _store(spark, root)
+    ensure_checkpoint_dir(spark)
+    start_news_ingestion(spark, f"{folder.rstrip('/')}/news_messages.parquet", store.root,
+                         f"{store.root}/checkpoints/news").awaitTermination()
+    replies = spark.read.parquet(f"{folder.rstrip('/')}/model_replies.parquet")
+    return jobs.drain_enrichment_job(spark, store, replies, news.build_aliases(spark, folder), run_size)
+
+
 def _fill_market_tables(spark: SparkSession, folder: str, store: TableStore) -> None:
     """Bring assets, daily bars, measures and quotes up to date with the inputs, assets first."""
     jobs.load_assets_job(spark, folder, store)
