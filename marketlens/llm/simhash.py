@@ -154,12 +154,13 @@ def _reach(values: np.ndarray, max_bits: int) -> np.ndarray:
     little more than its size.
     """
     root = values.copy()
+    bits = values.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
     left = np.arange(len(values))
     while len(left):
         frontier = [left[0]]
         start, left = values[left[0]], left[1:]
         while frontier and len(left):
-            close = np.bitwise_count(values[left] ^ values[frontier.pop()]) <= max_bits
+            close = np.bitwise_count(bits[left] ^ bits[frontier.pop()]) <= max_bits
             root[left[close]] = start
             frontier.extend(left[close].tolist())
             left = left[~close]
