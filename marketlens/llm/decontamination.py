@@ -3,7 +3,8 @@
 Texts are rewritten so that numbers, names and units of measure become typed placeholders. Windows of
 five template words are joined by hash with those of the benchmark. A passage that holds enough of an
 item's windows counts as a leak if its placeholders are filled consistently: what stood for one value of
-the item stands for one value throughout the passage.
+the item stands for one value throughout the passage. Texts are also read in lower case, where names are
+plain words, so that a passage is found whatever its case.
 """
 
 from __future__ import annotations
@@ -24,15 +25,34 @@ UNITS = ("km/h", "mph", "km", "cm", "mm", "m", "miles", "mile", "feet", "foot",
          "kg", "g", "mg", "pounds", "pound", "lbs", "lb", "ounces", "ounce", "oz", "tons", "ton", "litres", "liters", "l", "ml",
          "gallons", "gallon", "hours", "hour", "h", "minutes", "minute", "min", "seconds", "second", "s", "days", "day",
          "weeks", "week", "months", "month", "years", "year", "dollars", "dollar", "euros", "euro", "cents", "cent", "percent")
+#: Words that begin sentences and are no names, in English, German, French and Spanish.
+OPENERS = ("A", "An", "The", "This", "That", "These", "Those", "There", "Here", "I", "You", "He", "She", "It", "We", "They", "My",
+           "Your", "His", "Her", "Its", "Our", "Their", "How", "What", "When", "Where", "Which", "Who", "Whose", "Why", "If", "In",
+           "On", "At", "By", "For", "From", "To", "With", "After", "Before", "During", "Each", "Every", "All", "Some", "Both",
+           "And", "But", "Or", "So", "Then", "As", "While", "Is", "Are", "Was", "Were", "Do", "Does", "Did", "Can", "Let", "Find",
+           "Der", "Die", "Das", "Ein", "Eine", "Er", "Sie", "Es", "Wir", "Ich", "Wie", "Was", "Wer", "Wo", "Wann", "Wenn", "Im",
+           "Le", "La", "Les", "Un", "Une", "Il", "Elle", "Ils", "Nous", "Je", "Combien", "Quel", "Quelle", "Si", "El", "Los",
+           "Las", "Una", "Cuando", "Como", "En", "De")
 #: Slots are marked by letters that never begin a word of their own: a control character and the type.
 NUMBER, NAME, UNIT = "\x01n", "\x01w", "\x01u"
 
 
 def marked(text: Column) -> Column:
-    """The text with a mark before each number, name and unit; a name is a capital within a sentence."""
-    number = F.regexp_replace(F.translate(text, "\x01", " "), r"(?<![\p{L}\p{N}])\p{Nd}+(?:[.,]\p{Nd}+)*", f"{NUMBER}$0")
-    unit = F.regexp_replace(number, rf"({NUMBER}\S*[ -]?)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
-    return F.regexp_replace(unit, r"(?<=[\p{Ll},;] )\p{Lu}", f"{NAME}$0")
+    """The text with a mark before each number, name and unit; white space of any kind and length counts alike.
+
+    Names are capitalised words that are no usual opening of a sentence. Words in capitals are names only
+    within a sentence.
+    """
+    spaced = F.regexp_replace(F.translate(text, "\x01", " "), r"(?:[\s\p{Z}&&[^ ]]| (?=[\s\p{Z}]))[\s\p{Z}]*", " ")
+    number = F.regexp_replace(spaced, r"(?<![\p{L}\p{N}])\p{Nd}+(?:[.,]\p{Nd}+)*", f"{NUMBER}$0")
+    unit = F.regexp_replace(number, rf"({NUMBER}\S*[ -]?)((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
+    return F.regexp_replace(unit, r"(?=\p{Lu})(?<![\p{L}\p{N}\x01])(?:(?<=[\p{Ll},;] )|(?=\p{Lu}\p{Ll}))"
+                            rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{N}}]))\p{{Lu}}", f"{NAME}$0")
+
+
+def readings(text: Column) -> Column:
+    """The marked text as written and in lower case, where names are words like others."""
+    return F.array(marked(text), marked(F.lower(text)))
 
 
 def words(marked_text: Column) -> Column:
@@ -65,27 +85,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMIL
                item_text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: one row ``doc_id, item_id, similarity, slots, consistent``.
 
-    ``similarity`` is the share of the item's template windows that the document has, ``least`` or more.
+    ``similarity`` is the share of the item's template windows that the document has, ``least`` or more,
+    in the reading that finds most.
     ``slots`` counts the values compared and ``consistent`` those that keep their counterpart; fewer than
     a share of ``least`` of them rejects the pair. Items of fewer words than a window are found only as a
     whole text. Null and empty texts on either side match nothing; repeated rows count once; rows with a
     null id are never reported. Empty tables give no rows; further columns are ignored.
     """
-    items = benchmark.select(F.col(item_column).alias("item_id"), marked(F.col(item_text_column)).alias("m")).where("item_id is not null")
-    item_windows = materialize(items.select("item_id", F.posexplode(_hashes(template(F.col("m")), window)).alias("place", "hash")), "item-windows")
-    sizes = item_windows.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(readings(F.col(item_text_column))).alias("reading", "m")).where(
+        "item_id is not null")
+    item_windows = materialize(items.select("item_id", "reading", F.explode(_hashes(template(F.col("m")), window)).alias("hash")).distinct(), "item-windows")
+    sizes = item_windows.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("windows"))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     wanted = broadcast_within(item_windows.select("hash").distinct(), BROADCAST_WINDOWS)
+    held = F.concat(*(_hashes(template(m), window) for m in (marked(F.col("text")), marked(F.lower("text")))))
     # Only hashes that the benchmark has leave the scan; items are looked up for those few.
     hits = materialize(
-        texts.select("doc_id", F.explode(F.array_distinct(_hashes(template(marked(F.col("text"))), window))).alias("hash"))
+        texts.select("doc_id", F.explode(F.array_distinct(held)).alias("hash"))
         .join(wanted, "hash", "left_semi").distinct(), "window-hits")
-    alike = (hits.join(item_windows.select("item_id", "hash").distinct(), "hash")
-             .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("found")).join(sizes, "item_id")
+    alike = (hits.join(item_windows, "hash")
+             .groupBy("doc_id", "item_id", "reading").agg(F.count(F.lit(1)).alias("found")).join(sizes, ["item_id", "reading"])
              .withColumn("similarity", F.col("found") / F.col("windows")).where(F.col("similarity") >= least))
-    alike = materialize(alike.select("doc_id", "item_id", "similarity"), "template-pairs")
-    return (alike.join(_slots(texts, items, alike, window), ["doc_id", "item_id"], "left")
-            .na.fill(0, ["slots", "consistent"]).where(F.col("consistent") >= F.col("slots") * least))
+    alike = materialize(alike.select("doc_id", "item_id", "reading", "similarity"), "template-pairs")
+    leaks = (alike.join(_slots(texts, items, alike, window), ["doc_id", "item_id", "reading"], "left")
+             .na.fill(0, ["slots", "consistent"]).where(F.col("consistent") >= F.col("slots") * least))
+    return leaks.groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("similarity", "slots", "consistent")).alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def _slots(texts: DataFrame, items: DataFrame, pairs: DataFrame, window: int) -> DataFrame:
@@ -94,22 +119,24 @@ def _slots(texts: DataFrame, items: DataFrame, pairs: DataFrame, window: int) ->
     Windows of one passage lie equally far from those of the item, so each copy of an item within a
     document is judged by itself and the best copy counts.
     """
-    def windows(rows: DataFrame, key: str, side: str) -> DataFrame:
-        spread = rows.select(key, words(F.col("m")).alias("w"), _hashes(template(F.col("m")), window).alias("h"))
-        placed = spread.select(key, "w", F.posexplode("h").alias(f"{side}_at", "hash"))
-        return placed.select(key, f"{side}_at", "hash", F.slice("w", F.col(f"{side}_at") + 1, window).alias(side))
+    def windows(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
+        spread = rows.select(*keys, words(F.col("m")).alias("w"), _hashes(template(F.col("m")), window).alias("h"))
+        placed = spread.select(*keys, "w", F.posexplode("h").alias(f"{side}_at", "hash"))
+        return placed.select(*keys, f"{side}_at", "hash", F.slice("w", F.col(f"{side}_at") + 1, window).alias(side))
 
+    pair = ["doc_id", "item_id", "reading"]
     with_slots = items.where(F.col("m").contains("\x01"))
-    named = pairs.join(with_slots.select("item_id").distinct(), "item_id", "left_semi")
+    named = pairs.join(with_slots.select("item_id", "reading").distinct(), ["item_id", "reading"], "left_semi")
     # Written first: else the windows of every text are computed to see whether they have any.
     holders = broadcast_within(named.select("doc_id").distinct(), BROADCAST_IDS)
-    held = materialize(texts.join(holders, "doc_id", "left_semi"), "slot-texts").select("doc_id", marked(F.col("text")).alias("m"))
-    both = (windows(held, "doc_id", "theirs").join(windows(with_slots, "item_id", "ours"), "hash")
-            .join(named, ["doc_id", "item_id"], "left_semi"))
-    values = both.select("doc_id", "item_id", (F.col("theirs_at") - F.col("ours_at")).alias("shift"),
+    held = materialize(texts.join(holders, "doc_id", "left_semi"), "slot-texts").select(
+        "doc_id", F.explode(readings(F.col("text"))).alias("m"))
+    both = (windows(held, ["doc_id"], "theirs").join(windows(with_slots, ["item_id", "reading"], "ours"), "hash")
+            .join(named, pair, "left_semi"))
+    values = both.select(*pair, (F.col("theirs_at") - F.col("ours_at")).alias("shift"),
                          F.explode(F.arrays_zip("ours", "theirs")).alias("v")).where(F.col("v.ours").startswith("\x01"))
-    mapped = values.groupBy("doc_id", "item_id", "shift", "v.ours").agg(F.countDistinct("v.theirs").alias("n"))
-    copies = mapped.groupBy("doc_id", "item_id", "shift").agg(
+    mapped = values.groupBy(*pair, "shift", "v.ours").agg(F.countDistinct("v.theirs").alias("n"))
+    copies = mapped.groupBy(*pair, "shift").agg(
         F.count(F.lit(1)).alias("slots"), F.count_if(F.col("n") == 1).alias("consistent"))
-    return copies.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("slots", "consistent"), F.struct(
-        F.col("consistent") / F.col("slots"), "slots")).alias("best")).select("doc_id", "item_id", "best.*")
+    return copies.groupBy(*pair).agg(F.max_by(F.struct("slots", "consistent"), F.struct(
+        F.col("consistent") / F.col("slots"), "slots")).alias("best")).select(*pair, "best.*")
