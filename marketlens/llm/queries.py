@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, embeddings, licenses, mixing, personal_data, quality, secret_scan, simhash, urls,
-                            warc)
+from marketlens.llm import (decontamination, embeddings, licenses, mixing, personal_data, quality, secret_scan, sharding, simhash,
+                            urls, warc, whitening)
 from marketlens.session import run_folder
 
 
@@ -93,3 +93,18 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document enter a mix of sources with weights 1, 2 and 3 in turn."""
     mix = mixing.mix_sources(read(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whiten(read(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight equal shards, and its shard if a ninth is added.
+
+    The law ``key`` holds: id and shards alone decide, and a new shard takes documents only into itself.
+    """
+    tree = sharding.even_tree(8)
+    return sharding.shard_documents(read(spark, folder, "documents"), tree, sharding.grown(tree)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
