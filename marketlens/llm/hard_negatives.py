@@ -74,20 +74,26 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _search(anchors: DataFrame, candidates: DataFrame, part: Column, same_label: bool, count: int) -> DataFrame:
+def _search(anchors: DataFrame, candidates: DataFrame, same_label: bool, count: int) -> DataFrame:
     """The best candidates of each anchor and window: ``anchor_id, window, id, score, place``.
 
-    ``anchors`` has arrays ``windows, low, high``. Anchors meet the candidates of their ``part``; both are dealt
-    into blocks by hash, and each pair of blocks is one group, so no group grows with the input.
+    ``anchors`` has arrays ``windows, low, high``. Anchors meet the candidates of their own label, or all candidates
+    and keep those of other labels. Both sides are dealt into blocks by hash, and each pair of blocks is one group,
+    so no group grows with the input.
     """
-    blocks = lambda rows, name: rows.groupBy(part.alias("part")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    grid = materialize(blocks(anchors, "_anchor_blocks").join(blocks(candidates, "_blocks"), "part"), "negative-grid")
+    if same_label:
+        blocks = lambda rows, name: rows.groupBy(F.col("label").alias("part")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+        grid = materialize(blocks(anchors, "_anchor_blocks").join(blocks(candidates, "_blocks"), "part"), "negative-grid")
+        sized = lambda rows: rows.withColumn("part", F.col("label")).join(grid, "part")
+    else:
+        whole = {"part": F.lit(0), "_anchor_blocks": F.lit(anchors.count() // BLOCK + 1), "_blocks": F.lit(candidates.count() // BLOCK + 1)}
+        sized = lambda rows: rows.withColumns(whole)
     place = lambda blocks: F.pmod(F.xxhash64(F.lit("block"), "id"), blocks).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    left = anchors.withColumn("part", part).join(grid, "part").select(
+    left = sized(anchors).select(
         "part", place(F.col("_anchor_blocks")).alias("anchor_block"), every("_blocks").alias("block"), F.col("id").alias("anchor_id"),
         F.col("label").alias("anchor_label"), F.col("x").alias("anchor"), "windows", "low", "high")
-    right = candidates.withColumn("part", part).join(grid, "part").select(
+    right = sized(candidates).select(
         "part", place(F.col("_blocks")).alias("block"), every("_anchor_blocks").alias("anchor_block"), "id", "label", "x")
 
     def meet(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
@@ -138,15 +144,15 @@ def find_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
                             F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))).alias("row")).select("id", "row.*"), "negative-rows")
     anchors = rows.where("is_anchor")
     any_score = anchors.withColumns({"windows": F.array(F.lit(0).cast("long")), "low": F.array(F.lit(-ANY_SCORE)), "high": F.array(F.lit(ANY_SCORE))})
-    alike = materialize(_search(any_score, rows, F.col("label"), True, positives).select(
+    alike = materialize(_search(any_score, rows, True, positives).select(
         "anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
 
     low, high = between
     windows = alike.where("positive_score >= 0").groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(
         F.col("positive_id").alias("windows"), F.expr(f"({low} * positive_score + 99) div 100").alias("low"),
         F.expr(f"{high} * positive_score div 100").alias("high"))).alias("w"))
-    asking = anchors.join(windows, "id").select("id", "label", "x", "w.windows", "w.low", "w.high")
-    found = _search(asking, rows, F.lit(0), False, negatives)
+    asking = materialize(anchors.join(windows, "id").select("id", "label", "x", "w.windows", "w.low", "w.high"), "negative-windows")
+    found = _search(asking, rows, False, negatives)
     return (found.withColumnRenamed("window", "positive_id").join(alike, ["anchor_id", "positive_id"])
             .select("anchor_id", "positive_id", F.col("place").alias("rank"), F.col("id").alias("negative_id"),
                     "positive_score", F.col("score").alias("negative_score")))

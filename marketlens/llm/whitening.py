@@ -98,7 +98,7 @@ def whiten(vectors: DataFrame, components: int = 8, count_copies: bool = True, s
         return empty
     explained = variances[kept] / variances.sum()
 
-    apart = F.zip_with("x", F.array(*(F.lit(int(s)) for s in sums)), lambda x, s: (F.lit(n) * x - s).cast("decimal(19,0)"))
+    apart = F.zip_with("x", F.array(*(F.lit(int(s)) for s in sums)), lambda x, s: (x.cast("long") * n - s).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
     whitened = materialize(classes.select("x", "copies", "weight", deviation.alias("deviation"),
                                           _projected(F.col("x"), mean, axes[:, kept] / np.sqrt(variances[kept])).alias("z")), "whitened")

@@ -64,9 +64,9 @@ def test_whitened_components_match_a_direct_solution(spark, monkeypatch, count_c
     draw = np.random.default_rng(6)
     made = clustered(draw, 300) + [[0.25] * 8] * 200
     rows = [(i, 0, v) for i, v in enumerate(made)] + [(None, None, made[1])]
-    found = whitening.whiten(vectors(spark, rows + [(900 + i, 1, v) for i, v in enumerate([*ODD, []])]), 5, count_copies).collect()
+    found = whitening.whiten(vectors(spark, rows + [(900 + i, 1, v) for i, v in enumerate([*ODD, []])]), 5, count_copies, offset=9_000_000).collect()
     assert len(found) == 5 * len(rows)
-    x = np.floor(np.array([v for _, _, v in rows]) * 1024).astype(int) + 100_000
+    x = np.floor(np.array([v for _, _, v in rows]) * 1024).astype(int) + 9_000_000
     fit = x if count_copies else np.unique(x, axis=0)
     n, total = len(fit), fit.sum(axis=0)
     values, axes = np.linalg.eigh(np.cov(fit.T, bias=True))
