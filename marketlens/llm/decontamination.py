@@ -9,6 +9,8 @@ plain words, so that a passage is found whatever its case.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,49 +37,56 @@ OPENERS = ("A", "An", "The", "This", "That", "These", "Those", "There", "Here",
            "Las", "Una", "Cuando", "Como", "En", "De")
 #: Slots are marked by letters that never begin a word of their own: a control character and the type.
 NUMBER, NAME, UNIT = "\x01n", "\x01w", "\x01u"
+#: Stands for a point or comma within a number.
+POINT = "\x02"
 
 
-def marked(text: Column) -> Column:
-    """The text with a mark before each number, name and unit; white space of any kind and length counts alike.
+def tokens(text: Column) -> Column:
+    """Lower-case words, with a mark before each number, name and unit; null for a null text.
 
-    Names are capitalised words that are no usual opening of a sentence. Words in capitals are names only
-    within a sentence.
+    White space of any kind counts alike, and so does punctuation outside numbers. Names are capitalised words
+    that are no usual opening of a sentence. Words in capitals are names only within a sentence.
     """
-    spaced = F.regexp_replace(F.translate(text, "\x01", " "), r"(?:[\s\p{Z}&&[^ ]]| (?=[\s\p{Z}]))[\s\p{Z}]*", " ")
-    number = F.regexp_replace(spaced, r"(?<![\p{L}\p{N}])\p{Nd}+(?:[.,]\p{Nd}+)*", f"{NUMBER}$0")
-    unit = F.regexp_replace(number, rf"({NUMBER}\S*[ -]?)((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
-    return F.regexp_replace(unit, r"(?=\p{Lu})(?<![\p{L}\p{N}\x01])(?:(?<=[\p{Ll},;] )|(?=\p{Lu}\p{Ll}))"
-                            rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{N}}]))\p{{Lu}}", f"{NAME}$0")
+    # A mark that the text itself holds counts as white space.
+    clean = F.when(text.rlike("[\x01\x02]"), F.translate(text, "\x01\x02", "  ")).otherwise(text)
+    joined = F.regexp_replace(clean, r"[.,](?<=\p{Nd}.)(?=\p{Nd})", POINT)
+    number = F.regexp_replace(joined, rf"\p{{Nd}}(?<![\p{{L}}\p{{N}}{POINT}].)[\p{{Nd}}{POINT}]*+", f"{NUMBER}$0")
+    unit = F.regexp_replace(number, rf"({NUMBER}[\p{{Nd}}{POINT}]++(?:-|[\s\p{{Z}}]*+))((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
+    name = F.regexp_replace(unit, r"\p{Lu}(?<![\p{L}\p{N}\x01].)(?:(?=\p{Ll})|(?<=[\p{Ll},;][\s\p{Z}]{1,20}.))"
+                                  rf"(?<!(?=(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{N}}])).)", f"{NAME}$0")
+    return F.array_remove(F.split(F.lower(name), rf"[^a-z0-9\x01{POINT}\p{{L}}\p{{N}}]++"), "")
 
 
-def readings(text: Column) -> Column:
-    """The marked text as written and in lower case, where names are words like others."""
-    return F.array(marked(text), marked(F.lower(text)))
+def without_names(words: Column) -> Column:
+    """The words as a text in lower case would give them, where names are words like others."""
+    return F.transform(words, lambda w: F.when(w.startswith(NAME), F.substring(w, 3, 1 << 30)).otherwise(w))
 
 
-def words(marked_text: Column) -> Column:
-    """Lower-case words with their marks; punctuation separates words, but not the digits of a number."""
-    plain = F.regexp_replace(F.lower(marked_text), r"[^\p{L}\p{N}\x01]+", " ")
-    return F.filter(F.split(plain, " "), lambda w: w != "")
+def template(words: Column, names: bool = True) -> Column:
+    """The hash of each word, or of its type alone where it is marked; without ``names`` those are words like others."""
+    def of(word: Column) -> Column:
+        value = F.when(word.startswith(NAME), F.substring(word, 3, 1 << 30)) if not names else F
+        return F.xxhash64(value.when(word.startswith("\x01"), F.substring(word, 1, 2)).otherwise(word))
 
+    return F.transform(words, of)
 
-def template(marked_text: Column) -> Column:
-    """The words with every marked value replaced by its type alone."""
-    return words(F.regexp_replace(marked_text, r"(\x01[nwu])[\p{L}\p{N}]*(?:[.,]\p{N}+)*", "$1"))
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used: as the variable of a transform."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-def _hashes(tokens: Column, window: int) -> Column:
-    """The hash of each window, or of all words where they are fewer; none for a text without words.
 
-    The words are bound to a variable through a one-element array, so that they are computed once and
-    not for every window.
-    """
-    def of(words: Column) -> Column:
-        last = F.greatest(F.size(words) - window + 1, F.lit(1))
-        return F.when(F.size(words) > 0, F.transform(
-            F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, window))))
+def _hashes(words: Column, window: int, names: bool = True) -> Column:
+    """The hash of each template window, or of all words where they are fewer; none for a text without words."""
+    def of(parts: Column) -> Column:
+        last = F.greatest(F.size(parts) - window + 1, F.lit(1))
+        return F.when(F.size(parts) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(parts, i, window))))
+
+    return _bound(template(words, names), of)
+
 
-    return F.element_at(F.transform(F.array(tokens), of), 1)
+def _readings(words: Column) -> Column:
+    return _bound(words, lambda w: F.array(w, without_names(w)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY, window: int = WINDOW,
@@ -92,13 +101,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMIL
     whole text. Null and empty texts on either side match nothing; repeated rows count once; rows with a
     null id are never reported. Empty tables give no rows; further columns are ignored.
     """
-    items = benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(readings(F.col(item_text_column))).alias("reading", "m")).where(
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.posexplode(_readings(tokens(F.col(item_text_column)))).alias("reading", "w")).where(
         "item_id is not null")
-    item_windows = materialize(items.select("item_id", "reading", F.explode(_hashes(template(F.col("m")), window)).alias("hash")).distinct(), "item-windows")
+    item_windows = materialize(items.select("item_id", "reading", F.explode(_hashes(F.col("w"), window)).alias("hash")).distinct(), "item-windows")
     sizes = item_windows.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("windows"))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     wanted = broadcast_within(item_windows.select("hash").distinct(), BROADCAST_WINDOWS)
-    held = F.concat(*(_hashes(template(m), window) for m in (marked(F.col("text")), marked(F.lower("text")))))
+    held = _bound(tokens(F.col("text")), lambda w: F.concat(_hashes(w, window), _hashes(w, window, names=False)))
     # Only hashes that the benchmark has leave the scan; items are looked up for those few.
     hits = materialize(
         texts.select("doc_id", F.explode(F.array_distinct(held)).alias("hash"))
@@ -117,20 +126,20 @@ def _slots(texts: DataFrame, items: DataFrame, pairs: DataFrame, window: int) ->
     """For pairs with placeholders: how many item values there are, and how many map to a single value.
 
     Windows of one passage lie equally far from those of the item, so each copy of an item within a
-    document is judged by itself and the best copy counts.
+    document is judged by itself. The copy that covers most values counts, and of equal ones the most consistent.
     """
     def windows(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
-        spread = rows.select(*keys, words(F.col("m")).alias("w"), _hashes(template(F.col("m")), window).alias("h"))
+        spread = rows.select(*keys, "w", _hashes(F.col("w"), window).alias("h"))
         placed = spread.select(*keys, "w", F.posexplode("h").alias(f"{side}_at", "hash"))
         return placed.select(*keys, f"{side}_at", "hash", F.slice("w", F.col(f"{side}_at") + 1, window).alias(side))
 
     pair = ["doc_id", "item_id", "reading"]
-    with_slots = items.where(F.col("m").contains("\x01"))
+    with_slots = items.where(F.exists("w", lambda w: w.startswith("\x01")))
     named = pairs.join(with_slots.select("item_id", "reading").distinct(), ["item_id", "reading"], "left_semi")
     # Written first: else the windows of every text are computed to see whether they have any.
     holders = broadcast_within(named.select("doc_id").distinct(), BROADCAST_IDS)
     held = materialize(texts.join(holders, "doc_id", "left_semi"), "slot-texts").select(
-        "doc_id", F.explode(readings(F.col("text"))).alias("m"))
+        "doc_id", F.explode(_readings(tokens(F.col("text")))).alias("w"))
     both = (windows(held, ["doc_id"], "theirs").join(windows(with_slots, ["item_id", "reading"], "ours"), "hash")
             .join(named, pair, "left_semi"))
     values = both.select(*pair, (F.col("theirs_at") - F.col("ours_at")).alias("shift"),
@@ -138,5 +147,4 @@ def _slots(texts: DataFrame, items: DataFrame, pairs: DataFrame, window: int) ->
     mapped = values.groupBy(*pair, "shift", "v.ours").agg(F.countDistinct("v.theirs").alias("n"))
     copies = mapped.groupBy(*pair, "shift").agg(
         F.count(F.lit(1)).alias("slots"), F.count_if(F.col("n") == 1).alias("consistent"))
-    return copies.groupBy(*pair).agg(F.max_by(F.struct("slots", "consistent"), F.struct(
-        F.col("consistent") / F.col("slots"), "slots")).alias("best")).select(*pair, "best.*")
+    return copies.groupBy(*pair).agg(F.max(F.struct("slots", "consistent")).alias("best")).select(*pair, "best.*")
