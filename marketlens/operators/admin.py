@@ -65,3 +65,25 @@ def delete_assets(assets: DataFrame, symbols: DataFrame, facts: list[DataFrame])
                       .when(F.col("_ref").isNotNull(), F.lit("blocked")).otherwise(F.lit("deleted")).alias("status")))
     deleted = report.where(F.col("status") == "deleted").select("symbol")
     return report, assets.join(deleted, "symbol", "left_anti")
+
+
+def current_symbols(df: DataFrame, renames: DataFrame) -> DataFrame:
+    """Rows under the present symbols of their assets; ``renames(symbol, name)`` lists the renamed ones."""
+    return _mapped(df, renames.select(F.col("symbol").alias("_from"), F.col("name").alias("_to")))
+
+
+def stored_symbols(df: DataFrame, renames: DataFrame) -> DataFrame:
+    """Rows under the symbols that the stored tables use, whichever of an asset's symbols they came with."""
+    return _mapped(df, renames.select(F.col("name").alias("_from"), F.col("symbol").alias("_to")))
+
+
+def _mapped(df: DataFrame, pairs: DataFrame) -> DataFrame:
+    return df.join(pairs, df["symbol"] == pairs["_from"], "left").withColumn("symbol", F.coalesce("_to", "symbol")).select(*df.columns)
+
+
+def extended_renames(renames: DataFrame, report: DataFrame) -> DataFrame:
+    """``renames`` after the requests that ``report`` accepted. An asset renamed back needs no entry."""
+    accepted = report.where(F.col("status") == "renamed").select(F.col("old_symbol").alias("_old"), F.col("new_symbol").alias("_new"))
+    both = renames.join(accepted, renames["name"] == accepted["_old"], "full_outer")
+    return (both.select(F.coalesce("symbol", "_old").alias("symbol"), F.coalesce("_new", "name").alias("name"))
+            .where(F.col("symbol") != F.col("name")))

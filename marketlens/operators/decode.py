@@ -17,8 +17,8 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_quote_fields(messages: DataFrame) -> DataFrame:
-    """Envelope columns plus the seven quote fields and the facts validation needs.
+def decode_quote_fields(messages: DataFrame, *carry: str) -> DataFrame:
+    """Envelope columns plus the seven quote fields and the facts validation needs; ``carry`` is passed through.
 
     A value that is not exactly one JSON object gives NULL in all seven fields; a missing
     field, JSON null or a value of the wrong type gives NULL in that field. Unknown fields
@@ -26,14 +26,17 @@ def decode_quote_fields(messages: DataFrame) -> DataFrame:
     """
     # The parsed value is its own column, so each message is parsed once for all fields.
     parsed = J.with_strict_object(messages.select(
-        "topic", "partition", "offset", "timestamp", message_text(F.col("value")).alias("_value")), F.col("_value"), "_obj")
+        "topic", "partition", "offset", "timestamp", *carry, message_text(F.col("value")).alias("_value")), F.col("_value"), "_obj")
     obj, at = F.col("_obj"), J.IN_ARRAY
     volume_kind = J.field_type(obj, "volume", at)
-    # The parser drops zeros after the point, so 12345.0 is told from 12345 by its text.
-    whole = F.col("_value").rlike(r'"volume"\s*:\s*-?\d+\s*[,}]') & J.is_integer_type(volume_kind)
+    # The parser drops zeros after the point, so 12345.0 is told from 12345 by its text. A flat object without
+    # escapes has it behind the only "volume"; for others the field is looked up.
+    flat = F.col("_value").rlike(r'^[^{\\]*\{[^{\\]*$')
+    text = F.when(flat, F.regexp_extract("_value", r'"volume"\s*:\s*([^\s,}]+)', 1)).otherwise(F.get_json_object("_value", "$.volume"))
+    whole = J.is_integer_type(volume_kind) & text.rlike(r"^-?\d+$")
     volume = F.when(whole, J.integer_field(obj, "volume", at))
     return parsed.select(
-        "topic", "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "timestamp", *carry,
         obj.isNotNull().alias("is_object"),
         J.string_field(obj, "symbol", at).alias("symbol"),
         J.string_field(obj, "timestamp", at).alias("quote_time"),

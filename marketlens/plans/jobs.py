@@ -1,200 +1,185 @@
-"""Batch jobs that write the keyed tables through the table store.
+"""Batch jobs that write the keyed tables.
 
-Each job reads what it needs, writes rejected rows to a quarantine folder with their reasons,
-and publishes the table in one commit. Rerunning a job on the same input publishes the same
-rows, so replays are harmless.
+Each job keeps what it refuses, with its reasons, from all of its runs. Running a job again on the same input
+changes nothing. Tables hold assets under the symbols they were first loaded with; a small table of renames gives
+their present ones, and every reader here applies it.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.operators import enrich, measures, merge, news
+from marketlens.functions.prompts import chat_messages
+from marketlens.operators import admin, enrich, measures, merge, news
+from marketlens.operators.ordering import with_position
 from marketlens.plans import assets as asset_plans
 from marketlens.plans import daily as daily_plans
-from marketlens.sources.store import TableStore, _Hadoop
-from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news
+from marketlens.sources.keyed import KeyedTables
+from marketlens.streaming.news import ENRICHMENT, STORED_NEWS, read_enrichment
+from marketlens.streaming.quotes import read_quotes, read_renames
 
 STORED_ASSETS = T.StructType(schemas.ASSETS.fields + [T.StructField("last_fetched_at", T.TimestampType())])
 STORED_BARS = T.StructType(schemas.DAILY_BARS.fields + [T.StructField("fetched_at", T.TimestampType())])
+ANSWERS = T.StructType([schemas.MODEL_REPLIES[name] for name in ("link", "attempt", "generated_at", "reply")])
+#: Enrichment runs whose articles lie in one partition of the queue.
+RUNS_PER_RANGE = 500
 
 
 def _year(df: DataFrame):
     return F.year("trade_date").cast("string")
 
 
-def load_assets_job(spark: SparkSession, folder: str, store: TableStore) -> int:
+def _keep_distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).distinct()
+
+
+def load_assets_job(spark: SparkSession, folder: str, store: KeyedTables) -> None:
     """Merge the profile snapshots into the assets table; quarantine over-long snapshots."""
     checked = asset_plans.checked_snapshots(spark, folder)
-    (checked.where(F.size("reasons") > 0)
-     .write.mode("overwrite").parquet(f"{store.root}/asset_rejects"))
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    since = store.version("assets")
-    current = store.read("assets", STORED_ASSETS) if since else None
-    merged = merge.upsert_assets(current, accepted)
-    return store.publish("assets", merged.select(*STORED_ASSETS.fieldNames()), replace_all=True, since=since)
+    rejected = checked.where(F.size("reasons") > 0)
+    store.upsert("asset_rejects", rejected, rejected.schema, _keep_distinct)
+    accepted = admin.stored_symbols(checked.where(F.size("reasons") == 0).drop("reasons"), read_renames(spark, store.root))
+    store.upsert("assets", accepted, STORED_ASSETS, merge.upsert_assets)
 
 
-def read_assets(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The stored assets table without its replay marker."""
+def stored_assets(store: KeyedTables) -> DataFrame:
+    """The assets under the symbols of the stored tables, for checking what is loaded into them."""
     return store.read("assets", STORED_ASSETS).select(*schemas.ASSETS.fieldNames())
 
 
-def backfill_job(spark: SparkSession, folder: str, store: TableStore) -> int:
+def read_assets(spark: SparkSession, store: KeyedTables) -> DataFrame:
+    """The assets table under present symbols, without its replay marker."""
+    return admin.current_symbols(stored_assets(store), read_renames(spark, store.root))
+
+
+def backfill_job(spark: SparkSession, folder: str, store: KeyedTables) -> None:
     """Upsert tracked vendor daily bars into daily_bars (partitioned by year); quarantine
     rows of unknown symbols or out-of-range prices with their reason."""
     checked = daily_plans.checked_history(spark, folder)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store.root}/daily_bar_rejects")
-    updates = checked.where(F.col("reason").isNull()).drop("reason")
-    # Partition keys only: the years the backfill touches, a handful of values.
-    years = [r[0] for r in updates.select(_year(updates)).distinct().collect()]
-    since = store.version("daily_bars")
-    current = store.read("daily_bars", STORED_BARS, years) if since else None
-    return store.publish("daily_bars", merge.upsert_daily_bars(current, updates), _year, since=since)
+    rejected = checked.where(F.col("reason").isNotNull())
+    store.upsert("daily_bar_rejects", rejected, rejected.schema, _keep_distinct, _year)
+    updates = admin.stored_symbols(checked.where(F.col("reason").isNull()).drop("reason"), read_renames(spark, store.root))
+    store.upsert("daily_bars", updates, STORED_BARS, merge.upsert_daily_bars, _year)
 
 
-def read_daily_bars(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The stored daily_bars table without the fetch time of each row."""
-    return store.read("daily_bars", STORED_BARS).select(*schemas.DAILY_BARS.fieldNames())
+def read_daily_bars(spark: SparkSession, store: KeyedTables) -> DataFrame:
+    """The daily_bars table under present symbols, without the fetch time of each row."""
+    rows = store.read("daily_bars", STORED_BARS).select(*schemas.DAILY_BARS.fieldNames())
+    return admin.current_symbols(rows, read_renames(spark, store.root))
 
 
-def measures_job(spark: SparkSession, store: TableStore) -> int:
+def measures_job(spark: SparkSession, store: KeyedTables) -> None:
     """Recompute the measures of every stored bar and replace the measures table; only
     symbols present in the assets table are kept, so every row refers to an asset."""
-    bars = read_daily_bars(spark, store).join(read_assets(spark, store).select("symbol"), "symbol", "left_semi")
-    return store.publish("measures", measures.compute_measures(bars), _year, replace_all=True)
+    bars = store.read("daily_bars", STORED_BARS).join(stored_assets(store).select("symbol"), "symbol", "left_semi")
+    store.replace("measures", measures.compute_measures(bars.select(*schemas.DAILY_BARS.fieldNames())), _year)
+
+
+def read_measures(spark: SparkSession, store: KeyedTables) -> DataFrame:
+    """The stored measures table under present symbols."""
+    return admin.current_symbols(store.read("measures", schemas.MEASURES), read_renames(spark, store.root))
+
+
+def _untried(spark: SparkSession, store: KeyedTables) -> DataFrame:
+    """Stored articles that no enrichment run has taken."""
+    return store.read("news", STORED_NEWS).join(read_enrichment(spark, store.root).select("link"), "link", "left_anti")
 
 
-def read_measures(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The stored measures table."""
-    return store.read("measures", schemas.MEASURES)
+def enrich_pending_job(spark: SparkSession, store: KeyedTables, results: DataFrame, now: datetime | None = None) -> None:
+    """Add ``results`` to the stored articles that have no enrichment yet; enriched ones keep theirs."""
+    enriched = read_enrichment(spark, store.root).where(F.col("metadata").isNotNull())
+    new = (results.join(store.read("news", STORED_NEWS).select("link"), "link", "left_semi").join(enriched.select("link"), "link", "left_anti")
+           .withColumns({"enriched_at": F.col("enriched_at") if now is None else F.lit(now).cast("timestamp"), "run": F.lit(None).cast("int")})
+           .select(*ENRICHMENT.fieldNames()).checkpoint())
+    if not new.isEmpty():
+        store.write_partition("enrichment", new, uuid.uuid4().hex)
 
 
-def drain_enrichment_job(spark: SparkSession, store: TableStore, replies: DataFrame, aliases: DataFrame,
+def _range(run: int) -> str:
+    return str(run // RUNS_PER_RANGE)
+
+
+def _last_run(rows: DataFrame) -> int:
+    return rows.agg(F.max("run")).first()[0] or 0
+
+
+def queue_pending_job(spark: SparkSession, store: KeyedTables, replies: DataFrame, aliases: DataFrame, run_size: int, after: int) -> None:
+    """Put the untried articles into the queue in link order, ``run_size`` a run, with what their replies say."""
+    ranked = with_position(_untried(spark, store).select("link"), [F.col("link")])
+    results = enrich.enrichment_results(enrich.parse_replies(replies), aliases)
+    queue = ranked.join(results, "link", "left").withColumn("run", (F.lit(after) + F.ceil(F.col("position") / run_size)).cast("int"))
+    store.replace("enrichment_queue", queue.select(*ENRICHMENT.fieldNames()), lambda df: F.floor(df["run"] / RUNS_PER_RANGE).cast("string"))
+
+
+def drain_enrichment_job(spark: SparkSession, store: KeyedTables, replies: DataFrame, aliases: DataFrame,
                          run_size: int = 20, max_runs: int | None = None) -> DataFrame:
-    """Enrich pending articles ``run_size`` at a time, in link order, writing after each run.
+    """Enrich untried articles ``run_size`` at a time, in link order, writing after each run.
 
-    Each run takes the smallest pending links not failed before, enriches those with a usable
-    reply, and records the others as failed; runs repeat until one takes nothing. A run that
-    fails midway is repeated from the last commit: enriched rows are never taken again.
-    Returns (link, status, run) for every article taken.
+    The order is worked out once for all that wait, and kept in a queue. A run reads its range of the queue and adds
+    its articles to the enrichment table, so its cost does not depend on the size of the news table. A run that fails
+    midway is repeated whole; enriched articles are never taken again. Returns (link, status, run) for every article taken.
     """
-    # Both are read by every run, so they are computed once.
-    parsed, aliases = enrich.parse_replies(replies).checkpoint(), aliases.checkpoint()
-    log_path = f"{store.root}/drain_log"
-    run = _last_run(spark, log_path)
-    while max_runs is None or run < max_runs:
-        current = read_news(spark, store.root)
-        taken = _taken(spark, log_path)
-        pending = news.pending_news(current.join(taken, "link", "left_anti"), run_size)
-        batch = pending.select("link").checkpoint(eager=True)
-        if batch.isEmpty():
-            break
-        run += 1
-        results = enrich.enrichment_results(parsed.join(batch, "link", "left_semi"), aliases)
-        # Partition keys only: at most BUCKETS hash buckets.
-        touched = [r[0] for r in batch.select(link_bucket(batch)).distinct().collect()]
-        since = store.version("news")
-        patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results)
-        store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, since=since)
-        outcome = (batch.join(results.select("link", F.lit("enriched").alias("status")), "link", "left")
-                   .select("link", F.coalesce("status", F.lit("pending")).alias("status"),
-                           F.lit(run).cast("int").alias("run")))
-        outcome.write.mode("overwrite").parquet(f"{log_path}/run={run:08d}")
-    if _last_run(spark, log_path) == 0:
-        return spark.createDataFrame([], "link string, status string, run int")
-    return spark.read.parquet(log_path).select("link", "status", F.col("run").cast("int"))
-
-
-def _taken(spark: SparkSession, log_path: str) -> DataFrame:
-    if _last_run(spark, log_path) == 0:
-        return spark.createDataFrame([], "link string")
-    return spark.read.parquet(log_path).select("link")
-
-
-def _last_run(spark: SparkSession, log_path: str) -> int:
-    names = [n for n in _Hadoop(spark).list_names(log_path) if n.startswith("run=")]
-    done = [int(n[4:]) for n in names if _Hadoop(spark).exists(f"{log_path}/{n}/_SUCCESS")]
-    return max(done, default=0)
-
-
-
-def enrich_with_model_job(spark: SparkSession, store: TableStore, aliases: DataFrame, model_factory,
-                          limit: int | None = 20, now=None) -> int:
-    """Label up to ``limit`` pending articles of the stored news table with a model and patch
-    them in place (update only); returns how many articles were enriched.
-
-    Replies are checkpointed before use, so the model runs once per article per run. Articles whose
-    reply is unusable stay pending but are recorded as failed, so that later runs go on to others.
+    done = _last_run(read_enrichment(spark, store.root))
+    queued = _last_run(store.read("enrichment_queue", ENRICHMENT))
+    if queued <= done:
+        queue_pending_job(spark, store, replies, aliases, run_size, done)
+        queued = _last_run(store.read("enrichment_queue", ENRICHMENT))
+    for run in range(done + 1, min(queued, done + (max_runs or queued)) + 1):
+        batch = store.read_partition("enrichment_queue", ENRICHMENT, _range(run)).where(F.col("run") == run)
+        store.write_partition("enrichment", batch.coalesce(1), f"run-{run:08d}")
+    status = F.when(F.col("metadata").isNull(), F.lit("pending")).otherwise(F.lit("enriched"))
+    return read_enrichment(spark, store.root).where(F.col("run").isNotNull()).select("link", status.alias("status"), "run")
+
+
+def enrich_with_model_job(spark: SparkSession, store: KeyedTables, aliases: DataFrame, model_factory, limit: int | None = 20,
+                          now: datetime | None = None, portion: int = 10_000) -> int:
+    """Label up to ``limit`` untried articles of the stored news table with a model; returns how many were enriched.
+
+    Replies are saved every ``portion`` articles. After a stop, the model runs only for articles without a saved reply.
+    Articles whose reply is unusable are recorded without enrichment, so that later runs go on to others.
     """
-    from datetime import datetime, timezone
-
-    from marketlens.functions.prompts import chat_messages
-    from marketlens.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     stamp = now or datetime.now(timezone.utc)
-    failures = f"{store.root}/model_failures"
-    current = read_news(spark, store.root)
-    if _Hadoop(spark).exists(failures):
-        current = current.join(spark.read.schema("link string").parquet(failures), "link", "left_anti")
-    pending = news.pending_news(current, limit).checkpoint(eager=True)
+    pending = news.pending_news(_untried(spark, store), limit).checkpoint()
     prompts = pending.select("link", chat_messages(F.col("title"), F.col("summary")).alias("messages"))
-    replies = (enrich.generate_replies(prompts, model_factory)
-               .select("link", F.lit(1).alias("attempt"), F.lit(stamp).alias("generated_at"), "reply")
-               .checkpoint(eager=True))
-    results = enrich.enrichment_results(enrich.parse_replies(replies), aliases).checkpoint(eager=True)
-    pending.select("link").join(results, "link", "left_anti").write.mode("append").parquet(failures)
-    if results.isEmpty():
-        return 0
-    # Partition keys only: at most BUCKETS hash buckets.
-    touched = [r[0] for r in results.select(link_bucket(results)).distinct().collect()]
-    since = store.version("news")
-    patched = merge.apply_enrichment(read_news(spark, store.root, buckets=touched), results, stamp)
-    store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, since=since)
-    return results.count()
-
-
-def rename_job(spark: SparkSession, store: TableStore, requests: DataFrame) -> DataFrame:
-    """Apply (old_symbol, new_symbol) requests to the stored assets, quotes, daily_bars and
-    measures; returns the report.
-
-    The report is decided once, before any table changes. Fact tables are rewritten first and
-    the assets table last, so a job that fails midway can be run again: facts already moved no
-    longer match the old symbols, and the rest follow. Refused requests change nothing.
+    portions = -(-pending.count() // portion)
+    for number in range(portions):
+        open_ = (prompts.where(F.pmod(F.xxhash64("link"), F.lit(portions)) == number)
+                 .join(store.read("model_answers", ANSWERS).select("link"), "link", "left_anti"))
+        replies = enrich.generate_replies(open_, model_factory).select(
+            "link", F.lit(1).alias("attempt"), F.lit(stamp).alias("generated_at"), "reply")
+        store.write_partition("model_answers", replies, uuid.uuid4().hex)
+    answers = store.read("model_answers", ANSWERS).join(pending.select("link"), "link", "left_semi")
+    results = enrich.enrichment_results(enrich.parse_replies(answers), aliases)
+    taken = (pending.select("link").join(results, "link", "left").withColumn("run", F.lit(None).cast("int"))
+             .select(*ENRICHMENT.fieldNames()).checkpoint())
+    if portions:
+        store.write_partition("enrichment", taken, uuid.uuid4().hex)
+    return taken.where(F.col("metadata").isNotNull()).count()
+
+
+def rename_job(spark: SparkSession, store: KeyedTables, requests: DataFrame) -> DataFrame:
+    """Apply (old_symbol, new_symbol) requests to the assets, quotes, daily bars and measures; returns the report.
+
+    The table of renames is written once, so all tables change together, at no cost for their size. Later loads may
+    bring an asset under its old or its new symbol. Refused requests change nothing.
     """
-    from marketlens.operators import admin
-    from marketlens.streaming.quotes import STORED_QUOTES, quote_day
-
-    since = {name: store.version(name) for name in ("assets", "quotes", "daily_bars", "measures")}
-    quotes = merge.upsert_quotes(None, store.read("quotes", STORED_QUOTES)) if store.version("quotes") else None
-    facts = {"daily_bars": store.read("daily_bars", STORED_BARS),
-             "measures": store.read("measures", schemas.MEASURES)}
-    if quotes is not None:
-        facts["quotes"] = quotes
-    assets = store.read("assets", STORED_ASSETS)
-    report, new_assets, new_facts = admin.rename_symbols(assets, facts, requests)
-    report = report.checkpoint(eager=True)
-    partitioners = {"quotes": quote_day, "daily_bars": _year, "measures": _year}
-    for name, df in new_facts.items():
-        store.publish(name, df, partitioners[name], replace_all=True, since=since[name])
-    store.publish("assets", new_assets, replace_all=True, since=since["assets"])
+    facts = {"quotes": read_quotes(spark, store.root), "daily_bars": read_daily_bars(spark, store), "measures": read_measures(spark, store)}
+    report = admin.rename_symbols(read_assets(spark, store), facts, requests)[0].checkpoint()
+    store.replace("renames", admin.extended_renames(read_renames(spark, store.root), report))
     return report
 
 
-def delete_job(spark: SparkSession, store: TableStore, symbols: DataFrame) -> DataFrame:
+def delete_job(spark: SparkSession, store: KeyedTables, symbols: DataFrame) -> DataFrame:
     """Delete the requested assets from the stored assets table unless quotes, daily bars or
     measures still reference them; returns the report (unknown, blocked or deleted)."""
-    from marketlens.operators import admin
-    from marketlens.streaming.quotes import STORED_QUOTES
-
-    since = store.version("assets")
-    facts = [store.read("daily_bars", STORED_BARS), store.read("measures", schemas.MEASURES),
-             store.read("quotes", STORED_QUOTES)]
-    report, remaining = admin.delete_assets(store.read("assets", STORED_ASSETS), symbols, facts)
-    report = report.checkpoint(eager=True)
-    store.publish("assets", remaining, replace_all=True, since=since)
+    facts = [read_daily_bars(spark, store), read_measures(spark, store), read_quotes(spark, store.root)]
+    report = admin.delete_assets(read_assets(spark, store), symbols, facts)[0].checkpoint()
+    deleted = admin.stored_symbols(report.where(F.col("status") == "deleted").select("symbol"), read_renames(spark, store.root))
+    store.replace("assets", store.read("assets", STORED_ASSETS).join(deleted, "symbol", "left_anti"))
     return report

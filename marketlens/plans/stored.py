@@ -13,16 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import enrich, merge
+from marketlens.operators import enrich, market
+from marketlens.operators import news as news_views
 from marketlens.plans import jobs, news
-from marketlens.session import ensure_checkpoint_dir, run_folder
-from marketlens.sources.store import TableStore
-from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news, start_news_ingestion
-from marketlens.streaming.quotes import read_quotes, start_quote_ingestion
+from marketlens.session import run_folder
+from marketlens.sources.keyed import KeyedTables
+from marketlens.streaming import quotes as quote_stream
+from marketlens.streaming.news import read_news, take_in_news
+from marketlens.streaming.quotes import read_quotes, take_in_quotes
 
 
-def _store(spark: SparkSession, root: str | None) -> TableStore:
-    return TableStore(spark, root or run_folder(spark, "store"))
+def _store(spark: SparkSession, root: str | None) -> KeyedTables:
+    return KeyedTables(spark, root or run_folder(spark, "store"))
 
 
 def load_assets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -48,14 +50,15 @@ def compute_daily_measures(spark: SparkSession, folder: str, root: str | None =
     return jobs.read_measures(spark, store)
 
 
+def _take_in_news(spark: SparkSession, folder: str, store: KeyedTables) -> None:
+    take_in_news(spark, f"{folder.rstrip('/')}/news_messages.parquet", store.root, f"{store.root}/checkpoints/news")
+
+
 def _patched_news(spark: SparkSession, folder: str, root: str | None, now: datetime | None) -> DataFrame:
-    """Ingest the news topics, update the rows that have a usable reply, and return the stored table."""
+    """Ingest the news topics, enrich pending rows that have a usable reply, and return the stored table."""
     store = _store(spark, root)
-    start_news_ingestion(spark, f"{folder.rstrip('/')}/news_messages.parquet", store.root,
-                         f"{store.root}/checkpoints/news").awaitTermination()
-    since = store.version("news")
-    patched = merge.apply_enrichment(read_news(spark, store.root), news.enrichment_results(spark, folder), now)
-    store.publish("news", patched.select(*STORED_NEWS.fieldNames()), link_bucket, since=since)
+    _take_in_news(spark, folder, store)
+    jobs.enrich_pending_job(spark, store, news.enrichment_results(spark, folder), now)
     return read_news(spark, store.root)
 
 
@@ -77,20 +80,22 @@ def drain_pending_enrichment(spark: SparkSession, folder: str, root: str | None
     One row per article taken: whether it could be enriched, and the run that took it.
     """
     store = _store(spark, root)
-    ensure_checkpoint_dir(spark)
-    start_news_ingestion(spark, f"{folder.rstrip('/')}/news_messages.parquet", store.root,
-                         f"{store.root}/checkpoints/news").awaitTermination()
+    _take_in_news(spark, folder, store)
     replies = spark.read.parquet(f"{folder.rstrip('/')}/model_replies.parquet")
     return jobs.drain_enrichment_job(spark, store, replies, news.build_aliases(spark, folder), run_size)
 
 
-def _fill_market_tables(spark: SparkSession, folder: str, store: TableStore) -> None:
+def _fill_market_tables(spark: SparkSession, folder: str, store: KeyedTables) -> None:
     """Bring assets, daily bars, measures and quotes up to date with the inputs, assets first."""
     jobs.load_assets_job(spark, folder, store)
     jobs.backfill_job(spark, folder, store)
     jobs.measures_job(spark, store)
-    start_quote_ingestion(spark, f"{folder.rstrip('/')}/quote_messages.parquet", store.root, f"{store.root}/checkpoints/quotes",
-                          lambda: jobs.read_assets(spark, store)).awaitTermination()
+    _take_in_quotes(spark, folder, store)
+
+
+def _take_in_quotes(spark: SparkSession, folder: str, store: KeyedTables) -> None:
+    take_in_quotes(spark, f"{folder.rstrip('/')}/quote_messages.parquet", store.root, f"{store.root}/checkpoints/quotes",
+                   lambda: jobs.stored_assets(store))
 
 
 def rebuild_market_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -121,3 +126,29 @@ def delete_assets(spark: SparkSession, folder: str, symbols: DataFrame, root: st
     store = _store(spark, root)
     _fill_market_tables(spark, folder, store)
     return jobs.delete_job(spark, store, symbols)
+
+
+def retry_quarantined_quotes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load new assets and new quotes, then take in the quarantined quotes that have an asset by now; counts per symbol."""
+    store = _store(spark, root)
+    _take_in_quotes(spark, folder, store)
+    jobs.load_assets_job(spark, folder, store)
+    return quote_stream.retry_quarantined_quotes(spark, store.root, lambda: jobs.stored_assets(store))
+
+
+# ---------------------------------------------------------------- the dashboard's views of a store
+
+def market_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The latest quote of every asset, from the stored tables."""
+    return market.market_overview(jobs.read_assets(spark, KeyedTables(spark, root)), read_quotes(spark, root))
+
+
+def asset_detail(spark: SparkSession, root: str, symbols: list[str]) -> DataFrame:
+    """Prices and indicators of the chosen assets by date, from the stored tables."""
+    store = KeyedTables(spark, root)
+    return market.asset_detail(jobs.read_daily_bars(spark, store), jobs.read_measures(spark, store), symbols)
+
+
+def news_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched articles, from the stored tables."""
+    return news_views.news_feed(read_news(spark, root))

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens import schemas
 
+#: Messages of a Kafka micro-batch, over all partitions, unless the caller says otherwise.
+KAFKA_BATCH = 5_000_000
+MARKS = StructType([schemas.MESSAGES[name] for name in ("topic", "partition", "offset")])
 ENVELOPE = ("topic", "partition", "offset", "timestamp", "key", "value")
 
 
@@ -23,26 +27,47 @@ def _file_path(location: str) -> str:
 
 
 def read_topics(spark: SparkSession, location: str, topics: list[str], stream: bool = True,
-                bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Envelopes of ``topics``, from the earliest offset on a first run."""
+                bootstrap_servers: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+    """Envelopes of ``topics``, from the earliest offset on a first run.
+
+    ``max_per_trigger`` bounds a micro-batch: so many messages of Kafka, ``KAFKA_BATCH`` by default, or so many
+    landed files.
+    """
     if bootstrap_servers:
-        reader = spark.readStream if stream else spark.read
-        df = (reader.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics))
-              .option("startingOffsets", "earliest")
-              .load())
-        return df.select(*ENVELOPE)
+        reader = (spark.readStream if stream else spark.read).format("kafka")
+        return reader.options(**kafka_options(bootstrap_servers, topics, stream, max_per_trigger)).load().select(*ENVELOPE)
     if stream:
         reader = spark.readStream.schema(schemas.MESSAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         df = reader.parquet(_file_path(location))
     else:
         df = spark.read.schema(schemas.MESSAGES).parquet(location)
     return df.where(F.col("topic").isin(list(topics))).select(*ENVELOPE)
 
 
+def kafka_options(bootstrap_servers: str, topics: list[str], stream: bool = True, max_per_trigger: int | None = None) -> dict[str, str]:
+    """Reader options: all topics from the earliest offset, a backlog in several micro-batches."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    return options | ({"maxOffsetsPerTrigger": str(max_per_trigger or KAFKA_BATCH)} if stream else {})
+
+
+def high_water_marks(messages: DataFrame) -> DataFrame:
+    """The greatest offset of each topic partition: ``topic, partition, offset``."""
+    return messages.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+
+
+def beyond_marks(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Messages behind the greatest offset taken in so far of their topic partition; all of a new partition.
+
+    A file stream never reopens a file it has read. If a landed dump is replaced by a longer one of the same name,
+    its new messages are found here.
+    """
+    taken = high_water_marks(marks).withColumnRenamed("offset", "_taken")
+    return (messages.join(taken, ["topic", "partition"], "left")
+            .where(F.col("_taken").isNull() | (F.col("offset") > F.col("_taken"))).select(*ENVELOPE))
+
+
 def json_value(columns: list[str]) -> Column:
     """Row as UTF-8 JSON: non-ASCII characters kept, NULL fields written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

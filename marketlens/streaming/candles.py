@@ -1,24 +1,25 @@
 """Hourly candles kept current from the quote stream.
 
-Each micro-batch first adds its quotes to the quotes table. The candles of the hours it touches are then
-worked out anew from that table and appended with the table's version, and readers take the candle of the
-latest version. So revisions replace earlier values, and replayed or re-cut batches change nothing.
+Each micro-batch first merges its quotes into the quotes table. The candles of the days it touches are then
+worked out anew from that table. So revisions replace earlier values, and replayed or re-cut batches change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.operators import merge
+from marketlens import schemas
+from marketlens.operators import admin
 from marketlens.plans.assets import known_symbols
 from marketlens.session import run_folder
-from marketlens.sources.store import TableStore
-from marketlens.streaming.quotes import STORED_QUOTES, QuoteBatchWriter, quote_day, start_quote_ingestion
+from marketlens.sources.keyed import KeyedTables
+from marketlens.streaming.quotes import STORED_QUOTES, QuoteBatchWriter, read_renames, start_quote_ingestion
 
-VALUES = ("open", "high", "low", "close", "volume", "quotes")
-STORED_CANDLES = ("symbol string, hour_start timestamp_ntz, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
-                  "close decimal(14,4), volume decimal(38,0), quotes long, version long")
+STORED_CANDLES = T.StructType([*(schemas.QUOTES[name] for name in ("symbol", "open", "high", "low", "close")),
+                               T.StructField("hour_start", T.TimestampNTZType()), T.StructField("volume", T.DecimalType(38, 0)),
+                               T.StructField("quotes", T.LongType())])
 
 
 def hour_start(ts: Column) -> Column:
@@ -40,36 +41,20 @@ def _day(candles: DataFrame) -> Column:
     return F.date_format("hour_start", "yyyy-MM-dd")
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    """Each hour's candle of the latest version."""
-    return (rows.groupBy("symbol", "hour_start")
-            .agg(F.max_by(F.struct(*VALUES), "version").alias("c"), F.max("version").alias("version"))
-            .select("symbol", "hour_start", "c.*", "version"))
-
-
 class CandleBatchWriter(QuoteBatchWriter):
-    """Adds a micro-batch to the quotes table and renews the candles of the hours it touches."""
-
-    candles = "hourly_candles"
+    """Merges a micro-batch into the quotes table and works out the candles of the days it touches anew."""
 
-    def _write(self, checked: DataFrame, batch_id: int) -> None:
-        super()._write(checked, batch_id)
-        accepted = checked.where(F.size("reasons") == 0)
-        # Partition keys only: the days that the batch touches.
-        days = [r[0] for r in accepted.select(quote_day(accepted)).distinct().collect()]
-        if not days:
-            return
-        version = self.store.version(self.table)
-        touched = accepted.select("symbol", hour_start(F.col("ts")).alias("_hour")).distinct()
-        stored = self.store.read(self.table, STORED_QUOTES, days).withColumn("_hour", hour_start(F.col("ts")))
-        current = merge.upsert_quotes(None, stored.join(touched, ["symbol", "_hour"], "left_semi").drop("_hour"))
-        self.store.append(self.candles, hourly_candles(current).withColumn("version", F.lit(version).cast("long")), _day)
-        self.store.compact(self.candles, STORED_CANDLES, _fold, _day, self.compact_after)
+    def merge(self, checked: DataFrame) -> list[str]:
+        days = super().merge(checked)
+        if days:
+            self.tables.replace_partitions("hourly_candles", hourly_candles(self.tables.read(self.table, STORED_QUOTES, days)), _day)
+        return days
 
 
 def read_candles(spark: SparkSession, store_root: str) -> DataFrame:
-    """The current candle of every symbol and hour."""
-    return _fold(TableStore(spark, store_root).read(CandleBatchWriter.candles, STORED_CANDLES)).drop("version")
+    """The current candle of every symbol and hour, under the assets' present symbols."""
+    rows = KeyedTables(spark, store_root).read("hourly_candles", STORED_CANDLES)
+    return admin.current_symbols(rows, read_renames(spark, store_root))
 
 
 def ingest_hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,4 +64,4 @@ def ingest_hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
     start_quote_ingestion(spark, f"{folder.rstrip('/')}/quote_messages.parquet", f"{run}/tables", f"{run}/checkpoint",
                           known, writer_type=CandleBatchWriter).awaitTermination()
     known.unpersist()
-    return read_candles(spark, f"{run}/tables")
+    return read_candles(spark, f"{run}/tables").select("symbol", "hour_start", "open", "high", "low", "close", "volume", "quotes")

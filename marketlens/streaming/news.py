@@ -1,13 +1,14 @@
 """Both news topics -> the news table keyed by link, continuously.
 
-Messages that are not a JSON object with a string link are quarantined. Accepted ones are
-appended as deltas of the hash buckets of their links; readers fold base and deltas by link
-(last arrival wins for the ingested fields, stored enrichment columns are carried over, so an
-edited article keeps its labels), and piled-up deltas are compacted. Replays change nothing.
+Messages that are not a JSON object with a string link are quarantined. Accepted ones are merged into the hash
+buckets of their links, where the last arrival wins. Enrichment lies in a table of its own, which readers join, so
+an edited article keeps its labels and labelling a few articles never rewrites the news. Replays change nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens import schemas
 from marketlens.operators import decode, merge
 from marketlens.session import run_folder
-from marketlens.sources.messages import read_topics
-from marketlens.sources.store import TableStore
+from marketlens.sources.keyed import KeyedTables
+from marketlens.sources.messages import MARKS, beyond_marks, high_water_marks, read_topics
 from marketlens.streaming.quotes import ARRIVAL_TYPE, batch_name
 
 BUCKETS = 64
@@ -25,10 +26,11 @@ METADATA_TYPE = T.StructType([
     T.StructField("event_type", T.StringType()), T.StructField("impact", T.StringType()),
     T.StructField("entities", T.ArrayType(T.StringType())), T.StructField("location", T.StringType()),
     T.StructField("summary", T.StringType())])
-STORED_NEWS = T.StructType(schemas.NEWS.fields + [
-    T.StructField("metadata", METADATA_TYPE), T.StructField("metadata_json", T.StringType()),
-    T.StructField("symbols", T.ArrayType(T.StringType())), T.StructField("enriched_at", T.TimestampType()),
-    T.StructField(merge.ARRIVAL, ARRIVAL_TYPE)])
+STORED_NEWS = T.StructType(schemas.NEWS.fields + [T.StructField(merge.ARRIVAL, ARRIVAL_TYPE)])
+#: One row per article that a run took; without metadata where no reply was usable.
+ENRICHMENT = T.StructType([
+    T.StructField("link", T.StringType()), T.StructField("metadata", METADATA_TYPE), T.StructField("metadata_json", T.StringType()),
+    T.StructField("symbols", T.ArrayType(T.StringType())), T.StructField("enriched_at", T.TimestampType()), T.StructField("run", T.IntegerType())])
 
 
 def link_bucket(df: DataFrame):
@@ -37,58 +39,54 @@ def link_bucket(df: DataFrame):
 
 
 class NewsBatchWriter:
-    """``foreachBatch`` function adding one micro-batch of article messages to the store."""
+    """``foreachBatch`` function merging one micro-batch of article messages into the stored tables."""
 
-    def __init__(self, store: TableStore, table: str = "news", rejects: str = "news_rejects",
-                 compact_after: int = 16, stream: str = "news"):
-        self.store, self.table, self.rejects, self.stream = store, table, rejects, stream
-        self.compact_after = compact_after
+    def __init__(self, tables: KeyedTables, stream: str = "news"):
+        self.tables, self.stream = tables, stream
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int | str) -> None:
         if batch.isEmpty():
             return
         tag = batch_name(self.stream, batch_id)
         decoded = decode.news_fields(batch).persist()
         try:
-            (decoded.where(~F.col("link_is_text"))
-             .select("topic", "partition", "offset", "ingested_at", "is_object", "link")
-             .write.mode("overwrite").parquet(f"{self.store.root}/{self.rejects}/batch={tag}"))
-            self._append(merge.news_updates(decoded))
+            self.tables.write_partition("news_rejects", decoded.where(~F.col("link_is_text")).select(
+                "topic", "partition", "offset", "ingested_at", "is_object", "link"), tag)
+            self.tables.upsert("news", merge.news_updates(decoded), STORED_NEWS, merge.upsert_news, link_bucket)
+            self.tables.write_partition("news_marks", high_water_marks(decoded), tag)
         finally:
             decoded.unpersist()
 
-    def _append(self, updates: DataFrame) -> None:
-        stored = updates.select(*[F.col(c) if c in updates.columns else F.lit(None).cast(STORED_NEWS[c].dataType).alias(c)
-                                  for c in STORED_NEWS.fieldNames()])
-        self.store.append(self.table, stored, link_bucket)
-        compact_news(self.store, self.table, self.compact_after)
-
 
 def start_news_ingestion(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                          available_now: bool = True, interval: str = "60 seconds",
-                         bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         bootstrap_servers: str | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Start the news stream over both topics from the earliest offset; ``available_now``
     stops once the backlog is drained."""
-    stream = read_topics(spark, source, list(schemas.NEWS_CATEGORIES), True, bootstrap_servers, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(NewsBatchWriter(TableStore(spark, store_root), stream=checkpoint))
+    stream = read_topics(spark, source, list(schemas.NEWS_CATEGORIES), True, bootstrap_servers, max_per_trigger)
+    writer = (stream.writeStream.foreachBatch(NewsBatchWriter(KeyedTables(spark, store_root), stream=checkpoint))
               .option("checkpointLocation", checkpoint))
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     return writer.trigger(**trigger).start()
 
 
-def fold(rows: DataFrame) -> DataFrame:
-    """Stored news rows and deltas folded to one row per link."""
-    return merge.fold_news(rows).select(*STORED_NEWS.fieldNames())
+def take_in_news(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> None:
+    """Take in all landed article messages that are new, those of replaced topic files included."""
+    start_news_ingestion(spark, source, store_root, checkpoint).awaitTermination()
+    tables = KeyedTables(spark, store_root)
+    missed = beyond_marks(read_topics(spark, source, list(schemas.NEWS_CATEGORIES), stream=False), tables.read("news_marks", MARKS))
+    NewsBatchWriter(tables, checkpoint)(missed, uuid.uuid4().hex)
 
 
-def compact_news(store: TableStore, table: str = "news", least: int = 1) -> int:
-    """Fold the news deltas into the base of the buckets that have ``least`` or more."""
-    return store.compact(table, STORED_NEWS, fold, link_bucket, least)
+def read_enrichment(spark: SparkSession, store_root: str) -> DataFrame:
+    """Every article that a run took, enriched or not."""
+    return KeyedTables(spark, store_root).read("enrichment", ENRICHMENT)
 
 
-def read_news(spark: SparkSession, store_root: str, table: str = "news", buckets: list[str] | None = None) -> DataFrame:
-    """The news table (base and deltas folded by link), or only the listed buckets."""
-    return fold(TableStore(spark, store_root).read(table, STORED_NEWS, buckets))
+def read_news(spark: SparkSession, store_root: str) -> DataFrame:
+    """The news table with each article's enrichment, null where there is none."""
+    enriched = read_enrichment(spark, store_root).where(F.col("metadata").isNotNull()).drop("run")
+    return KeyedTables(spark, store_root).read("news", STORED_NEWS).join(enriched, "link", "left")
 
 
 def ingest_news_stream(spark: SparkSession, folder: str) -> DataFrame:

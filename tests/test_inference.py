@@ -8,7 +8,7 @@ from marketlens.functions.prompts import EVENT_TYPES, IMPACTS, chat_messages
 from marketlens.operators.enrich import generate_replies
 from marketlens.operators.models import keyword_labeller
 from marketlens.plans import jobs, news
-from marketlens.sources.store import TableStore
+from marketlens.sources.keyed import KeyedTables
 from marketlens.streaming.news import NewsBatchWriter, read_news
 
 
@@ -68,7 +68,7 @@ def test_prompt_names_labels_and_keys_and_ends_with_the_article(spark):
 
 
 def test_later_runs_go_past_articles_without_a_usable_reply(spark, sf0001, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/tables")
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
     NewsBatchWriter(store)(spark.read.parquet(f"{sf0001}/news_messages.parquet"), 0)
     aliases = news.build_aliases(spark, sf0001)
     assert jobs.enrich_with_model_job(spark, store, aliases, named_model("no record"), 20) == 0

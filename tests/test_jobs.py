@@ -1,23 +1,19 @@
-"""Table-writing jobs: quarantine, one commit per run, reruns that change nothing."""
+"""Table-writing jobs: quarantine, renames, enrichment runs, and reruns that change nothing."""
 
-from pyspark.sql import functions as F
-
-from marketlens.operators import decode, merge
 from marketlens.plans import assets as asset_plans
 from marketlens.plans import daily, jobs
 from marketlens.plans import news as news_plans
 from marketlens.plans.inputs import table
-from marketlens.sources.store import TableStore
-from marketlens.streaming.news import STORED_NEWS, link_bucket, read_news
+from marketlens.sources.keyed import KeyedTables
+from marketlens.streaming.news import NewsBatchWriter, read_enrichment, read_news
 from tests.compare import diff_rows, spark_rows
 
 
 def test_keyed_tables_rerun_unchanged(spark, sf0001, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/tables")
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
     jobs.load_assets_job(spark, sf0001, store)
     first = spark_rows(jobs.read_assets(spark, store))
     jobs.load_assets_job(spark, sf0001, store)
-    assert store.version("assets") == 2
     assert not diff_rows(spark_rows(jobs.read_assets(spark, store)), first)
     assert not diff_rows(first, spark_rows(asset_plans.load_assets(spark, sf0001)))
 
@@ -28,18 +24,12 @@ def test_keyed_tables_rerun_unchanged(spark, sf0001, scratch_dir):
     assert not diff_rows(bars, spark_rows(daily.backfill_daily_bars(spark, sf0001)))
 
     jobs.measures_job(spark, store)
-    stored = store.read("measures", daily.measures.compute_measures(daily.backfill_daily_bars(spark, sf0001)).schema)
-    assert not diff_rows(spark_rows(stored), spark_rows(daily.compute_daily_measures(spark, sf0001)))
+    assert not diff_rows(spark_rows(jobs.read_measures(spark, store)), spark_rows(daily.compute_daily_measures(spark, sf0001)))
 
 
 def test_drain_runs_match_the_ranked_result(spark, sf0001, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/tables")
-    state = merge.upsert_news(None, merge.news_updates(decode.decode_news(table(spark, sf0001, "news_messages"))))
-    for c, t in (("metadata", "struct<event_type string, impact string, entities array<string>, location string, "
-                               "summary string>"), ("metadata_json", "string"), ("symbols", "array<string>"),
-                 ("enriched_at", "timestamp")):
-        state = state.withColumn(c, F.lit(None).cast(t))
-    store.publish("news", state.select(*STORED_NEWS.fieldNames()), link_bucket)
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
+    NewsBatchWriter(store)(table(spark, sf0001, "news_messages"), 0)
     replies = table(spark, sf0001, "model_replies")
     aliases = asset_plans.build_aliases(spark, sf0001)
     jobs.drain_enrichment_job(spark, store, replies, aliases, run_size=20, max_runs=1)
@@ -52,14 +42,9 @@ def test_drain_runs_match_the_ranked_result(spark, sf0001, scratch_dir):
 
 def test_model_enrichment_job_is_update_only_and_not_redone(spark, sf0001, scratch_dir):
     from tests.test_inference import echo_model
-    store = TableStore(spark, f"{scratch_dir}/tables")
-    state = merge.upsert_news(None, merge.news_updates(decode.decode_news(table(spark, sf0001, "news_messages"))))
-    for c, t in (("metadata", "struct<event_type string, impact string, entities array<string>, location string, "
-                               "summary string>"), ("metadata_json", "string"), ("symbols", "array<string>"),
-                 ("enriched_at", "timestamp")):
-        state = state.withColumn(c, F.lit(None).cast(t))
-    store.publish("news", state.select(*STORED_NEWS.fieldNames()), link_bucket)
-    total = state.count()
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
+    NewsBatchWriter(store)(table(spark, sf0001, "news_messages"), 0)
+    total = read_news(spark, store.root).count()
     aliases = asset_plans.build_aliases(spark, sf0001)
     first = jobs.enrich_with_model_job(spark, store, aliases, echo_model, limit=10)
     assert first == 10
@@ -72,7 +57,7 @@ def test_model_enrichment_job_is_update_only_and_not_redone(spark, sf0001, scrat
 
 
 def test_rename_job_moves_every_table_and_reruns_safely(spark, sf0001, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/tables")
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
     jobs.load_assets_job(spark, sf0001, store)
     jobs.backfill_job(spark, sf0001, store)
     jobs.measures_job(spark, store)
@@ -93,7 +78,7 @@ def test_rename_job_moves_every_table_and_reruns_safely(spark, sf0001, scratch_d
 
 
 def test_delete_job_keeps_referenced_assets(spark, sf0001, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/tables")
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
     jobs.load_assets_job(spark, sf0001, store)
     jobs.backfill_job(spark, sf0001, store)
     with_bars = {r.symbol for r in jobs.read_daily_bars(spark, store).select("symbol").distinct().collect()}

@@ -9,7 +9,7 @@ import pytest
 
 from marketlens.operators import monitoring, signals
 from marketlens.plans import daily, news, quotes, research, stored
-from marketlens.sources.store import TableStore
+from marketlens.sources.keyed import KeyedTables
 from marketlens.streaming import candles
 
 DAY = dt.date(2026, 6, 1)
@@ -142,7 +142,7 @@ def test_stored_rename_moves_every_table(spark, sf0001, scratch_dir):
     request = spark.createDataFrame([(symbol, "NEW.N")], "old_symbol string, new_symbol string")
     report = stored.rename_symbols(spark, sf0001, request, scratch_dir).first()
     assert report.status == "renamed" and report.moved > 0
-    store = TableStore(spark, scratch_dir)
+    store = KeyedTables(spark, scratch_dir)
     for name in ("assets", "daily_bars", "measures"):
         symbols = {r.symbol for r in store.read(name, "symbol string").distinct().collect()}
         assert "NEW.N" in symbols and symbol not in symbols
