@@ -92,3 +92,63 @@ def test_delete_job_keeps_referenced_assets(spark, sf0001, scratch_dir):
     remaining = {r.symbol for r in jobs.read_assets(spark, store).collect()}
     assert blocked in remaining and not (set(free[:1]) & remaining)
     assert all(report[s] == "deleted" for s in free[:1])
+
+
+def test_rejects_of_earlier_loads_stay(spark, sf0001, scratch_dir):
+    import os
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
+    profiles = table(spark, sf0001, "asset_profiles")
+    # Invented for the test: one over-long name in each of two deliveries.
+    for day in ("one", "two"):
+        os.makedirs(f"{scratch_dir}/{day}")
+        profiles.limit(1).selectExpr(f"'{day}' symbol", "fetched_at", "repeat('x', 200) shortName", "* except (symbol, fetched_at, shortName)").write.parquet(
+            f"{scratch_dir}/{day}/asset_profiles.parquet")
+        jobs.load_assets_job(spark, f"{scratch_dir}/{day}", store)
+    jobs.load_assets_job(spark, f"{scratch_dir}/two", store)
+    kept = spark.read.parquet(f"{store.root}/asset_rejects").collect()
+    assert sorted((r.symbol, r.reasons) for r in kept) == [("one", ["name_too_long"]), ("two", ["name_too_long"])]
+
+
+def test_enriched_articles_are_never_redone(spark, sf0001, scratch_dir):
+    from marketlens.plans import stored
+    first = spark_rows(stored.enrich_news_from_replies(spark, sf0001, scratch_dir))
+    stored.apply_enrichment(spark, sf0001, scratch_dir)
+    assert first and not diff_rows(spark_rows(stored.enrich_news_from_replies(spark, sf0001, scratch_dir)), first)
+    assert stored.news_feed(spark, scratch_dir).count() == len(first)
+
+
+def test_saved_replies_are_not_asked_for_again(spark, sf0001, scratch_dir):
+    """The model fails on one portion; the next run asks only for articles without a saved reply."""
+    import glob
+
+    import pytest
+
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
+    NewsBatchWriter(store)(table(spark, sf0001, "news_messages"), 0)
+    aliases = asset_plans.build_aliases(spark, sf0001)
+    calls = f"{scratch_dir}/calls"
+    with pytest.raises(Exception):
+        jobs.enrich_with_model_job(spark, store, aliases, counting_model(calls, fail_after=1), limit=12, portion=4)
+    saved = store.read("model_answers", jobs.ANSWERS).count()
+    asked = len(glob.glob(f"{calls}-*"))
+    assert 0 < saved < 12
+    assert jobs.enrich_with_model_job(spark, store, aliases, counting_model(calls), limit=12, portion=4) == 12
+    assert len(glob.glob(f"{calls}-*")) - asked == 12 - saved
+
+
+def counting_model(calls, fail_after=None):
+    """A model that leaves a file for every prompt, and fails once a portion has been saved."""
+    answers = f"{calls.rsplit('/', 1)[0]}/tables/model_answers"
+
+    def load():
+        import glob
+        import uuid
+
+        def reply(chats):
+            if fail_after and len(glob.glob(f"{answers}/*/_SUCCESS")) >= fail_after:
+                raise RuntimeError("stopped")
+            for _ in chats:
+                open(f"{calls}-{uuid.uuid4().hex}", "w").close()
+            return ['{"impact_attendu": "hausse"}'] * len(chats)
+        return reply
+    return load

@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 
 from marketlens.operators import monitoring, signals
-from marketlens.plans import daily, news, quotes, research, stored
+from marketlens.plans import daily, jobs, news, quotes, research, stored
 from marketlens.sources.keyed import KeyedTables
 from marketlens.streaming import candles
 
@@ -143,6 +143,16 @@ def test_stored_rename_moves_every_table(spark, sf0001, scratch_dir):
     report = stored.rename_symbols(spark, sf0001, request, scratch_dir).first()
     assert report.status == "renamed" and report.moved > 0
     store = KeyedTables(spark, scratch_dir)
-    for name in ("assets", "daily_bars", "measures"):
-        symbols = {r.symbol for r in store.read(name, "symbol string").distinct().collect()}
-        assert "NEW.N" in symbols and symbol not in symbols
+    symbols = lambda: [{r.symbol for r in rows.select("symbol").distinct().collect()} for rows in (
+        jobs.read_assets(spark, store), jobs.read_daily_bars(spark, store), jobs.read_measures(spark, store))]
+    assert all("NEW.N" in s and symbol not in s for s in symbols())
+    # A later load brings the old symbol again; the asset stays one, under its new symbol.
+    before = symbols()
+    jobs.load_assets_job(spark, sf0001, store)
+    jobs.backfill_job(spark, sf0001, store)
+    assert symbols() == before
+    # Renamed again, and back: the asset is known by its last symbol only.
+    for old, new in (("NEW.N", "NEWER"), ("NEWER", symbol)):
+        again = spark.createDataFrame([(old, new)], "old_symbol string, new_symbol string")
+        assert jobs.rename_job(spark, store, again).first().status == "renamed"
+        assert all(new in s and old not in s for s in symbols())
