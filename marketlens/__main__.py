@@ -2,6 +2,7 @@
 
     python -m marketlens <job> <input-folder> <output-folder>
     python -m marketlens <job> <input-folder> <output-folder> --store <tables-folder>
+    python -m marketlens rename_symbols <input-folder> <output-folder> --store <tables-folder> --requests <table>
     python -m marketlens --list
 """
 
@@ -18,7 +19,8 @@ from marketlens.streaming import quotes as quote_stream
 JOBS = {
     "normalize_assets": assets.normalize_assets, "asset_rejects": assets.asset_rejects,
     "load_assets": stored.load_assets, "list_assets": assets.list_assets, "build_aliases": assets.build_aliases,
-    "scan_market_history": daily.scan_market_history, "normalize_daily_bars": daily.normalize_daily_bars,
+    "scan_market_history": daily.scan_market_history, "scan_minute_history": daily.scan_minute_history,
+    "normalize_daily_bars": daily.normalize_daily_bars,
     "backfill_daily_bars": stored.backfill_daily_bars, "daily_bar_counts": daily.daily_bar_counts,
     "compute_daily_measures": stored.compute_daily_measures, "log_returns": daily.log_returns,
     "rolling_volatility": daily.rolling_volatility, "moving_averages": daily.moving_averages,
@@ -51,7 +53,10 @@ JOBS = {
     "hourly_candles": candles.ingest_hourly_candles, "asset_class_risk": research.asset_class_risk,
     "backtest_trend_signal": research.backtest_trend_signal, "news_price_reactions": research.news_price_reactions,
     "compare_label_models": research.compare_label_models, "rebuild_market_store": stored.rebuild_market_store,
+    "retry_quarantined_quotes": stored.retry_quarantined_quotes, "rename_symbols": stored.rename_symbols, "delete_assets": stored.delete_assets,
 }
+#: Jobs that carry out the requests of a Parquet table: (old_symbol, new_symbol), or (symbol).
+WITH_REQUESTS = {"rename_symbols", "delete_assets"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -61,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("inputs", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--store", help="lasting folder of the tables that the job keeps; continued by later runs")
+    parser.add_argument("--requests", help="Parquet table of the requests that rename_symbols and delete_assets carry out")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -71,9 +77,12 @@ def main(argv: list[str] | None = None) -> int:
     keeps = JOBS[args.job].__module__ == stored.__name__
     if args.store and not keeps:
         parser.error(f"{args.job} keeps no tables")
+    if (args.job in WITH_REQUESTS) != bool(args.requests):
+        parser.error(f"--requests goes with {' and '.join(sorted(WITH_REQUESTS))}")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.inputs, *[args.store] * keeps).write.mode("overwrite").parquet(args.output)
+    requests = [spark.read.parquet(args.requests)] if args.requests else []
+    JOBS[args.job](spark, args.inputs, *requests, *[args.store] * keeps).write.mode("overwrite").parquet(args.output)
     return 0
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Length of the keyword prefix used to pair keywords with entity substrings.
+# Length of the pieces by which keywords are looked up in entities.
 GRAM = 3
 
 
@@ -24,31 +24,39 @@ def build_aliases(assets: DataFrame, manual: DataFrame) -> DataFrame:
     return full.unionByName(first).unionByName(extra).where(F.length("keyword") > 0).distinct()
 
 
+def pieces(text: Column, size: int = GRAM) -> Column:
+    """The distinct pieces of ``size`` characters in a text; the text itself if it is no longer."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, size)))
+
+
+def keyed_aliases(aliases: DataFrame) -> DataFrame:
+    """``aliases`` with ``gram``: the piece of each keyword that the fewest keywords have.
+
+    Keywords that begin alike, as names of one group of companies do, are thus told apart by what differs.
+    """
+    spread = aliases.select("keyword").distinct().select("keyword", F.explode(pieces(F.col("keyword"))).alias("gram"))
+    common = spread.groupBy("gram").agg(F.count(F.lit(1)).alias("_keywords"))
+    rarest = spread.join(common, "gram").groupBy("keyword").agg(F.min(F.struct("_keywords", "gram"))["gram"].alias("gram"))
+    return aliases.select("symbol", "keyword").join(rarest, "keyword")
+
+
+def candidates(entities: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(entity, symbol, keyword) for each distinct entity and the keywords whose rarest piece it has."""
+    found = entities.select(F.explode("entities").alias("entity")).where(F.col("entity").isNotNull()).distinct()
+    # Keywords shorter than a piece are pieces themselves.
+    every = F.concat(*(pieces(F.col("entity"), size) for size in range(1, GRAM + 1)))
+    grams = found.select("entity", F.explode(F.array_distinct(every)).alias("gram"))
+    return grams.join(keyed_aliases(aliases), "gram").select("entity", "symbol", "keyword")
+
+
 def entity_matches(entities: DataFrame, aliases: DataFrame) -> DataFrame:
     """(entity, symbol) pairs, for each distinct entity, of the symbols with a keyword inside it.
 
-    Substring matching is a theta join. Rather than pairing every entity with every keyword,
-    each keyword is keyed by its first GRAM characters (or all of it when shorter) and each
-    entity by all of its substrings of 1..GRAM characters; an equi-join on that key yields
-    exactly the candidates whose keyword can occur in the entity, and ``contains`` confirms
-    them. Adaptive execution broadcasts the keyword side once its measured size allows.
+    Substring matching is a theta join. Rather than pairing every entity with every keyword, an equi-join on
+    the keyword's rarest piece yields the few that can occur in the entity, and ``contains`` confirms them.
     """
-    distinct_entities = entities.select(F.explode("entities").alias("entity")).where(
-        F.col("entity").isNotNull()).distinct()
-    keys = (aliases.select("symbol", "keyword")
-            .withColumn("gram", F.substring("keyword", 1, GRAM)))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("entity"), F.lit(1)))
-    lengths = F.sequence(F.lit(1), F.lit(GRAM))
-    grams = (distinct_entities
-             .select("entity", F.explode(starts).alias("pos"))
-             .select("entity", "pos", F.explode(lengths).alias("len"))
-             .where(F.col("pos") + F.col("len") - 1 <= F.length("entity"))
-             .select("entity", F.expr("substring(entity, pos, len)").alias("gram")))
-    # A keyword whose prefix occurs twice in an entity yields the pair twice; the per-article
-    # collect_set removes such repeats, so no extra shuffle is spent on them here.
-    return (grams.join(keys, "gram")
-            .where(F.col("entity").contains(F.col("keyword")))
-            .select("entity", "symbol"))
+    return candidates(entities, aliases).where(F.col("entity").contains(F.col("keyword"))).select("entity", "symbol").distinct()
 
 
 def link_symbols(entities: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from marketlens import schemas
 from marketlens.functions.time import to_utc
@@ -58,21 +62,31 @@ def length_reasons(df: DataFrame, limits: dict[str, int]) -> Column:
     return reasons_array(*[(F.length(c) > n, f"{c}_too_long") for c, n in sorted(limits.items())])
 
 
-def conform_table(df: DataFrame, not_null: list[str], limits: dict[str, int], key: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (valid, rejected-with-reasons) by NOT NULL, length and key rules.
+def broken_rules(df: DataFrame, schema: StructType, key: list[str], limits: dict[str, int] | None = None) -> DataFrame:
+    """``df`` with ``reasons``, the sorted codes of the rules that a row breaks as a row of a table with ``schema``.
 
-    A key held by several rows rejects all of them with 'duplicate_key'; the count per key is a
-    window over the key, so no group is gathered in one place beyond its own rows.
+    'null_key' and 'duplicate_key' concern the key; all rows of a repeated key have the latter. '<column>_too_long'
+    marks texts beyond their limit and '<column>_out_of_range' numbers that don't fit the decimal column they go to.
+    Keys are counted by partial aggregation and only repeated ones are joined back.
     """
-    checks = [(F.col(c).isNull(), f"{c}_null") for c in not_null]
-    checks += [(F.length(c) > n, f"{c}_too_long") for c, n in sorted(limits.items())]
-    if key:
-        from pyspark.sql import Window
-        checks.append((F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1, "duplicate_key"))
-    flagged = df.withColumn("reasons", reasons_array(*checks))
-    valid = flagged.where(F.size("reasons") == 0).drop("reasons")
-    rejected = flagged.where(F.size("reasons") > 0)
-    return valid, rejected
+    whole = reduce(and_, (F.col(c).isNotNull() for c in key))
+    repeated = (df.where(whole).groupBy(*[F.col(c).alias(f"_key_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1))
+    joined = df.join(repeated, reduce(and_, (df[c] == repeated[f"_key_{c}"] for c in key)), "left")
+    checks = [(~whole, "null_key"), (F.col("_rows").isNotNull(), "duplicate_key")]
+    checks += [(F.length(c) > n, f"{c}_too_long") for c, n in (limits or {}).items() if c in df.columns]
+    for field in schema.fields:
+        if isinstance(field.dataType, DecimalType) and field.name in df.columns:
+            value = F.col(field.name)
+            number = F.when(~F.isnan(value.cast("double")), value)
+            checks.append((number.isNotNull() & number.try_cast(field.dataType).isNull(), f"{field.name}_out_of_range"))
+    return joined.withColumn("reasons", reasons_array(*checks)).select(*df.columns, "reasons")
+
+
+def conform_table(df: DataFrame, schema: StructType, key: list[str], limits: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (valid, rejected with ``reasons``) by the rules of ``broken_rules``."""
+    flagged = broken_rules(df, schema, key, limits)
+    return flagged.where(F.size("reasons") == 0).drop("reasons"), flagged.where(F.size("reasons") > 0)
 
 
 def check_asset_references(facts: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:

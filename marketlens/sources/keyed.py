@@ -33,14 +33,18 @@ class KeyedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def read(self, name: str, schema: StructType, partitions: list[str] | None = None) -> DataFrame:
-        """The rows of a table, or of the listed partitions only; none if it was never written."""
-        stored = StructType([*schema.fields]).add(PARTITION, StringType())
+    def _stored(self, name: str, schema: StructType) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema(stored).parquet(f"{self.root}/{name}")
+            return self.spark.read.schema(StructType([*schema.fields]).add(PARTITION, StringType())).parquet(f"{self.root}/{name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return None
+
+    def read(self, name: str, schema: StructType, partitions: list[str] | None = None) -> DataFrame:
+        """The rows of a table, or of the listed partitions only; none if it was never written."""
+        rows = self._stored(name, schema)
+        if rows is None:
             return self.spark.createDataFrame([], schema)
         return (rows if partitions is None else rows.where(F.col(PARTITION).isin(partitions))).drop(PARTITION)
 
@@ -53,7 +57,7 @@ class KeyedTables:
         """
         # Partition keys only: days, years or hash buckets.
         touched = sorted(row[0] for row in updates.select(partition_of(updates).alias(PARTITION)).distinct().collect())
-        if touched:
+        if touched or self._stored(name, schema) is None:
             self.replace_partitions(name, merge(self.read(name, schema, touched), updates).select(*schema.fieldNames()), partition_of)
         return touched
 

@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketlens.operators import validate
-from marketlens.plans import daily, quotes
+from marketlens import schemas
+from marketlens.operators import linking, validate
+from marketlens.plans import audit, daily, quotes
 from marketlens.sources.messages import publish_records, read_topics
 from marketlens.sources.tables import replace_table, scan_table
 
@@ -45,16 +46,18 @@ def test_read_topics_from_files(spark, sf0001):
 
 
 def test_conform_and_references(spark):
-    rows = spark.createDataFrame([("A", "x"), ("A", "y"), (None, "z"), ("TOO-LONG-SYMBOL-XY", "w"), ("B", "v")],
-                                 "symbol string, name string")
-    valid, rejected = validate.conform_table(rows, ["symbol"], {"symbol": 16}, key=["symbol"])
-    assert [r.symbol for r in valid.collect()] == ["B"]
-    reasons = {(r.symbol, r.name): r.reasons for r in rejected.collect()}
-    assert reasons[("A", "x")] == ["duplicate_key"] and reasons[(None, "z")] == ["symbol_null"]
-    assert reasons[("TOO-LONG-SYMBOL-XY", "w")] == ["symbol_too_long"]
+    rows = spark.createDataFrame([("A", 1, 1.0), ("A", 1, 2.0), ("A", None, 3.0), (None, 4, 4.0), ("TOO-LONG-SYMBOL-XY", 5, None), ("B", 6, 9999999999.99996),
+                                  ("C", 7, -1e10), ("D", 8, float("nan")), ("E", 9, 9999999999.9999)], "symbol string, day int, close double")
+    schema = schemas.DAILY_BARS
+    valid, rejected = validate.conform_table(rows, schema, ["symbol", "day"], {"symbol": 16, "name": 1})
+    assert sorted(r.symbol for r in valid.collect()) == ["D", "E"]
+    assert sorted((str(r.symbol), r.reasons) for r in rejected.collect()) == [
+        ("A", ["duplicate_key"]), ("A", ["duplicate_key"]), ("A", ["null_key"]), ("B", ["close_out_of_range"]), ("C", ["close_out_of_range"]),
+        ("None", ["null_key"]), ("TOO-LONG-SYMBOL-XY", ["symbol_too_long"])]
+    rows = rows.dropDuplicates(["symbol"])
     assets = spark.createDataFrame([("A",)], "symbol string")
     ok, orphans = validate.check_asset_references(rows.where("symbol is not null"), assets)
-    assert ok.count() == 2 and sorted(r.symbol for r in orphans.collect()) == ["B", "TOO-LONG-SYMBOL-XY"]
+    assert ok.count() == 1 and sorted(r.symbol for r in orphans.collect()) == ["B", "C", "D", "E", "TOO-LONG-SYMBOL-XY"]
 
 
 def test_load_counts_and_trailing_scans(spark, sf0001):
@@ -78,3 +81,24 @@ def test_feed_articles_published_per_topic(spark, sf0001, scratch_dir):
                  for line in open(os.path.join(folder, name), encoding="utf-8")]
         assert len(lines) == count
         assert all(list(m) == ["source", "title", "summary", "link", "published"] for m in lines)
+
+
+def test_audit_counts_every_rule_and_keeps_offending_rows(spark, scratch_dir):
+    assets = spark.createDataFrame([("A", "n" * 129, "s" * 65), ("B", "b", None), ("B", "b", None), (None, "c", None)], "symbol string, name string, sector string")
+    bars = spark.createDataFrame([("A", None, 1e11, 1e12), ("X", None, 1.0, 2.0)], "symbol string, trade_date date, open double, close double")
+    report = {(r.table_name, r.rule): r.rows for r in audit.audit_tables({"assets": assets, "daily_bars": bars}, f"{scratch_dir}/found").collect()}
+    assert report == {("assets", "null_key"): 1, ("assets", "duplicate_key"): 2, ("assets", "too_long"): 1, ("assets", "price_out_of_range"): 0,
+                      ("assets", "unknown_symbol"): 0, ("daily_bars", "null_key"): 2, ("daily_bars", "duplicate_key"): 0, ("daily_bars", "too_long"): 0,
+                      ("daily_bars", "price_out_of_range"): 1, ("daily_bars", "unknown_symbol"): 1}
+    found = spark.read.parquet(f"{scratch_dir}/found/daily_bars").where("symbol = 'A'").first()
+    assert found.reasons == ["close_out_of_range", "null_key", "open_out_of_range"]
+
+
+def test_keywords_that_begin_alike_give_few_candidates(spark):
+    names = [f"global holding {n:04x}" for n in range(0, 60_000, 29)] + ["ab", "x", "abc"]
+    aliases = spark.createDataFrame([(f"S{i}", n) for i, n in enumerate(names)], "symbol string, keyword string")
+    entities = [f"the global holding {n:04x} group" for n in range(0, 60_000, 290)] + ["global holding", "xyz", "", "drab", "zabc", "globa"]
+    articles = spark.createDataFrame([(str(i), [e]) for i, e in enumerate(entities)], "link string, entities array<string>")
+    found = {r.link: r.symbols for r in linking.link_symbols(articles, aliases).collect()}
+    assert found == {str(i): sorted(f"S{k}" for k, n in enumerate(names) if n in e) for i, e in enumerate(entities)}
+    assert linking.candidates(articles, aliases).count() < 0.05 * len(names) * len(entities)

@@ -13,7 +13,7 @@ from tests.compare import diff_rows, spark_rows
     (stored.backfill_daily_bars, daily.backfill_daily_bars, ["daily_bars", "daily_bar_rejects"]),
     (stored.compute_daily_measures, daily.compute_daily_measures, ["assets", "daily_bars", "measures"]),
     (stored.apply_enrichment, news.apply_enrichment, ["news", "news_rejects"]),
-    (stored.drain_pending_enrichment, news.drain_pending_enrichment, ["news", "drain_log"])])
+    (stored.drain_pending_enrichment, news.drain_pending_enrichment, ["news", "enrichment"])])
 def test_tables_are_kept_and_reruns_change_nothing(spark, sf0001, scratch_dir, job, stated, tables):
     import os
     first = spark_rows(job(spark, sf0001, f"{scratch_dir}/store"))

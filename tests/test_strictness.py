@@ -34,6 +34,17 @@ def test_broken_feeds_give_nothing(spark, body):
     ("99999999999999999999", None, True), ('"7"', None, True)])
 def test_volume_is_an_integer_or_null(spark, written, volume, refused):
     value = f'{{"symbol": "A", "volume" : {written} }}'
+    _assert_volume(spark, value, volume, refused)
+
+
+@pytest.mark.parametrize("value, volume, refused", [
+    ('{"volume": 12345.0, "last": {"volume": 1}}', None, True), ('{"last": {"volume": 1.0}, "volume": 7}', 7, False),
+    ('{"vol\\u0075me": 5}', 5, False), ('{"venue": "\\"volume\\": 1,", "volume": 2.0}', None, True)])
+def test_volume_is_judged_by_the_field_itself(spark, value, volume, refused):
+    _assert_volume(spark, value, volume, refused)
+
+
+def _assert_volume(spark, value, volume, refused):
     message = spark.createDataFrame([("t", 0, 0, None, value)], "topic string, partition int, offset long, timestamp timestamp, value string")
     row = decode_quote_fields(message.withColumn("value", F.col("value").cast("binary"))).first()
     assert (row.volume, row.volume_not_integer) == (volume, refused)
