@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from marketlens.plans import assets, daily, feeds, monitoring, news, quotes, research, stored
-from marketlens.streaming import candles
+from marketlens.streaming import alerts, candles
 from marketlens.streaming import news as news_stream
 from marketlens.streaming import quotes as quote_stream
 
@@ -50,7 +50,7 @@ JOBS = {
     "quote_rejects_summary": monitoring.quote_rejects_summary, "stale_quotes": monitoring.stale_quotes,
     "daily_bar_gaps": monitoring.daily_bar_gaps, "news_per_source": monitoring.news_per_source,
     "exchange_calendars": monitoring.exchange_calendars, "daily_bar_rejects": daily.daily_bar_rejects,
-    "hourly_candles": candles.ingest_hourly_candles, "asset_class_risk": research.asset_class_risk,
+    "hourly_candles": candles.ingest_hourly_candles, "price_move_alerts": alerts.price_move_alerts, "asset_class_risk": research.asset_class_risk,
     "backtest_trend_signal": research.backtest_trend_signal, "news_price_reactions": research.news_price_reactions,
     "compare_label_models": research.compare_label_models, "rebuild_market_store": stored.rebuild_market_store,
     "retry_quarantined_quotes": stored.retry_quarantined_quotes, "rename_symbols": stored.rename_symbols, "delete_assets": stored.delete_assets,
