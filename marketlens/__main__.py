@@ -53,16 +53,16 @@ JOBS = {
     "hourly_candles": candles.ingest_hourly_candles, "price_move_alerts": alerts.price_move_alerts, "asset_class_risk": research.asset_class_risk,
     "backtest_trend_signal": research.backtest_trend_signal, "news_price_reactions": research.news_price_reactions,
     "compare_label_models": research.compare_label_models, "rebuild_market_store": stored.rebuild_market_store,
-    "retry_quarantined_quotes": stored.retry_quarantined_quotes, "rename_symbols": stored.rename_symbols, "delete_assets": stored.delete_assets,
+    "retry_quarantined_quotes": stored.retry_quarantined_quotes,
 }
 #: Jobs that carry out the requests of a Parquet table: (old_symbol, new_symbol), or (symbol).
-WITH_REQUESTS = {"rename_symbols", "delete_assets"}
+WITH_REQUESTS = {"rename_symbols": stored.rename_symbols, "delete_assets": stored.delete_assets}
 
 
 def main(argv: list[str] | None = None) -> int:
     """Run the named job and write its result; ``--list`` prints the job names."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS | WITH_REQUESTS))
     parser.add_argument("inputs", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--store", help="lasting folder of the tables that the job keeps; continued by later runs")
@@ -70,11 +70,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(JOBS | WITH_REQUESTS)))
         return 0
     if not (args.inputs and args.output):
         parser.error("job, inputs and output are required")
-    keeps = JOBS[args.job].__module__ == stored.__name__
+    job = (JOBS | WITH_REQUESTS)[args.job]
+    keeps = job.__module__ == stored.__name__
     if args.store and not keeps:
         parser.error(f"{args.job} keeps no tables")
     if (args.job in WITH_REQUESTS) != bool(args.requests):
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
     requests = [spark.read.parquet(args.requests)] if args.requests else []
-    JOBS[args.job](spark, args.inputs, *requests, *[args.store] * keeps).write.mode("overwrite").parquet(args.output)
+    job(spark, args.inputs, *requests, *[args.store] * keeps).write.mode("overwrite").parquet(args.output)
     return 0
 
 
