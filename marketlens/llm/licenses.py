@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,27 +136,32 @@ def _permuted(hashes: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _passages(hashes: np.ndarray, template: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-    """First and last shingle, and containment, of each passage that holds the template."""
-    wanted = np.unique(template)
-    width = min(len(hashes), len(template) + max(2, len(template) // 2))
-    step = max(1, len(template) // 8)
-    signature = _permuted(template).min(axis=1)
+def signatures_by_length(known: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the templates of each length, and their signatures: one row per band, one column per template."""
+    lengths = np.array([len(hashes) for hashes in known])
+    return {length: (numbers, np.stack([_permuted(known[number]).min(axis=1) for number in numbers], axis=1))
+            for length in np.unique(lengths).tolist() for numbers in [np.flatnonzero(lengths == length)]}
+
+
+def window_size(length: int, available: int) -> tuple[int, int]:
+    """Width and distance of the windows for templates of ``length`` shingles."""
+    return min(available, length + max(2, length // 2)), max(1, length // 8)
+
+
+def retrieve(hashes: np.ndarray, present: np.ndarray, length: int, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start of each window, and column of each template that agrees with it in a band.
+
+    ``present`` has the places of all shingles that occur in templates; no band of other windows can agree.
+    """
+    width, step = window_size(length, len(hashes))
     starts = np.unique(np.append(np.arange(0, len(hashes) - width + 1, step), len(hashes) - width))
-    done = -1
-    for at in range(0, len(starts), 1024):
-        part = starts[at:at + 1024]
-        windows = np.lib.stride_tricks.sliding_window_view(_permuted(hashes[part[0]:part[-1] + width]), width, axis=1)
-        alike = (windows[:, part - part[0]].min(axis=2) == signature[:, None]).any(axis=0)
-        for start in part[alike].tolist():
-            places = start + np.flatnonzero(np.isin(hashes[start:start + width + step], wanted))
-            places = places[places > done]
-            share = len(np.unique(hashes[places])) / len(wanted)
-            if share >= least:
-                # Only the first copy in the window, so that the next one is found by itself.
-                places = places[places < places[0] + len(template) + step]
-                done = int(places[-1])
-                yield int(places[0]), done, share
+    starts = starts[np.searchsorted(present, starts + width) > np.searchsorted(present, starts)]
+    block = max(1, 10_000 // width)
+    for at in range(0, len(starts), block):
+        part = starts[at:at + block]
+        windows = _permuted(hashes[part[:, None] + np.arange(width)].ravel()).reshape(BANDS, len(part), width).min(axis=2)
+        window, column = np.nonzero((windows[:, :, None] == signatures[:, None, :]).any(axis=0))
+        yield from zip(part[window].tolist(), column.tolist())
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_CONTAINMENT,
@@ -173,18 +177,31 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     if any(len(hashes) == 0 for hashes in known):
         raise ValueError(f"a license template needs at least {SHINGLE} words")
     named = [versions(text.encode()) for _, text in table]
-    sizes = [len(np.unique(hashes)) for hashes in known]
-    holders: dict[int, list[int]] = {}
-    for number, hashes in enumerate(known):
-        for value in np.unique(hashes).tolist():
-            holders.setdefault(value, []).append(number)
-    every = np.array(sorted(holders), np.uint64)
+    wanted = [np.unique(hashes) for hashes in known]
+    every = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+    groups = signatures_by_length(known)
+
+    def contained(hashes: np.ndarray, present: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+        """First and last word, matched shingles and template of each retrieved passage that holds its template."""
+        for length, (numbers, signatures) in groups.items():
+            width, step = window_size(length, len(hashes))
+            done: dict[int, int] = {}
+            for start, column in retrieve(hashes, present, length, signatures):
+                number = int(numbers[column])
+                low, high = np.searchsorted(present, (max(start, done.get(number, -1) + 1), start + width + step))
+                if high - low < least * len(wanted[number]):
+                    continue
+                places = present[low:high]
+                places = places[np.isin(hashes[places], wanted[number])]
+                matched = len(np.unique(hashes[places]))
+                if matched and matched >= least * len(wanted[number]):
+                    # Only the first copy in the window, so that the next one is found by itself.
+                    places = places[places < places[0] + length + step]
+                    done[number] = int(places[-1])
+                    yield int(places[0]), done[number] + SHINGLE - 1, matched, number
 
     def passages(text: str, hashes: np.ndarray, present: np.ndarray) -> Iterator[tuple[str, int, int, float]]:
-        held = Counter(number for value in np.unique(present).tolist() for number in holders[value])
-        found = [(first, last + SHINGLE - 1, share * sizes[number], number)
-                 for number, count in held.items() if count >= least * sizes[number]
-                 for first, last, share in _passages(hashes, known[number], least)]
+        found = list(contained(hashes, present))
         if found:
             plain = text.encode("utf-8", "surrogatepass").lower()
             spans = [m.span() for m in WORD.finditer(plain)]
@@ -192,16 +209,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
             found = [p for p in found if named[p[3]] <= versions(
                 plain[spans[p[0]][0]:spans[p[1]][1]] + REST_OF_VERSION.match(plain, spans[p[1]][1])[0])]
         for first, last, matched, number in _best(found):
-            yield table[number][0], first, last, matched / sizes[number]
+            yield table[number][0], first, last, matched / len(wanted[number])
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 hashes = shingles(text)
-                # A band agrees only if the window has one of the template's shingles.
                 place = np.searchsorted(every, hashes)
-                present = hashes[every[np.minimum(place, len(every) - 1)] == hashes] if len(every) else hashes[:0]
+                present = np.flatnonzero(every[np.minimum(place, len(every) - 1)] == hashes) if len(every) else hashes[:0]
                 if len(present):
                     rows += [(doc_id, *passage) for passage in passages(text, hashes, present)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "first_word", "last_word", "containment"])
