@@ -1,14 +1,16 @@
 """Personal data in texts: exact patterns, and a character tagger for what they miss.
 
 Patterns find e-mail and IP addresses, card and phone numbers. A bidirectional LSTM with CRF transitions
-learns their shape and surroundings from the patterns' own spans and adds further ones, such as phone
-numbers without a country code. Texts are tagged in overlapping windows; each character keeps the tag of
-the window in which it lies furthest from an edge, and spans are read off the joined tags.
+adds what they miss, such as phone numbers without a country code. It learns from windows of the texts,
+labelled by the patterns, and from written examples of further phone numbers and of ordinary numbers, so
+that it also works where personal data is rare. Texts are tagged in overlapping windows; each character
+keeps the tag of the window in which it lies furthest from an edge, and spans are read off the joined tags.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +23,17 @@ from marketlens.llm.tagger import Tagger, classes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
-#: The tagger is fitted on this many windows at most, chosen by hash.
-SAMPLE = 1200
+#: The tagger is fitted on up to this many different windows with each kind, and as many without any.
+SAMPLE = 200
+#: How often each shape below is written into a window for fitting.
+EXAMPLES = 40
+#: Phone numbers as written within a country, which the patterns leave out; # is any digit.
+PHONE_SHAPES = ("(###) ###-####", "###-###-####", "###.###.####", "0### ######", "0## ### ####", "0## #######",
+                "0### / ######", "0# ## ## ## ##")
+#: Numbers that are no personal data: dates, times, years, prices, versions, article and reference numbers.
+OTHER_SHAPES = ("####-##-##", "##.##.####", "##/##/####", "####-##-##T##:##:##", "##:##", "####", "####-####", "##-##", "#", "###",
+                "#,###", "#,###,###.##", "##.#%", "#.#.#", "##.##", "######", "########", "##########", "################",
+                "###-#-##-######-#", "## ### ###", "#### #### ####", "#####-####")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -95,18 +106,55 @@ def _tags(start: int, spans: list) -> np.ndarray:
     return tags
 
 
-def fit_tagger(extracted: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """Fit on a sample of windows with the patterns' spans as labels; None where there is no span."""
-    rows = (extracted.where(F.size("starts") > 0)
-            .select("spans", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-            .select("w.starts", "w.windows", F.filter("spans", lambda s: (s["end"] > F.col("w.starts")) & (
-                s["start"] < F.col("w.starts") + WINDOW)).alias("spans"))
-            .orderBy(F.xxhash64("windows"), "windows", "starts").limit(sample).toPandas())
-    if not len(rows) or not rows["spans"].map(len).any():
-        return None
+def sample_windows(extracted: DataFrame, per_kind: int = SAMPLE) -> pd.DataFrame:
+    """Up to ``per_kind`` different windows with a span of each kind and without any: ``start, window, spans``.
+
+    Of all windows whose hashes leave the same remainder, the one with the smallest hash stands in the
+    sample. Repeated windows therefore take one place only, and tasks send on no more than the sample.
+    """
+    windows = (extracted.where(F.size("starts") > 0)
+               .select("spans", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
+               .select(F.xxhash64("w.windows").alias("hash"), F.col("w.windows").alias("window"), F.col("w.starts").alias("start"),
+                       F.filter("spans", lambda s: (s["end"] > F.col("w.starts")) & (s["start"] < F.col("w.starts") + WINDOW)).alias("spans")))
+    kinds = F.explode_outer(F.array_distinct(F.transform("spans", lambda s: s["kind"])))
+    return (windows.withColumn("kind", kinds).groupBy("kind", F.pmod("hash", F.lit(per_kind)).alias("place"))
+            .agg(F.min(F.struct("hash", "window", "start", "spans")).alias("w")).orderBy("kind", "place")
+            .select("w.start", "w.window", "w.spans").toPandas())
+
+
+def written_examples(count: int = EXAMPLES, seed: int = 11) -> Iterator[tuple[str, int, int, int]]:
+    """Windows with a number of each shape between other words: ``window, start, end, tag``.
+
+    The tagger sees letters and digits as classes, so random ones stand for any words and numbers.
+    """
+    draw = np.random.default_rng(seed)
+
+    def words(room: int) -> str:
+        parts = ["".join(chr(97 + c) for c in draw.integers(0, 26, n)) + draw.choice(["", "", "", "", ",", ".", ":"])
+                 for n in draw.integers(1, 10, room // 2 + 1)]
+        return " ".join(parts)
+
+    for tag, shapes in ((KINDS.index("phone") + 1, PHONE_SHAPES), (0, OTHER_SHAPES)):
+        for shape in shapes:
+            for _ in range(count):
+                number = re.sub("#", lambda _: str(draw.integers(0, 10)), shape)
+                start = int(draw.integers(0, WINDOW - 8))
+                before = f"{words(start)} "[-start:] if start else ""
+                after = draw.choice(["", ".", ","]) + " " + words(WINDOW)
+                yield (before + number + after)[:WINDOW], start, min(start + len(number), WINDOW), tag
+
+
+def fit_tagger(extracted: DataFrame, per_kind: int = SAMPLE) -> Tagger:
+    """Fit on windows of the texts, with the patterns' spans as labels, and on the written examples."""
+    rows = sample_windows(extracted, per_kind)
+    texts = rows["window"].tolist()
+    tags = [_tags(start, spans) for start, spans in zip(rows["start"], rows["spans"])]
+    for window, start, end, tag in written_examples():
+        texts.append(window)
+        tags.append(np.zeros(WINDOW, np.int64))
+        tags[-1][start:end] = tag
     tagger = Tagger(len(KINDS) + 1)
-    tagger.fit(np.stack([classes(w, WINDOW) for w in rows["windows"]]),
-               np.stack([_tags(start, spans) for start, spans in zip(rows["starts"], rows["spans"])]))
+    tagger.fit(np.stack([classes(text, WINDOW) for text in texts]), np.stack(tags), epochs=45, batch=128, rate=0.03)
     return tagger
 
 
@@ -124,24 +172,40 @@ def reconcile(starts: list[int], tags: np.ndarray) -> Iterator[tuple[int, int, i
 
 
 def _plausible(text: str, kind: str) -> bool:
-    digits = sum(c in "0123456789" for c in text)
-    letters = any(c.isalpha() for c in text)
+    digits = re.sub("[^0-9]", "", text)
     if kind == "email":
         return "@" in text.strip("@") and " " not in text
-    return not letters and {"ip": 4 <= digits <= 12 and text.count(".") == 3, "card": 12 <= digits <= 19,
-                            "phone": 7 <= digits <= 15}[kind]
+    if any(c.isalpha() for c in text):
+        return False
+    if kind == "ip":
+        parts = text.split(".")
+        return len(parts) == 4 and all(re.fullmatch("[0-9]+", part) and _is_byte(part) for part in parts)
+    return 12 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 7 <= len(digits) <= 15
 
 
 def _added(starts: list[int], windows: list[str], tags: np.ndarray, known: list) -> list[dict]:
     """Tagged spans that touch none of the patterns' spans and have the characters of their kind."""
-    chars = {s + i: c for s, w in zip(starts, windows) for i, c in enumerate(w)}
-    taken = {i for span in known for i in range(span["start"], span["end"])}
+    begins = [span["start"] for span in known]
+    furthest = np.maximum.accumulate([span["end"] for span in known]) if known else []
+
+    def piece(at: int, end: int) -> str:
+        """The text from ``at`` to ``end``, blank where no window lies."""
+        out = ""
+        while at < end:
+            place = bisect(starts, at) - 1
+            part = windows[place][at - starts[place]:end - starts[place]] if place >= 0 else ""
+            out += part or " "
+            at += len(part) or 1
+        return out
+
     out = []
     for start, end, tag in reconcile(starts, tags):
-        text = "".join(chars.get(i, " ") for i in range(start, end))
+        text = piece(start, end)
         start, end = start + len(text) - len(text.lstrip()), start + len(text.rstrip())
-        whole = not (chars.get(start - 1, " ").isalnum() or chars.get(end, " ").isalnum())
-        if whole and taken.isdisjoint(range(start, end)) and _plausible(text.strip(), KINDS[tag - 1]):
+        before = bisect_left(begins, end)
+        free = before == 0 or furthest[before - 1] <= start
+        whole = not (piece(start - 1, start).isalnum() or piece(end, end + 1).isalnum())
+        if start < end and free and whole and _plausible(text.strip(), KINDS[tag - 1]):
             out.append({"start": start, "end": end, "kind": KINDS[tag - 1]})
     return out
 
@@ -157,20 +221,20 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     extracted = materialize(
         docs.select(F.col(id_column).cast("string").alias("row_id"), F.col(text_column).alias("text")).mapInPandas(
             _extract, f"row_id string, spans {SPANS}, starts array<bigint>, windows array<string>"), "personal-data")
+    plain = extracted.where(F.size("starts") == 0).select("row_id", "spans", F.array().cast(SPANS).alias("added"))
+    restored = (F.col("row_id").cast(kind).alias("doc_id"), "spans", "added")
+    if extracted.where(F.size("starts") > 0).isEmpty():
+        return plain.select(*restored)
     tagger = fit_tagger(extracted)
 
     def tag(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             added = []
             for known, starts, windows in zip(frame["spans"], frame["starts"], frame["windows"]):
-                if len(starts) and tagger is not None:
-                    coded = np.stack([classes(w, WINDOW) for w in windows])
-                    tags = np.concatenate([tagger.decode(coded[i:i + 4096]) for i in range(0, len(coded), 4096)])
-                    added.append(_added(list(starts), list(windows), tags, list(known)))
-                else:
-                    added.append([])
+                coded = np.stack([classes(w, WINDOW) for w in windows])
+                tags = np.concatenate([tagger.decode(coded[i:i + 4096]) for i in range(0, len(coded), 4096)])
+                added.append(_added(starts.tolist(), list(windows), tags, list(known)))
             yield pd.DataFrame({"row_id": frame["row_id"], "spans": frame["spans"], "added": added})
 
     tagged = extracted.where(F.size("starts") > 0).mapInPandas(tag, f"row_id string, spans {SPANS}, added {SPANS}")
-    plain = extracted.where(F.size("starts") == 0).select("row_id", "spans", F.array().cast(SPANS).alias("added"))
-    return tagged.unionByName(plain).select(F.col("row_id").cast(kind).alias("doc_id"), "spans", "added")
+    return tagged.unionByName(plain).select(*restored)

@@ -6,8 +6,9 @@ import numpy as np
 
 HIDDEN = 12
 #: Character classes; letters and digits are one class each, since their place matters and not their value.
+#: Only 0 stands alone, as national phone numbers begin with it.
 SIGNS = " \n@.-_+()%:/=\"',"
-CLASSES = len(SIGNS) + 6
+CLASSES = len(SIGNS) + 7
 
 
 def classes(text: str, width: int) -> np.ndarray:
@@ -16,7 +17,7 @@ def classes(text: str, width: int) -> np.ndarray:
     for place, char in enumerate(text):
         found = SIGNS.find(char)
         out[place] = (found + 6 if found >= 0 else 1 if "a" <= char <= "z" else 2 if "A" <= char <= "Z"
-                      else 3 if "0" <= char <= "9" else 4 if char.isalpha() else 5)
+                      else CLASSES - 1 if char == "0" else 3 if "1" <= char <= "9" else 4 if char.isalpha() else 5)
     return out
 
 
@@ -56,16 +57,19 @@ class Tagger:
 
     def _run_back(self, slope: np.ndarray, steps: list, way: str, into: dict) -> None:
         """Add to ``into`` the gradient of the weights, given that of the hidden states."""
-        into[f"in_{way}"], into[f"back_{way}"] = (np.zeros_like(self.weights[f"{k}_{way}"]) for k in ("in", "back"))
+        into[f"back_{way}"] = np.zeros_like(self.weights[f"back_{way}"])
+        slopes = []
         to_state = to_cell = 0.0
         for part, (now, state, before, enter, keep, show, new, shown) in zip(slope[::-1], reversed(steps)):
             total = part + to_state
             to_cell = to_cell + total * show * (1 - shown ** 2)
             gates = np.concatenate((to_cell * new * enter * (1 - enter), to_cell * before * keep * (1 - keep),
                                     total * shown * show * (1 - show), to_cell * enter * (1 - new ** 2)), axis=1)
-            np.add.at(into[f"in_{way}"], now, gates)
+            slopes.append(gates)
             into[f"back_{way}"] += state.T @ gates
             to_state, to_cell = gates @ self.weights[f"back_{way}"].T, to_cell * keep
+        entered = np.concatenate([step[0] for step in reversed(steps)])
+        into[f"in_{way}"] = np.eye(CLASSES)[entered].T @ np.concatenate(slopes)
 
     def _emissions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
         ahead, steps_f = self._run(x, "f")
