@@ -91,7 +91,7 @@ def plan_mix(rows: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``copies``, ``source_size`` and ``target`` to measured rows; the plan has one row per source."""
     chosen = F.coalesce(_pareto_rank(F.col("_draw"), F.col("_open")) <= F.col("_cut"), F.lit(False))
-    return (rows.drop("copies", "source_size", "target").join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.col("_certain") + F.when(F.col("_open") > 0, chosen.cast("int")).otherwise(0))
             .drop("_source", "_certain", "_open", "_cut"))
 
@@ -111,8 +111,15 @@ def mix_sources(docs: DataFrame, seed: int = 17, max_copies: int = MAX_COPIES) -
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, numbered by ``copy`` from 1."""
-    rows = measured(docs, seed)
+    """The mix itself: the rows of ``docs``, each as often as it is taken, numbered from 1.
+
+    All columns of ``docs`` keep their values. The number is called ``copy``, with as many underscores
+    behind it as it takes to differ from them.
+    """
+    number = "copy"
+    while number in docs.columns:
+        number += "_"
+    rows = measured(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_row")), seed)
     plan = plan_mix(materialize(rows.select("source", "_size", "_draw"), "mixing"), max_copies)
-    taken = with_copies(rows, plan).where("copies > 0")
-    return taken.select(*docs.drop("copy").columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    taken = with_copies(rows.select("source", "_size", "_draw", "_row"), plan).where("copies > 0")
+    return taken.select("_row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number))

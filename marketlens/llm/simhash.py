@@ -192,6 +192,19 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return pairs.unionByName(walked).distinct()
 
 
+def _with_classes(docs: DataFrame, shingle: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id, fp, component, component_id``: fingerprint, and the smallest fingerprint and id of the class."""
+    rows = materialize(docs.select(F.col(id_column).cast("long").alias("doc_id"),
+                                   fingerprints(F.col(text_column), shingle).alias("fp")), "simhash")
+    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    reached = connected_components(linked_fingerprints(classes, max_bits))
+    members = classes.join(reached.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp"))
+    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = members.join(smallest, "component").select("fp", "component", "component_id")
+    return rows.join(labels, "fp").select("doc_id", "fp", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """The near-duplicate class of every row of ``docs``, by SimHash over word shingles.
@@ -202,29 +215,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS,
     rows whose id is null take part in linking, and a class of such rows only has a null component.
     An empty table gives no rows; further columns of ``docs`` are ignored.
     """
-    rows = materialize(docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                                   fingerprints(F.col(text_column), shingle).alias("fp")), "simhash")
-    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    reached = connected_components(linked_fingerprints(classes, max_bits))
-    members = classes.join(reached.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp"))
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = members.join(smallest, "component").select("fp", "component_id")
-    return rows.join(labels, "fp").select(
+    return _with_classes(docs, shingle, max_bits, id_column, text_column).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate class.
+    """``docs`` with one row of each near-duplicate class, that with the smallest id.
 
-    Rows with a null id can't be told apart and all stay. Of rows that repeat an id, one stays.
+    Where several rows have an id, each is judged by its own text. Rows with a null id can't be told
+    apart and all stay.
     """
-    classes = materialize(near_duplicates(docs, shingle, max_bits, id_column, text_column), "simhash-classes")
+    classes = materialize(_with_classes(docs, shingle, max_bits, id_column, text_column), "simhash-classes")
     copies = classes.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    kept = docs.join(broadcast_within(copies, BROADCAST_IDS), id_column, "left_anti").select(*docs.columns)
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = materialize(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                           .select(F.col("doc_id").alias(id_column)), "simhash-repeated-ids")
     if repeated.isEmpty():
-        return kept
-    named, unnamed = (kept.where(rule) for rule in (F.col(id_column).isNotNull(), F.col(id_column).isNull()))
-    return named.dropDuplicates([id_column]).unionByName(unnamed)
+        return docs.join(broadcast_within(copies, BROADCAST_IDS), id_column, "left_anti").select(*docs.columns)
+    single = docs.join(copies.union(repeated), id_column, "left_anti").select(*docs.columns)
+    kept = classes.where("doc_id = component_id").select(
+        F.col("doc_id").alias("_kept"), F.col("fp").alias("_kept_fp"), F.col("component").alias("_class")).distinct()
+    several = docs.join(repeated, id_column, "left_semi").withColumn("_fp", fingerprints(F.col(text_column), shingle))
+    chosen = several.join(kept, (F.col(id_column) == F.col("_kept")) & (F.col("_fp") == F.col("_kept_fp")))
+    return single.unionByName(chosen.dropDuplicates(["_class"]).select(*docs.columns))
