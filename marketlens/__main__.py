@@ -13,6 +13,7 @@ import sys
 
 from marketlens.plans import assets, daily, feeds, monitoring, news, quotes, research, stored
 from marketlens.streaming import alerts, candles
+from marketlens.streaming import measures as live_measures
 from marketlens.streaming import news as news_stream
 from marketlens.streaming import quotes as quote_stream
 
@@ -53,7 +54,9 @@ JOBS = {
     "hourly_candles": candles.ingest_hourly_candles, "price_move_alerts": alerts.price_move_alerts, "asset_class_risk": research.asset_class_risk,
     "backtest_trend_signal": research.backtest_trend_signal, "news_price_reactions": research.news_price_reactions,
     "compare_label_models": research.compare_label_models, "rebuild_market_store": stored.rebuild_market_store,
-    "retry_quarantined_quotes": stored.retry_quarantined_quotes,
+    "retry_quarantined_quotes": stored.retry_quarantined_quotes, "recover_missed_quotes": stored.recover_missed_quotes,
+    "asset_versions": stored.asset_versions, "asset_peers": research.asset_peers,
+    "review_entity_links": research.review_entity_links, "live_measures": live_measures.live_measures,
 }
 #: Jobs that carry out the requests of a Parquet table: (old_symbol, new_symbol), or (symbol).
 WITH_REQUESTS = {"rename_symbols": stored.rename_symbols, "delete_assets": stored.delete_assets}

@@ -67,3 +67,23 @@ def link_symbols(entities: DataFrame, aliases: DataFrame) -> DataFrame:
     return (pairs.join(matches, "entity", "left")
             .groupBy("link")
             .agg(F.array_sort(F.collect_set("symbol")).alias("symbols")))
+
+
+def review_entities(entities: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per distinct entity of ``entities(link, entities)``: ``entity, articles, symbols, doubtful``.
+
+    ``symbols`` have a keyword inside the entity. Those whose keywords only occur inside words, with a letter or digit
+    directly before or after, are ``doubtful``: "eth" in "netherlands" is, in "eth price" it is not.
+    """
+    named = (entities.select("link", F.explode(F.array_distinct("entities")).alias("entity")).where(F.col("entity").isNotNull())
+             .groupBy("entity").agg(F.count(F.lit(1)).alias("articles")))
+    # A quoted keyword stands for itself in the pattern, also if it holds the mark that ends a quotation.
+    quoted = F.concat(F.lit("\\Q"), F.replace("keyword", F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+    matches = (candidates(entities, aliases).where(F.col("entity").contains(F.col("keyword")))
+               .groupBy("entity", "symbol").agg(F.bool_or(F.rlike("entity", whole)).alias("clear"))
+               .groupBy("entity").agg(F.array_sort(F.collect_set("symbol")).alias("symbols"),
+                                      F.array_sort(F.collect_set(F.when(~F.col("clear"), F.col("symbol")))).alias("doubtful")))
+    none = F.array().cast("array<string>")
+    return named.join(matches, "entity", "left").select(
+        "entity", "articles", F.coalesce("symbols", none).alias("symbols"), F.coalesce("doubtful", none).alias("doubtful"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.decode import QUOTE_PRICES, to_price
@@ -107,6 +107,32 @@ def upsert_assets(target: DataFrame | None, snapshots: DataFrame) -> DataFrame:
                     "last_fetched_at"))
 
 
+def _run_starts(rows: DataFrame, *within: str) -> DataFrame:
+    """Snapshots whose attributes differ from the one before them, and the first, of each group."""
+    before = F.lag("_a").over(Window.partitionBy(*within).orderBy("valid_from"))
+    return rows.withColumn("_before", before).where(~F.col("_a").eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def upsert_asset_versions(target: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every version of each asset's attributes, with the period [valid_from, valid_to) in which it held.
+
+    A snapshot starts a version if an attribute differs from the snapshot before it (NULL equal to NULL); the current
+    version has no valid_to. ``last_fetched_at`` is the symbol's latest snapshot: replayed and older ones change
+    nothing. Of differing snapshots with equal fetch times, the one with the greater values counts.
+    """
+    attributes = F.struct(*ASSET_ATTRIBUTES).alias("_a")
+    seen = target.groupBy("symbol").agg(F.max("last_fetched_at").alias("_seen"))
+    fresh = (snapshots.select("symbol", F.col("fetched_at").alias("valid_from"), attributes).groupBy("symbol", "valid_from").agg(F.max("_a").alias("_a"))
+             .join(seen, "symbol", "left").where(F.col("_seen").isNull() | (F.col("valid_from") > F.col("_seen"))).drop("_seen"))
+    latest = (target.select("symbol", "last_fetched_at").unionByName(fresh.select("symbol", F.col("valid_from").alias("last_fetched_at")))
+              .groupBy("symbol").agg(F.max("last_fetched_at").alias("last_fetched_at")))
+    # A long history is first reduced month by month, so that one task per symbol sees little more than its versions.
+    reduced = _run_starts(fresh.withColumn("_month", F.trunc("valid_from", "month")), "symbol", "_month").drop("_month")
+    versions = _run_starts(target.select("symbol", "valid_from", attributes).unionByName(reduced), "symbol")
+    until = F.lead("valid_from").over(Window.partitionBy("symbol").orderBy("valid_from"))
+    return versions.withColumn("valid_to", until).join(latest, "symbol").select("symbol", "_a.*", "valid_from", "valid_to", "last_fetched_at")
+
+
 # ---------------------------------------------------------------- news
 
 def news_updates(decoded: DataFrame) -> DataFrame:

@@ -16,15 +16,18 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.functions.prompts import chat_messages
-from marketlens.operators import admin, enrich, measures, merge, news
+from marketlens.operators import admin, enrich, measures, merge, news, recovery
 from marketlens.operators.ordering import with_position
 from marketlens.plans import assets as asset_plans
 from marketlens.plans import daily as daily_plans
 from marketlens.sources.keyed import KeyedTables
 from marketlens.streaming.news import ENRICHMENT, STORED_NEWS, read_enrichment
-from marketlens.streaming.quotes import read_quotes, read_renames
+from marketlens.streaming.quotes import ARRIVAL_TYPE, STORED_QUOTES, quote_day, read_quotes, read_renames
 
 STORED_ASSETS = T.StructType(schemas.ASSETS.fields + [T.StructField("last_fetched_at", T.TimestampType())])
+ASSET_VERSIONS = T.StructType(
+    [schemas.ASSETS[name] for name in ("symbol", *merge.ASSET_ATTRIBUTES)] +
+    [T.StructField(name, T.TimestampType()) for name in ("valid_from", "valid_to", "last_fetched_at")])
 STORED_BARS = T.StructType(schemas.DAILY_BARS.fields + [T.StructField("fetched_at", T.TimestampType())])
 ANSWERS = T.StructType([schemas.MODEL_REPLIES[name] for name in ("link", "attempt", "generated_at", "reply")])
 #: Enrichment runs whose articles lie in one partition of the queue.
@@ -58,6 +61,17 @@ def read_assets(spark: SparkSession, store: KeyedTables) -> DataFrame:
     return admin.current_symbols(stored_assets(store), read_renames(spark, store.root))
 
 
+def asset_versions_job(spark: SparkSession, folder: str, store: KeyedTables) -> None:
+    """Continue the table of asset versions with the accepted profile snapshots that are new."""
+    accepted = asset_plans.checked_snapshots(spark, folder).where(F.size("reasons") == 0).drop("reasons")
+    store.upsert("asset_versions", admin.stored_symbols(accepted, read_renames(spark, store.root)), ASSET_VERSIONS, merge.upsert_asset_versions)
+
+
+def read_asset_versions(spark: SparkSession, store: KeyedTables) -> DataFrame:
+    """The stored versions under present symbols, without their replay marker."""
+    return admin.current_symbols(store.read("asset_versions", ASSET_VERSIONS).drop("last_fetched_at"), read_renames(spark, store.root))
+
+
 def backfill_job(spark: SparkSession, folder: str, store: KeyedTables) -> None:
     """Upsert tracked vendor daily bars into daily_bars (partitioned by year); quarantine
     rows of unknown symbols or out-of-range prices with their reason."""
@@ -86,6 +100,25 @@ def read_measures(spark: SparkSession, store: KeyedTables) -> DataFrame:
     return admin.current_symbols(store.read("measures", schemas.MEASURES), read_renames(spark, store.root))
 
 
+def recover_quotes_job(spark: SparkSession, store: KeyedTables, minute_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Add quotes from the vendor's minute bars where the quotes table has none; returns the added rows.
+
+    Refused bars are kept with their reasons. Only the days of the bars, and the next, are read. A message that still
+    arrives for an added quote replaces it, as the added rows count as older than any message.
+    """
+    checked = recovery.checked_bars(admin.stored_symbols(minute_bars, read_renames(spark, store.root)),
+                                    admin.stored_symbols(universe.select("symbol"), read_renames(spark, store.root)), stored_assets(store)).checkpoint()
+    refused = checked.where(F.size("reasons") > 0)
+    store.upsert("minute_bar_rejects", refused, refused.schema, _keep_distinct, lambda df: F.date_format("fetched_at", "yyyy-MM-dd"))
+    bars = recovery.latest_fetch(checked.where(F.size("reasons") == 0))
+    dates = bars.select(F.explode(F.array(F.to_date("ts"), F.to_date(F.col("ts") + F.expr("interval 1 minute")))).alias("day")).distinct()
+    held = store.read("quotes", STORED_QUOTES, [str(row.day) for row in dates.collect()])
+    added = recovery.missed_quotes(held, bars).checkpoint()
+    never = F.struct(*[F.lit(None).alias(name) for name in ARRIVAL_TYPE.fieldNames()]).cast(ARRIVAL_TYPE)
+    store.upsert("quotes", added.withColumn(merge.ARRIVAL, never), STORED_QUOTES, merge.upsert_quotes, quote_day)
+    return admin.current_symbols(added, read_renames(spark, store.root))
+
+
 def _untried(spark: SparkSession, store: KeyedTables) -> DataFrame:
     """Stored articles that no enrichment run has taken."""
     return store.read("news", STORED_NEWS).join(read_enrichment(spark, store.root).select("link"), "link", "left_anti")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import enrich, market
 from marketlens.operators import news as news_views
 from marketlens.plans import jobs, news
+from marketlens.plans.inputs import table
 from marketlens.session import run_folder
 from marketlens.sources.keyed import KeyedTables
 from marketlens.streaming import quotes as quote_stream
@@ -34,6 +35,13 @@ def load_assets(spark: SparkSession, folder: str, root: str | None = None) -> Da
     return jobs.read_assets(spark, store)
 
 
+def asset_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Continue the table of asset versions and return it: attributes with the period in which they held."""
+    store = _store(spark, root)
+    jobs.asset_versions_job(spark, folder, store)
+    return jobs.read_asset_versions(spark, store)
+
+
 def backfill_daily_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the daily bars, with rejected ones in quarantine, and return the table."""
     store = _store(spark, root)
@@ -136,6 +144,14 @@ def retry_quarantined_quotes(spark: SparkSession, folder: str, root: str | None
     return quote_stream.retry_quarantined_quotes(spark, store.root, lambda: jobs.stored_assets(store))
 
 
+def recover_missed_quotes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Take in the quote topic, then fill its gaps from the vendor's one-minute bars; returns the added quotes."""
+    store = _store(spark, root)
+    jobs.load_assets_job(spark, folder, store)
+    _take_in_quotes(spark, folder, store)
+    return jobs.recover_quotes_job(spark, store, table(spark, folder, "minute_bars"), table(spark, folder, "universe"))
+
+
 # ---------------------------------------------------------------- the dashboard's views of a store
 
 def market_overview(spark: SparkSession, root: str) -> DataFrame:
