@@ -36,9 +36,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")
 
 
-def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Passwords, access keys and long hex strings in every document, with their places."""
-    paths, _ = secret_scan.scan_versions(read(spark, folder, "documents"), ["doc_id"])
+def scan_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Passwords, access keys and long hex strings in every document, with their places.
+
+    ``ledger`` names a lasting folder; later runs with it scan only texts that are new. Without it, a run starts a new one.
+    """
+    paths = secret_scan.scan_new_versions(read(spark, folder, "documents"), ["doc_id"], ledger or run_folder(spark, "secrets"))
     found = F.col("findings")
     return paths.select("doc_id", *[_count(found, rule.kind) for rule in secret_scan.RULES],
                         F.sha2(_joined(found), 256).alias("base_sha256"), _joined(found).alias("spans"))

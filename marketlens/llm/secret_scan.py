@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]{16,}", 0, 20)
 HEX = Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24)
 RULES = (ASSIGN, ACCESS, HEX)
 SPANS = "array<struct<start: bigint, end: bigint>>"
+LEDGER = f"blob string, kind string, version int, spans {SPANS}"
 
 
 def _matches(text: Column, rule: Rule) -> Column:
@@ -102,3 +104,21 @@ def scan_versions(versions: DataFrame, path_columns: list[str], ledger: DataFram
     paths = versions.select(*path_columns, F.sha2(content, 256).alias("blob")).join(found, "blob", "left")
     nothing = F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>")
     return paths.select(*path_columns, "blob", F.coalesce("findings", nothing).alias("findings")), new
+
+
+def scan_new_versions(versions: DataFrame, path_columns: list[str], ledger_folder: str, content_column: str = "text",
+                      rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Findings of every row as ``scan_versions`` gives them, with a ledger kept in ``ledger_folder`` between runs.
+
+    Only texts, or rules, that no earlier run has scanned are scanned. The ledger grows once the scan is complete; a
+    run that fails before adds nothing and can be repeated.
+    """
+    try:
+        ledger = versions.sparkSession.read.schema(LEDGER).parquet(ledger_folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    findings, new = scan_versions(versions, path_columns, ledger, content_column, rules)
+    new.write.mode("append").parquet(ledger_folder)
+    return findings

@@ -16,19 +16,29 @@ from pyspark.sql import functions as F
 #: Host, path prefix and verdict; a host stands for all its subdomains too.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-#: Hosts of made-up URLs for fitting: gambling, medicine spam, adult pages, link farms and trackers.
-UNWANTED = ("casino-royal.example.com", "win-casino.example.org", "online-casino.example.net", "best-bets.example.com",
-            "bets-free.example.org", "pills-online.example.com", "cheap-meds.example.org", "cheap-viagra.example.net",
-            "adult-video.example.org", "xxx-adult.example.com", "spam-links.example.com", "link-farm.example.org",
-            "seo-farm.example.net", "track-ads.example.com", "ads-click.example.org", "free-prizes.example.com")
-#: Hosts of made-up URLs for fitting: ordinary publishers, shops, schools and personal pages.
-WANTED = ("www.theatre.example.com", "news.morning.example.org", "blog.gardening.example.com", "m.weather.example.net",
-          "library.example.org", "thestandard.example.com", "www.nation.example.org", "stonehouse.example.com",
-          "m.entertain.example.com", "history.example.org", "www.brother.example.com", "another.example.org",
-          "blog.handicraft.example.net", "northern.example.com", "www.station.example.org", "eastern.example.com",
-          "physics.example.org", "anthology.example.com", "m.solution.example.org", "threshold.example.com",
-          "www.restoration.example.com", "blog.weathered.example.org", "education.example.com", "harbour.example.org")
-PATHS = ("/en/1042", "/fr/88.html", "/de/40517/", "/es/7")
+#: Words in the host names of gambling, medicine spam, adult pages, advertising and tracking, and link farms.
+UNWANTED = (
+    "casino", "poker", "roulette", "jackpot", "slots", "betting", "bets", "gambling", "bingo", "lottery",
+    "viagra", "cialis", "pills", "pharmacy", "meds", "steroids", "tramadol", "botox",
+    "porn", "xxx", "sex", "adult", "escort", "webcams", "nude", "erotic",
+    "ads", "adserver", "banner", "popup", "tracker", "tracking", "clicks", "affiliate",
+    "spam", "backlinks", "seo", "linkfarm", "replica", "payday")
+#: Words in the host names of ordinary publishers, schools, shops, offices and personal pages.
+WANTED = (
+    "news", "journal", "times", "herald", "gazette", "radio", "weather", "magazine", "press", "observer",
+    "school", "university", "college", "library", "museum", "science", "physics", "history", "language", "archive",
+    "bakery", "garden", "kitchen", "furniture", "bicycle", "books", "flowers", "coffee", "market", "travel",
+    "council", "hospital", "police", "station", "parliament", "railway", "harbour", "airport", "forest", "village",
+    "football", "chess", "music", "theatre", "cinema", "painting", "hiking", "sailing", "photo", "family",
+    "software", "forum", "wiki", "recipes", "energy", "insurance", "lawyer", "architect", "engineer", "dentist")
+#: Sounds from which names without a meaning are made, as companies and people have: one before each vowel, one behind.
+ONSETS = ("b", "br", "ch", "cl", "d", "f", "g", "h", "j", "k", "l", "m", "n", "p", "r", "s", "sh", "st", "t", "th", "tr", "v", "w", "z")
+VOWELS = ("a", "e", "i", "o", "u", "ea", "ou")
+CODAS = ("", "n", "r", "s", "l", "ck", "nd", "th", "st", "ng", "x")
+#: Words that stand beside either kind, and so tell nothing.
+BESIDE = ("best", "free", "my", "online", "world")
+#: What stands before and behind a name, and the path.
+PLACES = (("", ".example.com", "/en/1042"), ("www.", ".example.org", "/88.html"), ("", ".example.net", "/2019/40517/"))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -37,12 +47,27 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small fitting table: every host with each path, and 1 where the URL is unwanted."""
-    hosts = F.explode(F.array(*[F.struct(F.lit(h).alias("host"), F.lit(float(bad)).alias("label"))
-                                for names, bad in ((UNWANTED, 1), (WANTED, 0)) for h in names]))
-    return (spark.range(1).select(hosts.alias("h")).select("h.*")
-            .withColumn("path", F.explode(F.array(*map(F.lit, PATHS)))).coalesce(1))
+def meaningless_names() -> tuple[str, ...]:
+    """Names of two syllables, each onset and vowel with a different second syllable and ending in turn."""
+    first = [onset + vowel for onset in ONSETS for vowel in VOWELS]
+    return tuple(name + CODAS[i % 5] + first[(i * 37 + 11) % len(first)] + CODAS[i % len(CODAS)] for i, name in enumerate(first))
+
+
+def labelled_urls(spark: SparkSession, unwanted: tuple[str, ...] = UNWANTED, wanted: tuple[str, ...] = WANTED) -> DataFrame:
+    """The small fitting table ``host, path, label``, with 1 where the URL is unwanted.
+
+    Names without a meaning count as wanted, so that a URL is blocked for what it says, not for being unknown.
+    Each word is a host name by itself, and before and behind every word of ``BESIDE``. Domains and paths are dealt
+    alike to both kinds.
+    """
+    names = F.explode(F.array(*[F.struct(F.lit(word).alias("word"), F.lit(float(bad)).alias("label"))
+                                for words, bad in ((unwanted, 1), (wanted + meaningless_names(), 0)) for word in words]))
+    beside = F.array(*map(F.lit, BESIDE))
+    hosts = F.explode(F.concat(F.array("word"), F.transform(beside, lambda b: F.concat_ws("-", "word", b)),
+                               F.transform(beside, lambda b: F.concat_ws("-", b, "word"))))
+    places = F.explode(F.array(*[F.struct(*[F.lit(part).alias(name) for name, part in zip(("before", "behind", "path"), place)]) for place in PLACES]))
+    return (spark.range(1).select(names.alias("n")).select("n.*").select("label", hosts.alias("name")).select("*", places.alias("p"))
+            .select(F.concat("p.before", "name", "p.behind").alias("host"), "p.path", "label").coalesce(1))
 
 
 def _trigrams(host: Column, path: Column) -> Column:

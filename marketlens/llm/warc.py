@@ -14,6 +14,8 @@ from marketlens.llm.storage import materialize
 
 #: Smaller payloads get a response record of their own instead of a reference to an equal one.
 MIN_REVISIT_BYTES = 100
+#: The standard's name for revisits whose payload equals that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
 
 
@@ -52,7 +54,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
         line("WARC-Date", F.lit(captured_at)),
         line("WARC-Target-URI", uri),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-        F.when(revisit, line("WARC-Refers-To", record_id(F.col("owner")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Refers-To", record_id(F.col("owner"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Length", F.col("bytes").cast("string")),
         F.lit(CRLF))
     narrow.join(owners, "digest").select("page_id", header.alias("header"), "digest").write.parquet(f"{folder}/headers")
