@@ -48,9 +48,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def meaningless_names() -> tuple[str, ...]:
-    """Names of two syllables, each onset and vowel with a different second syllable and ending in turn."""
+    """Names of two syllables, each onset and vowel with a different second syllable and ending in turn; and acronyms."""
     first = [onset + vowel for onset in ONSETS for vowel in VOWELS]
-    return tuple(name + CODAS[i % 5] + first[(i * 37 + 11) % len(first)] + CODAS[i % len(CODAS)] for i, name in enumerate(first))
+    acronyms = [ONSETS[i] + ONSETS[(i * step + step) % len(ONSETS)] + ONSETS[(i + step) % len(ONSETS)] for step in (1, 5, 7, 11) for i in range(len(ONSETS))]
+    return *acronyms, *(name + CODAS[i % 5] + first[(i * 37 + 11) % len(first)] + CODAS[i % len(CODAS)] for i, name in enumerate(first))
 
 
 def labelled_urls(spark: SparkSession, unwanted: tuple[str, ...] = UNWANTED, wanted: tuple[str, ...] = WANTED) -> DataFrame:
