@@ -40,6 +40,24 @@ def test_drain_runs_match_the_ranked_result(spark, sf0001, scratch_dir):
     assert sorted(spark_rows(enriched)) == sorted(spark_rows(news_plans.enrich_news_from_replies(spark, sf0001).select("link")))
 
 
+def test_many_runs_share_spark_jobs_and_missing_ones_are_made_up_for(spark, sf0001, scratch_dir):
+    store = KeyedTables(spark, f"{scratch_dir}/tables")
+    NewsBatchWriter(store)(table(spark, sf0001, "news_messages"), 0)
+    links = [r.link for r in read_news(spark, store.root).select("link").orderBy("link").collect()]
+    replies = table(spark, sf0001, "model_replies").limit(0)
+    aliases = spark.createDataFrame([], "symbol string, keyword string")
+    jobs.drain_enrichment_job(spark, store, replies, aliases, run_size=1, max_runs=1)
+    # As after a failure: run 3 was written, run 2 was not.
+    third = store.read("enrichment_queue", jobs.ENRICHMENT).where("run = 3")
+    store.write_partition("enrichment", third, "run-00000003")
+    written, write = [], store.write_partitions
+    store.write_partitions = lambda *args: written.append(args) or write(*args)
+    outcome = jobs.drain_enrichment_job(spark, store, replies, aliases, run_size=1)
+    assert len(links) > 10 and sorted(tuple(r) for r in outcome.collect()) == [(link, "pending", i + 1) for i, link in enumerate(links)]
+    assert len(written) == 1
+    assert store.read_partition("enrichment", jobs.ENRICHMENT, "run-00000002").count() == 1
+
+
 def test_model_enrichment_job_is_update_only_and_not_redone(spark, sf0001, scratch_dir):
     from tests.test_inference import echo_model
     store = KeyedTables(spark, f"{scratch_dir}/tables")
