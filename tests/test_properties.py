@@ -97,3 +97,15 @@ def test_strict_json_matches_python(spark, objects):
         except ValueError:
             expected = False
         assert got[i] == expected, text
+
+
+def test_asset_merge_joins_once_and_finds_the_start_of_the_current_state(spark):
+    from datetime import datetime
+    from marketlens.operators import merge
+    names = ["Old", "New", "Old", "Old", None, None]
+    rows = [("AB", datetime(2026, 1, day), name, *[None] * 6) for day, name in enumerate(names[:4], 1)]
+    rows += [("CD", datetime(2026, 1, day), name, *[None] * 6) for day, name in enumerate(names, 1)]
+    snapshots = spark.createDataFrame(rows, "symbol string, fetched_at timestamp, " + ", ".join(f"{a} string" for a in merge.ASSET_ATTRIBUTES))
+    assets = merge.upsert_assets(None, snapshots)
+    assert {(r.symbol, r.name, r.updated_at.day, r.last_fetched_at.day) for r in assets.collect()} == {("AB", "Old", 3, 4), ("CD", None, 5, 6)}
+    assert assets._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
