@@ -178,3 +178,16 @@ def test_quarantined_quotes_are_taken_in_once_their_asset_is_known(spark, sf0001
     held = store.read("quote_rejects", quote_stream.QUARANTINE)
     assert not diff_rows(spark_rows(held.select("partition", "offset", "reasons")), spark_rows(quote_plans.quote_rejects(spark, sf0001)))
     assert quote_stream.retry_quarantined_quotes(spark, store.root, assets).count() == 0
+
+
+def test_quotes_of_a_busy_symbol_do_not_meet_in_one_task(spark, sf0001, scratch_dir):
+    from marketlens.sources.keyed import KeyedTables
+    from marketlens.streaming.quotes import QuoteBatchWriter
+    tables = KeyedTables(spark, scratch_dir)
+    writer = QuoteBatchWriter(tables, spark.createDataFrame([("ORVK",)], "symbol string"))
+    messages = spark.read.parquet(f"{sf0001}/quote_messages.parquet")
+    plan = writer.check(messages)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(symbol" not in plan
+    writer(messages, 0)
+    kept = tables.read("quote_rejects", messages.schema).select("partition", "offset", "value")
+    assert kept.count() and kept.exceptAll(messages.select("partition", "offset", "value")).isEmpty()
