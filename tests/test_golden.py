@@ -206,6 +206,15 @@ def test_linking_rules(spark):
     assert got == {"a": ["AAPL"], "b": ["AAPL", "ETH-USD"], "c": [], "d": [], "e": [], "f": []}
 
 
+def test_keywords_take_one_pass_over_the_assets(spark):
+    snapshots = spark.createDataFrame([("AB", "Abel Corp."), ("AB", "Abel"), ("CD", None)], "symbol string, name string")
+    assets = snapshots.groupBy("symbol").agg(F.max("name").alias("name"))
+    manual = spark.createDataFrame([("AB", "abel"), ("CD", "cedar"), ("CD", None), ("EF", "ef")], "symbol string, keyword string")
+    aliases = linking.build_aliases(assets, manual)
+    assert sorted(map(tuple, aliases.collect())) == [("AB", "abel"), ("AB", "abel corp."), ("CD", "cedar")]
+    assert aliases._jdf.queryExecution().optimizedPlan().toString().count("max(name") == 1
+
+
 def test_feed_parsing(spark):
     items = "".join(f"<item><title> T{i} </title><link>http://x/{i}</link>"
                     + ("" if i == 3 else f"<description><![CDATA[<p>S{i}</p>]]></description>")
