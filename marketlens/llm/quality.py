@@ -74,7 +74,8 @@ class QualityModel:
         return np.concatenate((standard, standard ** 2), axis=1)
 
     def strengths(self, rows: np.ndarray) -> np.ndarray:
-        return self.curved(rows) @ self.weights
+        # Summed row by row: a matrix product rounds equal rows differently, depending on their place in the batch.
+        return (self.curved(rows) * self.weights).sum(axis=1)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         at = np.clip(self.strengths(rows) - self.cut + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)
