@@ -24,6 +24,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def uncached(request):
+    """Cached tables end with their test: in a later one, plans would read them in place of the files."""
+    session = request.getfixturevalue("spark") if "spark" in request.fixturenames else None
+    yield
+    if session is not None:
+        session.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
